@@ -225,3 +225,83 @@ def dwelling_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
 def telemetry_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     settings.use_utc(spark)
     return quality.telemetry_quality(read_landing(spark, table_path(data_dir, "telemetry")))
+
+
+# Store refreshes and exports -------------------------------------------------
+
+def silo_autonomy_refresh(spark: SparkSession, data_dir: str, store_path: str) -> DataFrame:
+    from calora.plans import refresh
+
+    telemetry, params = _inputs(spark, data_dir)
+    return refresh.silo_autonomy_refresh(spark, telemetry, params, store_path)
+
+
+def energy_saving_refresh(
+    spark: SparkSession, data_dir: str, store_path: str, export_path: str | None = None, as_of=MONTHLY_AS_OF
+) -> DataFrame:
+    from calora.plans import refresh
+
+    telemetry, params = _inputs(spark, data_dir)
+    return refresh.energy_saving_refresh(spark, telemetry, params, store_path, export_path, as_of)
+
+
+def co2_saving_refresh(
+    spark: SparkSession, data_dir: str, store_path: str, export_path: str | None = None, as_of=MONTHLY_AS_OF
+) -> DataFrame:
+    from calora.plans import refresh
+
+    telemetry, params = _inputs(spark, data_dir)
+    return refresh.co2_saving_refresh(spark, telemetry, params, store_path, export_path, as_of)
+
+
+def discomfort_refresh(
+    spark: SparkSession, data_dir: str, dwelling_store_path: str, start=COMFORT_START, end=COMFORT_END
+) -> DataFrame:
+    from calora.plans import refresh
+
+    telemetry, params = _inputs(spark, data_dir)
+    return refresh.discomfort_refresh(spark, telemetry, params, dwelling_store_path, start, end)
+
+
+def portfolio_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    store_path: str,
+    dwelling_store_path: str,
+    export_path: str | None = None,
+    as_of=MONTHLY_AS_OF,
+    start=COMFORT_START,
+    end=COMFORT_END,
+) -> DataFrame:
+    from calora.plans import refresh
+
+    telemetry, params = _inputs(spark, data_dir)
+    return refresh.portfolio_refresh(
+        spark, telemetry, params, store_path, dwelling_store_path, export_path, as_of, start, end
+    )
+
+
+def kpi_store_dedup(spark: SparkSession, store_path: str) -> DataFrame:
+    """Rewrite a building store without the rows repeated by failed reruns."""
+    from calora import schemas
+    from calora.sinks import store
+
+    settings.use_utc(spark)
+    store.deduplicate_store(spark, store_path, schemas.BUILDING_STORE)
+    return store.read_store(spark, store_path, schemas.BUILDING_STORE)
+
+
+def json_export(spark: SparkSession, data_dir: str, export_path: str | None = None, as_of=MONTHLY_AS_OF) -> DataFrame:
+    """Write the KPI_19 and KPI_20 documents of every building and read them back."""
+    from calora.plans import savings as saving_plans
+    from calora.sinks import export, layout
+
+    telemetry, params = _inputs(spark, data_dir)
+    export_path = export_path or settings.run_folder(spark, "export")
+    report = saving_plans.monthly_savings_report(telemetry, params, as_of)
+    report = report.checkpoint(eager=True) if settings.checkpoint_root(spark) else report
+    docs = export.documents(layout.energy_rows_from_report(report), export.ENERGY_COLUMNS).unionByName(
+        export.documents(layout.co2_rows_from_report(report), export.CO2_COLUMNS)
+    )
+    export.write_documents(docs, export_path)
+    return export.read_documents(spark, export_path)
