@@ -305,3 +305,29 @@ def json_export(spark: SparkSession, data_dir: str, export_path: str | None = No
     )
     export.write_documents(docs, export_path)
     return export.read_documents(spark, export_path)
+
+
+# Sketches and overview -------------------------------------------------------
+
+def hourly_temperature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    from calora.operators.sketches import temperature_quantiles
+
+    telemetry, params = _inputs(spark, data_dir)
+    return temperature_quantiles(comfort.hourly_climate(telemetry, params))
+
+
+def active_sensors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    from calora.operators.selection import sensor_rows
+    from calora.operators.sketches import active_sensors
+
+    telemetry, params = _inputs(spark, data_dir)
+    return active_sensors(sensor_rows(telemetry, params))
+
+
+def building_overview(
+    spark: SparkSession, data_dir: str, as_of=ALARM_AS_OF, threshold_pct=ALARM_THRESHOLD_PCT
+) -> DataFrame:
+    from calora.plans.overview import building_overview as overview
+
+    telemetry, params = _inputs(spark, data_dir)
+    return overview(telemetry, params, as_of, threshold_pct)

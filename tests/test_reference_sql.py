@@ -6,7 +6,7 @@ import pytest
 
 from calora import jobs
 from calora.operators import reference_sql as op_sql
-from calora.plans import comfort_sql, savings_sql, silo_sql
+from calora.plans import comfort_sql, overview_sql, savings_sql, silo_sql
 from calora.sources import reference_sql as src_sql
 from tests.conftest import data_dir
 from tests.oracle import assert_same_rows, duck
@@ -44,6 +44,7 @@ CASES = {
     "discomfort_alarm": comfort_sql.DISCOMFORT_ALARM_SQL,
     "rolling_discomfort_alarm": comfort_sql.ROLLING_DISCOMFORT_ALARM_SQL,
     "dwelling_sensors": comfort_sql.DWELLING_SENSORS_SQL,
+    "building_overview": overview_sql.BUILDING_OVERVIEW_SQL,
 }
 
 
