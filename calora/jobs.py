@@ -331,3 +331,15 @@ def building_overview(
 
     telemetry, params = _inputs(spark, data_dir)
     return overview(telemetry, params, as_of, threshold_pct)
+
+
+# Ingest ----------------------------------------------------------------------
+
+def telemetry_ingest(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Load the landing telemetry into a day-partitioned table and read it back."""
+    from calora.sinks.telemetry import ingest_telemetry, read_ingested
+
+    settings.use_utc(spark)
+    out = output_path or settings.run_folder(spark, "telemetry")
+    ingest_telemetry(spark, table_path(data_dir, "telemetry"), out)
+    return read_ingested(spark, out)

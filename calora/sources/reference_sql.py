@@ -68,6 +68,17 @@ def with_ctes(*ctes: str) -> str:
 
 TELEMETRY_SCAN_SQL = with_ctes(SCAN_CTE) + "SELECT * FROM scan"
 
+TELEMETRY_INGEST_SQL = """
+SELECT building_id, entity_id, ts AT TIME ZONE 'UTC' AS ts,
+       CASE WHEN isnan(thermal_1) THEN NULL ELSE thermal_1 END AS biomass_meter,
+       CASE WHEN isnan(thermal_2) THEN NULL ELSE thermal_2 END AS gas_meter,
+       CASE WHEN isnan(temperature) THEN NULL ELSE temperature END AS temperature,
+       CASE WHEN isnan(humidity) THEN NULL ELSE humidity END AS humidity,
+       CASE WHEN isnan(co2) THEN NULL ELSE co2 END AS co2,
+       received_at AT TIME ZONE 'UTC' AS received_at,
+       CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day
+FROM telemetry"""
+
 BUILDING_PARAMS_SQL = with_ctes(PARAMS_CTE) + "SELECT * FROM params"
 
 METER_READINGS_SQL = with_ctes(SCAN_CTE, PARAMS_CTE, METER_CTE) + """

@@ -13,6 +13,7 @@ from tests.oracle import assert_same_rows, duck
 
 CASES = {
     "telemetry_scan": src_sql.TELEMETRY_SCAN_SQL,
+    "telemetry_ingest": src_sql.TELEMETRY_INGEST_SQL,
     "building_params": src_sql.BUILDING_PARAMS_SQL,
     "meter_readings": src_sql.METER_READINGS_SQL,
     "dwelling_readings": src_sql.DWELLING_READINGS_SQL,
