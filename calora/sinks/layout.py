@@ -16,7 +16,11 @@ COMFORT_KPI = "KPI_06"
 ENERGY_KPI = "KPI_19"
 CO2_KPI = "KPI_20"
 
-NO_VALUE = F.lit(None).cast("double")
+
+
+def no_value() -> Column:
+    """A typed NULL for an unused value slot."""
+    return F.lit(None).cast("double")
 
 
 def _building_rows(df: DataFrame, kpi_id: str, period: Column, v1: Column, v2: Column, start: Column) -> DataFrame:
@@ -26,7 +30,7 @@ def _building_rows(df: DataFrame, kpi_id: str, period: Column, v1: Column, v2: C
         period.alias("period"),
         v1.cast("double").alias("v_01"),
         v2.cast("double").alias("v_02"),
-        NO_VALUE.alias("v_03"),
+        no_value().alias("v_03"),
         start.cast("timestamp").alias("period_start"),
     )
 
@@ -38,7 +42,7 @@ def silo_rows(autonomy: DataFrame) -> DataFrame:
         SILO_KPI,
         F.date_format("day", periods.SILO_LABEL),
         F.col("remaining_kwh"),
-        NO_VALUE,
+        no_value(),
         F.col("day").cast("timestamp"),
     )
 
