@@ -343,3 +343,26 @@ def telemetry_ingest(spark: SparkSession, data_dir: str, output_path: str | None
     out = output_path or settings.run_folder(spark, "telemetry")
     ingest_telemetry(spark, table_path(data_dir, "telemetry"), out)
     return read_ingested(spark, out)
+
+
+# Forecasts and anomalies -----------------------------------------------------
+
+def silo_depletion_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    from calora.plans import forecast
+
+    telemetry, params = _inputs(spark, data_dir)
+    return forecast.silo_depletion_forecast(telemetry, params)
+
+
+def discomfort_forecast(spark: SparkSession, data_dir: str, threshold_pct=ALARM_THRESHOLD_PCT) -> DataFrame:
+    from calora.plans import forecast
+
+    telemetry, params = _inputs(spark, data_dir)
+    return forecast.discomfort_forecast(telemetry, params, threshold_pct)
+
+
+def meter_anomaly_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    from calora.plans import anomaly
+
+    telemetry, params = _inputs(spark, data_dir)
+    return anomaly.meter_anomaly_days(telemetry, params)
