@@ -1,9 +1,13 @@
 """Abnormal meter days: resets, reboots, stuck counters and outlying usage.
 
-Within each building-day the readings of the energy meter are ordered by time
-(one window partition per building and day, a bounded number of readings):
+Readings are first reduced, per building, counter and hour, to the hour's
+first, last, lowest and highest value (``min_by``/``max_by`` and ``min``/``max``
+aggregate partially on the map side, so a meter sending a large share of all
+readings is collapsed before the shuffle). The ordered checks then run over
+that hourly series, at most 24 rows per day:
 
-- ``reset``: the counter drops to a lower, non-zero value (meter replacement);
+- ``reset``: the counter drops to a lower, non-zero value (meter replacement),
+  within an hour or from one hour's last reading to the next hour's first;
 - ``reboot``: a reading of exactly 0.0 while the day has positive readings;
 - ``stuck``: several readings and no change at all;
 - ``outlier``: usage above the median plus ``k`` times the median absolute
@@ -25,22 +29,28 @@ MAD_FACTOR = 6.0
 
 
 def _flags(rows: DataFrame, counter: str, label: str) -> DataFrame:
-    w = Window.partitionBy("building_id", "day").orderBy("ts")
-    prev = F.lag(counter).over(w)
     v = F.col(counter)
-    marked = rows.select(
-        "building_id",
-        "day",
-        v.alias("value"),
-        ((v < prev) & (v != 0.0)).alias("drop"),
+    positive = F.when(v != 0.0, v)
+    positive_ts = F.when(positive.isNotNull(), F.col("ts"))
+    hourly = rows.where(v.isNotNull()).groupBy(
+        "building_id", "day", F.date_trunc("hour", "ts").alias("hour")
+    ).agg(
+        F.min_by(positive, positive_ts).alias("first"),
+        F.max_by(positive, positive_ts).alias("last"),
+        F.min(v).alias("low"),
+        F.max(v).alias("high"),
+        F.count(v).alias("n"),
     )
+    prev_last = F.lag("last").over(Window.partitionBy("building_id").orderBy("hour"))
+    drop = (F.col("first") < prev_last) | (F.col("last") < F.col("first"))
+    marked = hourly.select("building_id", "day", "low", "high", "n", F.coalesce(drop, F.lit(False)).alias("drop"))
     return marked.groupBy("building_id", "day").agg(
         F.lit(label).alias("counter"),
-        (F.max("value") - F.min("value")).alias("usage_kwh"),
-        F.count("value").alias("readings"),
+        (F.max("high") - F.min("low")).alias("usage_kwh"),
+        F.sum("n").alias("readings"),
         F.max(F.col("drop").cast("int")).alias("_drop"),
-        F.max((F.col("value") == 0.0).cast("int")).alias("_zero"),
-        F.max("value").alias("_max"),
+        F.max((F.col("low") == 0.0).cast("int")).alias("_zero"),
+        F.max("high").alias("_max"),
     )
 
 

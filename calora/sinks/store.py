@@ -67,7 +67,8 @@ def replace_slices(
     carried = stored.join(bounded_broadcast(requested), "building_id", "left_anti")
     carried = carried.select(*schema.fieldNames()).checkpoint(eager=True)
     fresh = new_rows.select(*schema.fieldNames()).where(F.col("kpi_id") == F.lit(kpi_id))
-    out = fresh.unionByName(carried).drop("kpi_id")
+    # A slice holds one row per period, so one task per building writes it as one file.
+    out = fresh.unionByName(carried).drop("kpi_id").repartition("building_id")
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
