@@ -84,3 +84,8 @@ DWELLING_SENSORS_SQL = with_ctes(SCAN_CTE, PARAMS_CTE, SENSOR_CTE) + """
     FROM sensor GROUP BY ALL
 )
 SELECT *, count(*) OVER (PARTITION BY building_id, dwelling_id)::BIGINT AS sensors_in_dwelling FROM e"""
+
+# Daily discomfort over the whole table, with no date range.
+DAILY_DISCOMFORT_ALL_DAYS_SQL = _base("") + """
+SELECT building_id, dwelling_id, day, sum(discomfort)::BIGINT AS discomfort_hours
+FROM flagged GROUP BY ALL"""

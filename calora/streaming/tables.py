@@ -22,7 +22,7 @@ from calora import settings
 
 BATCH_COLUMN = "batch_id"
 # Tasks (and so files) per touched partition in one write; spreads a hot day.
-WRITERS_PER_PARTITION = 4
+WRITERS_PER_PARTITION = 2
 
 
 def log_schema(schema: T.StructType) -> T.StructType:
