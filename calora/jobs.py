@@ -157,6 +157,16 @@ def energy_saving_history(
     return savings.energy_saving_history(spark, telemetry, params, runs)
 
 
+def co2_saving_history(
+    spark: SparkSession, data_dir: str, first_run=HISTORY_FIRST_RUN, last_run=HISTORY_LAST_RUN
+) -> DataFrame:
+    from calora.functions.periods import as_date
+
+    telemetry, params = _inputs(spark, data_dir)
+    runs = savings.monthly_runs(as_date(first_run), as_date(last_run))
+    return savings.co2_saving_history(spark, telemetry, params, runs)
+
+
 # Silo ----------------------------------------------------------------------
 
 def cumulative_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,6 +225,11 @@ def rolling_discomfort_alarm(spark: SparkSession, data_dir: str, threshold_pct=A
     return comfort.rolling_discomfort_alarm(telemetry, params, threshold_pct)
 
 
+def monthly_comfort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    telemetry, params = _inputs(spark, data_dir)
+    return comfort.monthly_comfort_summary(telemetry, params)
+
+
 def dwelling_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     telemetry, params = _inputs(spark, data_dir)
     return comfort.dwelling_sensors(telemetry, params)

@@ -156,6 +156,34 @@ def rolling_discomfort_alarm(telemetry: DataFrame, params: DataFrame, threshold_
     )
 
 
+def monthly_comfort_summary(telemetry: DataFrame, params: DataFrame) -> DataFrame:
+    """Per dwelling and UTC month: sensor-hours observed, hours in discomfort and their share.
+
+    Each measure's breaches are counted too, for monthly comfort reports.
+    """
+    flags = flag_hours(hourly_climate(telemetry, params), params, breakdown=True)
+    agg = flags.groupBy("building_id", "dwelling_id", periods.month_label(F.col("hour_start")).alias("month")).agg(
+        F.count(F.lit(1)).alias("observed_hours"),
+        F.sum("discomfort").cast("bigint").alias("discomfort_hours"),
+        F.sum("temperature_flag").cast("bigint").alias("temperature_hours"),
+        F.sum("humidity_flag").cast("bigint").alias("humidity_hours"),
+        F.sum("co2_flag").cast("bigint").alias("co2_hours"),
+    )
+    return agg.select(
+        "building_id",
+        "dwelling_id",
+        "month",
+        "observed_hours",
+        "discomfort_hours",
+        (F.col("discomfort_hours").cast("double") / F.col("observed_hours").cast("double") * F.lit(100.0)).alias(
+            "discomfort_pct"
+        ),
+        "temperature_hours",
+        "humidity_hours",
+        "co2_hours",
+    )
+
+
 def dwelling_sensors(telemetry: DataFrame, params: DataFrame) -> DataFrame:
     """Which room sensors feed each dwelling, over what time, and how many per dwelling."""
     per_entity = sensor_rows(telemetry, params).groupBy("building_id", "entity_id", "dwelling_id").agg(

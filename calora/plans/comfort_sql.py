@@ -89,3 +89,11 @@ SELECT *, count(*) OVER (PARTITION BY building_id, dwelling_id)::BIGINT AS senso
 DAILY_DISCOMFORT_ALL_DAYS_SQL = _base("") + """
 SELECT building_id, dwelling_id, day, sum(discomfort)::BIGINT AS discomfort_hours
 FROM flagged GROUP BY ALL"""
+
+MONTHLY_COMFORT_SUMMARY_SQL = _base("") + """
+SELECT building_id, dwelling_id, strftime(hour_start, '%Y-%m') AS month,
+       count(*)::BIGINT AS observed_hours, sum(discomfort)::BIGINT AS discomfort_hours,
+       sum(discomfort)::DOUBLE / count(*)::DOUBLE * 100 AS discomfort_pct,
+       sum(t_flag)::BIGINT AS temperature_hours, sum(h_flag)::BIGINT AS humidity_hours,
+       sum(c_flag)::BIGINT AS co2_hours
+FROM flagged GROUP BY ALL"""

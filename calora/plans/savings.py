@@ -199,8 +199,8 @@ def runs_table(spark: SparkSession, run_dates: list[dt.date]) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-def energy_saving_history(spark: SparkSession, telemetry: DataFrame, params: DataFrame, run_dates) -> DataFrame:
-    """What the monthly energy job would have produced on each run date.
+def _history_usage(spark: SparkSession, telemetry: DataFrame, params: DataFrame, run_dates) -> DataFrame:
+    """Monthly usage as each run on ``run_dates`` saw it, from one scan of the meters.
 
     Readings are reduced once to per-day counter extremes (plus the extremes of
     the readings at exactly 00:00); each run's months are then combined from
@@ -211,5 +211,16 @@ def energy_saving_history(spark: SparkSession, telemetry: DataFrame, params: Dat
     lo = min(periods.reporting_dates(d)[0] for d in run_dates)
     hi = max(periods.reporting_dates(d)[1] for d in run_dates)
     rows = energy_meter_rows(telemetry, params, lo, hi, end_inclusive=True)
-    monthly = usage.windowed_monthly_usage(usage.day_extremes(rows), runs)
+    return usage.windowed_monthly_usage(usage.day_extremes(rows), runs)
+
+
+def energy_saving_history(spark: SparkSession, telemetry: DataFrame, params: DataFrame, run_dates) -> DataFrame:
+    """What the monthly energy job would have produced on each run date."""
+    monthly = _history_usage(spark, telemetry, params, run_dates)
     return with_settings(monthly, params).select("as_of", "building_id", "month", *energy_columns())
+
+
+def co2_saving_history(spark: SparkSession, telemetry: DataFrame, params: DataFrame, run_dates) -> DataFrame:
+    """What the monthly CO2 job would have produced on each run date."""
+    monthly = _history_usage(spark, telemetry, params, run_dates)
+    return with_settings(monthly, params).select("as_of", "building_id", "month", *co2_columns())

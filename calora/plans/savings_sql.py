@@ -105,7 +105,7 @@ FROM params,
       SELECT 'co2', unnest(range(1, 13)), unnest(CAST({CO2_WEIGHTS} AS DOUBLE[])))"""
 
 # History: 24 monthly runs, each with its own reporting window (brute force).
-ENERGY_SAVING_HISTORY_SQL = with_ctes(SCAN_CTE, PARAMS_CTE, METER_CTE) + f"""
+_HISTORY_REP = with_ctes(SCAN_CTE, PARAMS_CTE, METER_CTE) + f"""
 , runs AS (
     SELECT CAST(r AS DATE) AS as_of,
            CAST(r - INTERVAL 366 DAY AS TIMESTAMP) AS lo,
@@ -122,10 +122,22 @@ ENERGY_SAVING_HISTORY_SQL = with_ctes(SCAN_CTE, PARAMS_CTE, METER_CTE) + f"""
            u.biomass_kwh + u.gas_kwh AS actual_kwh,
            p.floor_area_m2 * p.baseline_kwh_m2
              * CAST({ENERGY_WEIGHTS}[month(strptime(u.month, '%Y-%m'))] AS DOUBLE) AS baseline_kwh,
-           p.energy_price_eur_kwh AS price
+           p.energy_price_eur_kwh AS price,
+           u.gas_kwh * p.gas_scale * p.gas_factor AS actual_kg,
+           p.floor_area_m2 * p.baseline_kwh_m2
+             * CAST({CO2_WEIGHTS}[month(strptime(u.month, '%Y-%m'))] AS DOUBLE)
+             * p.baseline_factor AS baseline_kg
     FROM usage u JOIN params p USING (building_id)
-)
+)"""
+
+ENERGY_SAVING_HISTORY_SQL = _HISTORY_REP + """
 SELECT as_of, building_id, month, actual_kwh, baseline_kwh,
        (baseline_kwh - actual_kwh) / nullif(baseline_kwh, 0) * 100 AS saving_pct,
        (baseline_kwh - actual_kwh) * price AS saving_eur
 FROM rep"""
+
+CO2_SAVING_HISTORY_SQL = _HISTORY_REP + """
+SELECT as_of, building_id, month, actual_kg, baseline_kg,
+       (baseline_kg - actual_kg) / nullif(baseline_kg, 0) * 100 AS saving_pct,
+       (baseline_kg - actual_kg) / 1000 AS saving_tonnes
+FROM rep"""

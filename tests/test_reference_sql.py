@@ -34,6 +34,8 @@ CASES = {
     "annual_co2_saving": savings_sql.ANNUAL_CO2_SAVING_SQL,
     "portfolio_monthly_saving": savings_sql.PORTFOLIO_MONTHLY_SAVING_SQL,
     "energy_saving_history": savings_sql.ENERGY_SAVING_HISTORY_SQL,
+    "co2_saving_history": savings_sql.CO2_SAVING_HISTORY_SQL,
+    "monthly_comfort_summary": comfort_sql.MONTHLY_COMFORT_SUMMARY_SQL,
     "cumulative_usage": silo_sql.CUMULATIVE_USAGE_SQL,
     "silo_autonomy": silo_sql.SILO_AUTONOMY_SQL,
     "silo_autonomy_pct": silo_sql.SILO_AUTONOMY_PCT_SQL,
