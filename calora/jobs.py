@@ -15,7 +15,7 @@ from calora import settings
 from calora.operators import calendar, quality
 from calora.plans import comfort, savings, silo
 from calora.sources.params import load_params, read_building_params, resolve_params
-from calora.sources.telemetry import read_landing, scan_telemetry, to_indicator_schema
+from calora.sources.telemetry import read_landing, scan_telemetry
 
 # Example run dates used when none is given.
 MONTHLY_AS_OF = "2024-02-10"

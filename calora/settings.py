@@ -24,8 +24,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, creating a private one only when none is set.
 
     On a cluster ``spark.checkpoint.dir`` names a shared file system, which
-    survives the loss of any executor. Only an unconfigured session (a test or a
-    notebook) falls back to a fresh local folder.
+    survives the loss of any executor, and a cluster session without it is an
+    error. Only an unconfigured local-mode session (a test or a notebook) falls
+    back to a fresh local folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -35,6 +36,10 @@ def checkpoint_root(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; on a cluster it must name a shared file system"
+            )
         configured = tempfile.mkdtemp(prefix="calora-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
