@@ -42,6 +42,26 @@ def in_range(ts: Column, start=None, end=None, end_inclusive: bool = True) -> Co
     return cond
 
 
+def day_range(day: Column, start=None, end=None) -> Column:
+    """The same bounds on a ``day`` partition column, so whole day folders are pruned."""
+    cond = F.lit(True)
+    if start is not None:
+        cond = cond & (day >= F.lit(periods.as_date(start)))
+    if end is not None:
+        cond = cond & (day <= F.lit(periods.as_date(end)))
+    return cond
+
+
+def restrict(telemetry: DataFrame, start=None, end=None, end_inclusive: bool = True) -> DataFrame:
+    """Apply literal time bounds; on a day-partitioned table also bound ``day``."""
+    if start is None and end is None:
+        return telemetry
+    out = telemetry.where(in_range(F.col("ts"), start, end, end_inclusive))
+    if "day" in telemetry.columns:
+        out = out.where(day_range(F.col("day"), start, end))
+    return out
+
+
 def energy_meter_rows(
     telemetry: DataFrame,
     params: DataFrame,
@@ -56,9 +76,9 @@ def energy_meter_rows(
     The join is on both the building and the entity, so another building's meter
     never qualifies, and buildings without settings drop out.
     """
-    t = telemetry.select("building_id", "entity_id", "ts", "biomass_meter", "gas_meter")
-    if start is not None or end is not None:
-        t = t.where(in_range(F.col("ts"), start, end, end_inclusive))
+    t = restrict(telemetry, start, end, end_inclusive).select(
+        "building_id", "entity_id", "ts", "biomass_meter", "gas_meter"
+    )
     keys = params.select(
         "building_id", F.col("energy_entity").alias("entity_id"), *extra
     )
@@ -84,9 +104,9 @@ def sensor_rows(
 
     Adds ``dwelling_id``. Matching is case-sensitive and white space counts.
     """
-    t = telemetry.select("building_id", "entity_id", "ts", "temperature", "humidity", "co2")
-    if start is not None or end is not None:
-        t = t.where(in_range(F.col("ts"), start, end, end_inclusive))
+    t = restrict(telemetry, start, end, end_inclusive).select(
+        "building_id", "entity_id", "ts", "temperature", "humidity", "co2"
+    )
     patterns = params.select(
         "building_id", full_match_pattern(F.col("vent_pattern")).alias("_vent_regex")
     )

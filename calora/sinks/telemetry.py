@@ -26,6 +26,15 @@ def ingest_telemetry(spark: SparkSession, landing_path: str, table_path: str, ch
     )
 
 
+def scan_ingested(spark: SparkSession, table_path: str) -> DataFrame:
+    """The ingested table in the indicator schema, keeping ``day`` for partition pruning.
+
+    Time bounds applied by the selection operators are then also applied to
+    ``day``, so only the day folders in range are listed and read.
+    """
+    return read_ingested(spark, table_path).drop("received_at")
+
+
 def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
     """The ingested table, with ``day`` and ``building_id`` read back with their declared types."""
     return spark.read.schema(schemas.INGESTED_TELEMETRY).parquet(table_path).select(

@@ -1,6 +1,8 @@
 """Store slice replacement, JSON export documents and the ingest table."""
 
+import contextlib
 import datetime as dt
+import io
 import json
 import tempfile
 
@@ -140,3 +142,27 @@ def test_refresh_rejects_unsafe_indicator_ids(spark, seeded):
         store.replace_slices(
             spark, seeded, schemas.BUILDING_STORE, "../x", buildings, _store_rows(spark, []).where(F.lit(False))
         )
+
+
+def test_ingested_table_prunes_day_folders(spark):
+    from calora.operators.selection import sensor_rows
+    from calora.sinks.telemetry import scan_ingested
+    from tests.builders import params
+
+    raw = raw_telemetry(
+        spark,
+        [
+            ("B0", "urn:bems-io:D0001:vent", "2024-01-01 10:00:00", None, None, 21.0, 40.0, 500.0),
+            ("B0", "urn:bems-io:D0001:vent", "2024-01-05 10:00:00", None, None, 22.0, 40.0, 500.0),
+        ],
+    )
+    landing = tempfile.mkdtemp(prefix="calora-landing-") + "/raw"
+    raw.write.parquet(landing)
+    table = tempfile.mkdtemp(prefix="calora-ingest-") + "/t"
+    ingest_telemetry(spark, landing, table)
+    rows = sensor_rows(scan_ingested(spark, table), params(spark, [{"building_id": "B0"}]), "2024-01-04", "2024-01-06")
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        rows.explain()
+    assert "PartitionFilters: [isnotnull(day" in plan.getvalue()
+    assert [r["temperature"] for r in rows.collect()] == [22.0]
