@@ -67,8 +67,10 @@ def replace_slices(
     carried = stored.join(bounded_broadcast(requested), "building_id", "left_anti")
     carried = carried.select(*schema.fieldNames()).checkpoint(eager=True)
     fresh = new_rows.select(*schema.fieldNames()).where(F.col("kpi_id") == F.lit(kpi_id))
-    # A slice holds one row per period, so one task per building writes it as one file.
-    out = fresh.unionByName(carried).drop("kpi_id").repartition("building_id")
+    # A slice holds one row per period, so one task per building writes it as one
+    # file, ordered by dwelling (where there is one) and time.
+    order = [c for c in ("building_id", "dwelling_id", "period_start", "period") if c in schema.fieldNames()]
+    out = fresh.unionByName(carried).drop("kpi_id").repartition("building_id").sortWithinPartitions(*order)
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
