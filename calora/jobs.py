@@ -11,9 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from calora import settings
-from calora.operators import calendar, quality
-from calora.plans import comfort, savings, silo
+from calora import schemas, settings
+from calora.functions.periods import as_date
+from calora.operators import calendar, quality, selection, sketches, usage
+from calora.plans import anomaly, comfort, forecast, overview, refresh, savings, silo
+from calora.sinks import export, layout, store
+from calora.sinks import telemetry as telemetry_table
 from calora.sources.params import load_params, read_building_params, resolve_params
 from calora.sources.telemetry import read_landing, scan_telemetry
 
@@ -53,17 +56,13 @@ def building_params(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def meter_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    from calora.operators.selection import meter_readings as select_meter
-
     telemetry, params = _inputs(spark, data_dir)
-    return select_meter(telemetry, params)
+    return selection.meter_readings(telemetry, params)
 
 
 def dwelling_readings(spark: SparkSession, data_dir: str, start=COMFORT_START, end=COMFORT_END) -> DataFrame:
-    from calora.operators.selection import dwelling_readings as select_sensors
-
     telemetry, params = _inputs(spark, data_dir)
-    return select_sensors(telemetry, params, start, end)
+    return selection.dwelling_readings(telemetry, params, start, end)
 
 
 # Calendar ------------------------------------------------------------------
@@ -83,11 +82,8 @@ def season_label(spark: SparkSession, data_dir: str) -> DataFrame:
 # Usage and climate -----------------------------------------------------------
 
 def daily_meter_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    from calora.operators.selection import energy_meter_rows
-    from calora.operators.usage import daily_usage
-
     telemetry, params = _inputs(spark, data_dir)
-    return daily_usage(energy_meter_rows(telemetry, params))
+    return usage.daily_usage(selection.energy_meter_rows(telemetry, params))
 
 
 def monthly_meter_usage(spark: SparkSession, data_dir: str, as_of=MONTHLY_AS_OF) -> DataFrame:
@@ -150,8 +146,6 @@ def portfolio_monthly_saving(spark: SparkSession, data_dir: str, as_of=WHOLE_MON
 def energy_saving_history(
     spark: SparkSession, data_dir: str, first_run=HISTORY_FIRST_RUN, last_run=HISTORY_LAST_RUN
 ) -> DataFrame:
-    from calora.functions.periods import as_date
-
     telemetry, params = _inputs(spark, data_dir)
     runs = savings.monthly_runs(as_date(first_run), as_date(last_run))
     return savings.energy_saving_history(spark, telemetry, params, runs)
@@ -160,8 +154,6 @@ def energy_saving_history(
 def co2_saving_history(
     spark: SparkSession, data_dir: str, first_run=HISTORY_FIRST_RUN, last_run=HISTORY_LAST_RUN
 ) -> DataFrame:
-    from calora.functions.periods import as_date
-
     telemetry, params = _inputs(spark, data_dir)
     runs = savings.monthly_runs(as_date(first_run), as_date(last_run))
     return savings.co2_saving_history(spark, telemetry, params, runs)
@@ -245,8 +237,6 @@ def telemetry_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # Store refreshes and exports -------------------------------------------------
 
 def silo_autonomy_refresh(spark: SparkSession, data_dir: str, store_path: str) -> DataFrame:
-    from calora.plans import refresh
-
     telemetry, params = _inputs(spark, data_dir)
     return refresh.silo_autonomy_refresh(spark, telemetry, params, store_path)
 
@@ -254,8 +244,6 @@ def silo_autonomy_refresh(spark: SparkSession, data_dir: str, store_path: str) -
 def energy_saving_refresh(
     spark: SparkSession, data_dir: str, store_path: str, export_path: str | None = None, as_of=MONTHLY_AS_OF
 ) -> DataFrame:
-    from calora.plans import refresh
-
     telemetry, params = _inputs(spark, data_dir)
     return refresh.energy_saving_refresh(spark, telemetry, params, store_path, export_path, as_of)
 
@@ -263,8 +251,6 @@ def energy_saving_refresh(
 def co2_saving_refresh(
     spark: SparkSession, data_dir: str, store_path: str, export_path: str | None = None, as_of=MONTHLY_AS_OF
 ) -> DataFrame:
-    from calora.plans import refresh
-
     telemetry, params = _inputs(spark, data_dir)
     return refresh.co2_saving_refresh(spark, telemetry, params, store_path, export_path, as_of)
 
@@ -272,8 +258,6 @@ def co2_saving_refresh(
 def discomfort_refresh(
     spark: SparkSession, data_dir: str, dwelling_store_path: str, start=COMFORT_START, end=COMFORT_END
 ) -> DataFrame:
-    from calora.plans import refresh
-
     telemetry, params = _inputs(spark, data_dir)
     return refresh.discomfort_refresh(spark, telemetry, params, dwelling_store_path, start, end)
 
@@ -288,8 +272,6 @@ def portfolio_refresh(
     start=COMFORT_START,
     end=COMFORT_END,
 ) -> DataFrame:
-    from calora.plans import refresh
-
     telemetry, params = _inputs(spark, data_dir)
     return refresh.portfolio_refresh(
         spark, telemetry, params, store_path, dwelling_store_path, export_path, as_of, start, end
@@ -298,9 +280,6 @@ def portfolio_refresh(
 
 def kpi_store_dedup(spark: SparkSession, store_path: str) -> DataFrame:
     """Rewrite a building store without the rows repeated by failed reruns."""
-    from calora import schemas
-    from calora.sinks import store
-
     settings.use_utc(spark)
     store.deduplicate_store(spark, store_path, schemas.BUILDING_STORE)
     return store.read_store(spark, store_path, schemas.BUILDING_STORE)
@@ -308,13 +287,10 @@ def kpi_store_dedup(spark: SparkSession, store_path: str) -> DataFrame:
 
 def json_export(spark: SparkSession, data_dir: str, export_path: str | None = None, as_of=MONTHLY_AS_OF) -> DataFrame:
     """Write the KPI_19 and KPI_20 documents of every building and read them back."""
-    from calora.plans import savings as saving_plans
-    from calora.sinks import export, layout
-
     telemetry, params = _inputs(spark, data_dir)
     export_path = export_path or settings.run_folder(spark, "export")
-    report = saving_plans.monthly_savings_report(telemetry, params, as_of)
-    report = report.checkpoint(eager=True) if settings.checkpoint_root(spark) else report
+    settings.checkpoint_root(spark)
+    report = savings.monthly_savings_report(telemetry, params, as_of).checkpoint(eager=True)
     docs = export.documents(layout.energy_rows_from_report(report), export.ENERGY_COLUMNS).unionByName(
         export.documents(layout.co2_rows_from_report(report), export.CO2_COLUMNS)
     )
@@ -325,59 +301,44 @@ def json_export(spark: SparkSession, data_dir: str, export_path: str | None = No
 # Sketches and overview -------------------------------------------------------
 
 def hourly_temperature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    from calora.operators.sketches import temperature_quantiles
-
     telemetry, params = _inputs(spark, data_dir)
-    return temperature_quantiles(comfort.hourly_climate(telemetry, params))
+    return sketches.temperature_quantiles(comfort.hourly_climate(telemetry, params))
 
 
 def active_sensors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    from calora.operators.selection import sensor_rows
-    from calora.operators.sketches import active_sensors
-
     telemetry, params = _inputs(spark, data_dir)
-    return active_sensors(sensor_rows(telemetry, params))
+    return sketches.active_sensors(selection.sensor_rows(telemetry, params))
 
 
 def building_overview(
     spark: SparkSession, data_dir: str, as_of=ALARM_AS_OF, threshold_pct=ALARM_THRESHOLD_PCT
 ) -> DataFrame:
-    from calora.plans.overview import building_overview as overview
-
     telemetry, params = _inputs(spark, data_dir)
-    return overview(telemetry, params, as_of, threshold_pct)
+    return overview.building_overview(telemetry, params, as_of, threshold_pct)
 
 
 # Ingest ----------------------------------------------------------------------
 
 def telemetry_ingest(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Load the landing telemetry into a day-partitioned table and read it back."""
-    from calora.sinks.telemetry import ingest_telemetry, read_ingested
-
     settings.use_utc(spark)
     out = output_path or settings.run_folder(spark, "telemetry")
-    ingest_telemetry(spark, table_path(data_dir, "telemetry"), out)
-    return read_ingested(spark, out)
+    telemetry_table.ingest_telemetry(spark, table_path(data_dir, "telemetry"), out)
+    return telemetry_table.read_ingested(spark, out)
 
 
 # Forecasts and anomalies -----------------------------------------------------
 
 def silo_depletion_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    from calora.plans import forecast
-
     telemetry, params = _inputs(spark, data_dir)
     return forecast.silo_depletion_forecast(telemetry, params)
 
 
 def discomfort_forecast(spark: SparkSession, data_dir: str, threshold_pct=ALARM_THRESHOLD_PCT) -> DataFrame:
-    from calora.plans import forecast
-
     telemetry, params = _inputs(spark, data_dir)
     return forecast.discomfort_forecast(telemetry, params, threshold_pct)
 
 
 def meter_anomaly_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    from calora.plans import anomaly
-
     telemetry, params = _inputs(spark, data_dir)
     return anomaly.meter_anomaly_days(telemetry, params)
