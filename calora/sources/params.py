@@ -44,9 +44,8 @@ DEFAULTS = {
 
 def read_building_params(spark: SparkSession, path: str) -> DataFrame:
     """Open the settings table and check its columns before reading rows."""
-    df = spark.read.parquet(path)
-    schemas.check_columns(df.schema, schemas.BUILDING_PARAMS, path)
-    return df.select(*schemas.BUILDING_PARAMS.fieldNames())
+    schemas.check_columns(spark.read.parquet(path).schema, schemas.BUILDING_PARAMS, path)
+    return spark.read.schema(schemas.BUILDING_PARAMS).parquet(path)
 
 
 def resolve_params(params: DataFrame) -> DataFrame:

@@ -10,6 +10,5 @@ from calora import schemas
 
 def read_flat_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Open a flat store export, checking its columns before any row is read."""
-    df = spark.read.parquet(path)
-    schemas.check_columns(df.schema, schema, path)
-    return df.select(*schema.fieldNames())
+    schemas.check_columns(spark.read.parquet(path).schema, schema, path)
+    return spark.read.schema(schema).parquet(path)

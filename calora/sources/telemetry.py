@@ -46,14 +46,16 @@ def read_landing(
     channels: Mapping[str, str] = DEFAULT_CHANNELS,
     with_received: bool = True,
 ) -> DataFrame:
-    """Open landing Parquet and check the required columns before any row is read.
+    """Open landing Parquet with the declared schema, after checking the files carry it.
 
-    Only the footer is touched here; rows are read when an action runs, by which
-    time the projection below has pruned every column the job does not use.
+    The check reads one file footer; a missing or mistyped column fails here,
+    before any row is read. The table is then opened with the declared schema,
+    so no schema is inferred from the files, and rows are read only when an
+    action runs, by which time the projection has pruned unused columns.
     """
-    df = spark.read.parquet(path)
-    schemas.check_columns(df.schema, raw_required(channels, with_received), path)
-    return df
+    required = raw_required(channels, with_received)
+    schemas.check_columns(spark.read.parquet(path).schema, required, path)
+    return spark.read.schema(required).parquet(path)
 
 
 def to_indicator_schema(
