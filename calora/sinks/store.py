@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,6 +32,16 @@ def read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+def _stored_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The store, or no rows when nothing has been written at ``path`` yet."""
+    try:
+        return read_store(spark, path, schema)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def write_store(rows: DataFrame, path: str, schema: T.StructType, mode: str = "errorifexists") -> None:
     """Write rows in store layout as a new partitioned store (or replace one whole)."""
     (
@@ -63,7 +74,7 @@ def replace_slices(
     """
     settings.checkpoint_root(spark)
     requested = buildings.select("building_id").distinct()
-    stored = read_store(spark, path, schema).where(F.col("kpi_id") == F.lit(kpi_id))
+    stored = _stored_or_empty(spark, path, schema).where(F.col("kpi_id") == F.lit(kpi_id))
     carried = stored.join(bounded_broadcast(requested), "building_id", "left_anti")
     carried = carried.select(*schema.fieldNames()).checkpoint(eager=True)
     fresh = new_rows.select(*schema.fieldNames()).where(F.col("kpi_id") == F.lit(kpi_id))

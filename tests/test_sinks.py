@@ -166,3 +166,11 @@ def test_ingested_table_prunes_day_folders(spark):
         rows.explain()
     assert "PartitionFilters: [isnotnull(day" in plan.getvalue()
     assert [r["temperature"] for r in rows.collect()] == [22.0]
+
+
+def test_refresh_creates_a_missing_store(spark):
+    path = tempfile.mkdtemp(prefix="calora-new-store-") + "/store"
+    buildings = spark.createDataFrame([("007",)], "building_id string")
+    fresh = _store_rows(spark, [("007", "KPI_03", "01-02", 10.0, None, None, dt.datetime(2024, 1, 2))])
+    store.replace_slices(spark, path, schemas.BUILDING_STORE, "KPI_03", buildings, fresh)
+    assert _read(spark, path) == [("007", "KPI_03", "01-02", 10.0, None, None, dt.datetime(2024, 1, 2))]
