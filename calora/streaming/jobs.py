@@ -181,9 +181,9 @@ def start_daily_discomfort(
 ) -> StreamingQuery:
     """Keep daily discomfort hours per dwelling current.
 
-    Hourly means are maintained first; every day a micro-batch touches is then
-    recomputed from the hourly table, so a late reading can flip an hour's flag
-    either way and the day follows.
+    Hourly means are maintained first; every dwelling-day a micro-batch touches
+    is then recomputed from the hourly change log, so a late reading can flip an
+    hour's flag either way and the day follows.
     """
     settings.use_utc(spark)
     tables.ensure_table(spark, hourly_path, tables.log_schema(HOURLY_SCHEMA), ["day"])
@@ -192,9 +192,15 @@ def start_daily_discomfort(
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         tables.append_versions(batch, batch_id, hourly_path, HOURLY_SCHEMA, ["day"])
-        touched = batch.select("day").distinct()
-        log = tables.read_table(spark, hourly_path, tables.log_schema(HOURLY_SCHEMA)).join(
-            bounded_broadcast(touched), "day", "left_semi"
+        touched = batch.select("building_id", "dwelling_id", "day").distinct()
+        # The days a micro-batch touches are calendar-bounded (a few hundred at
+        # most), so they become a literal partition filter on the log; the
+        # touched dwellings then narrow the rows that are recomputed.
+        days = tables.touched_values(batch, "day")
+        log = (
+            tables.read_table(spark, hourly_path, tables.log_schema(HOURLY_SCHEMA))
+            .where(F.col("day").isin(days))
+            .join(bounded_broadcast(touched), ["building_id", "dwelling_id", "day"], "left_semi")
         )
         hourly = tables.latest(log, HOURLY_SCHEMA, HOURLY_KEYS)
         daily = comfort.daily_hours(comfort.flag_hours(hourly.drop("day"), params))

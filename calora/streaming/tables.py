@@ -44,6 +44,15 @@ def _spread(df: DataFrame, partition_by: Sequence[str], keys: Sequence[str]) ->
     return df.repartition(*[F.col(c) for c in partition_by], salt)
 
 
+def touched_values(batch: DataFrame, column: str) -> list:
+    """Distinct values of a calendar partition column in one micro-batch.
+
+    The list is bounded by the calendar span of the batch, not by its rows, so
+    it can be used as a literal partition filter.
+    """
+    return [r[0] for r in batch.select(column).distinct().collect()]
+
+
 def append_versions(
     updates: DataFrame, batch_id: int, path: str, schema: T.StructType, partition_by: Sequence[str]
 ) -> None:
