@@ -120,7 +120,7 @@ def _hourly_updates(landing: DataFrame, params: DataFrame) -> DataFrame:
     )
 
 
-def _start_upserting(updates: DataFrame, checkpoint_path: str, handler, available_now: bool) -> StreamingQuery:
+def _start_update_stream(updates: DataFrame, checkpoint_path: str, handler, available_now: bool) -> StreamingQuery:
     writer = (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_path)
@@ -144,7 +144,7 @@ def start_hourly_climate(
     def handle(batch: DataFrame, batch_id: int) -> None:
         tables.append_versions(batch, batch_id, target_path, HOURLY_SCHEMA, ["day"])
 
-    return _start_upserting(_hourly_updates(landing, params), checkpoint_path, handle, available_now)
+    return _start_update_stream(_hourly_updates(landing, params), checkpoint_path, handle, available_now)
 
 
 def start_daily_meter_usage(
@@ -167,7 +167,7 @@ def start_daily_meter_usage(
     def handle(batch: DataFrame, batch_id: int) -> None:
         tables.append_versions(batch, batch_id, target_path, DAILY_USAGE_SCHEMA, ["day"])
 
-    return _start_upserting(updates, checkpoint_path, handle, available_now)
+    return _start_update_stream(updates, checkpoint_path, handle, available_now)
 
 
 def start_daily_discomfort(
@@ -207,7 +207,7 @@ def start_daily_discomfort(
         tables.append_versions(daily, batch_id, daily_path, DAILY_DISCOMFORT_SCHEMA, ["day"])
         batch.unpersist()
 
-    return _start_upserting(_hourly_updates(landing, params), checkpoint_path, handle, available_now)
+    return _start_update_stream(_hourly_updates(landing, params), checkpoint_path, handle, available_now)
 
 
 def start_silo_autonomy(
@@ -245,7 +245,7 @@ def start_silo_autonomy(
         tables.replace_partitions(spark, series, silo_path, SILO_SCHEMA, ["building_id"])
         batch.unpersist()
 
-    return _start_upserting(updates, checkpoint_path, handle, available_now)
+    return _start_update_stream(updates, checkpoint_path, handle, available_now)
 
 
 DAILY_USAGE_KEYS = ("building_id", "day")
