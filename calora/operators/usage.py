@@ -64,12 +64,26 @@ def windowed_monthly_usage(extremes: DataFrame, runs: DataFrame) -> DataFrame:
     """Monthly usage for many reporting windows at once.
 
     ``runs`` holds ``as_of, start_date, end_date`` (inclusive dates; the end day
-    counts only at 00:00). Each daily row joins the few runs whose window holds
-    it; the runs table has one row per requested run, so it is broadcast.
+    counts only at 00:00). A run's window depends only on its month: it covers
+    the days from the first of that month minus 366 days to the day before it.
+    So a day can only belong to runs of the (at most 13) months after it, up to
+    366 days ahead; each daily row lists those months and joins the runs on
+    their month, an equi-join. The runs table has one row per requested run,
+    so it is broadcast.
     """
-    r = F.broadcast(runs)
-    joined = extremes.join(
-        r, (extremes["day"] >= r["start_date"]) & (extremes["day"] <= r["end_date"]), "inner"
+    candidates = extremes.withColumn(
+        "run_month",
+        F.explode(
+            F.sequence(
+                F.add_months(F.trunc("day", "MM"), 1),
+                F.trunc(F.date_add("day", 366), "MM"),
+                F.expr("INTERVAL 1 MONTH"),
+            )
+        ),
+    )
+    r = F.broadcast(runs.withColumn("run_month", F.trunc("as_of", "MM")))
+    joined = candidates.join(r, "run_month", "inner").where(
+        (F.col("day") >= F.col("start_date")) & (F.col("day") <= F.col("end_date"))
     )
     last = F.col("day") == F.col("end_date")
     keep = (~last) | (F.col("has_midnight") == 1)
