@@ -46,21 +46,25 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 # Sources -------------------------------------------------------------------
 
 def telemetry_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Telemetry in the indicator schema: channels renamed to meters, NaN as NULL, one row per reading."""
     settings.use_utc(spark)
     return scan_telemetry(spark, table_path(data_dir, "telemetry"))
 
 
 def building_params(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each building's settings with every NULL replaced by its default, plus the energy of a full silo."""
     settings.use_utc(spark)
     return resolve_params(read_building_params(spark, table_path(data_dir, "building_params")))
 
 
 def meter_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each building's energy-meter readings since its silo refill date."""
     telemetry, params = _inputs(spark, data_dir)
     return selection.meter_readings(telemetry, params)
 
 
 def dwelling_readings(spark: SparkSession, data_dir: str, start=COMFORT_START, end=COMFORT_END) -> DataFrame:
+    """Room-sensor readings from ``start`` to ``end`` 00:00 (both included), with the dwelling code."""
     telemetry, params = _inputs(spark, data_dir)
     return selection.dwelling_readings(telemetry, params, start, end)
 
@@ -68,76 +72,91 @@ def dwelling_readings(spark: SparkSession, data_dir: str, start=COMFORT_START, e
 # Calendar ------------------------------------------------------------------
 
 def calendar_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hour, day and month buckets and labels of every distinct reading instant, in UTC."""
     return calendar.calendar_buckets(telemetry_scan(spark, data_dir))
 
 
 def reporting_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reporting-year bounds of the monthly indicators for every date with a reading, taken as a run date."""
     return calendar.reporting_window(telemetry_scan(spark, data_dir))
 
 
 def season_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day of year and comfort season (default bounds) for every date with a reading."""
     return calendar.season_label(telemetry_scan(spark, data_dir))
 
 
 # Usage and climate -----------------------------------------------------------
 
 def daily_meter_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily usage of both counters of each building's energy meter (range of the day's readings)."""
     telemetry, params = _inputs(spark, data_dir)
     return usage.daily_usage(selection.energy_meter_rows(telemetry, params))
 
 
 def monthly_meter_usage(spark: SparkSession, data_dir: str, as_of=MONTHLY_AS_OF) -> DataFrame:
+    """Monthly usage of both counters in the reporting window of a run on ``as_of``."""
     telemetry, params = _inputs(spark, data_dir)
     return savings.monthly_meter_usage(telemetry, params, as_of)
 
 
 def hourly_climate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly mean temperature, humidity and CO2 of every room sensor."""
     telemetry, params = _inputs(spark, data_dir)
     return comfort.hourly_climate(telemetry, params)
 
 
 def monthly_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Building-code baseline energy per building, profile and calendar month."""
     return savings.monthly_baseline(building_params(spark, data_dir))
 
 
 # Savings -------------------------------------------------------------------
 
 def energy_saving(spark: SparkSession, data_dir: str, as_of=MONTHLY_AS_OF) -> DataFrame:
+    """Monthly energy and cost saving per building over the reporting year of ``as_of``."""
     telemetry, params = _inputs(spark, data_dir)
     return savings.energy_saving(telemetry, params, as_of)
 
 
 def co2_saving(spark: SparkSession, data_dir: str, as_of=MONTHLY_AS_OF) -> DataFrame:
+    """Monthly CO2 saving per building against the gas-only baseline, reporting year of ``as_of``."""
     telemetry, params = _inputs(spark, data_dir)
     return savings.co2_saving(telemetry, params, as_of)
 
 
 def energy_saving_whole_months(spark: SparkSession, data_dir: str, as_of=WHOLE_MONTHS_AS_OF) -> DataFrame:
+    """Monthly energy saving over exactly the twelve whole months before ``as_of``'s month."""
     telemetry, params = _inputs(spark, data_dir)
     return savings.energy_saving(telemetry, params, as_of, whole_months=True)
 
 
 def co2_saving_whole_months(spark: SparkSession, data_dir: str, as_of=WHOLE_MONTHS_AS_OF) -> DataFrame:
+    """Monthly CO2 saving over exactly the twelve whole months before ``as_of``'s month."""
     telemetry, params = _inputs(spark, data_dir)
     return savings.co2_saving(telemetry, params, as_of, whole_months=True)
 
 
 def annual_energy_saving(spark: SparkSession, data_dir: str, as_of=WHOLE_MONTHS_AS_OF) -> DataFrame:
+    """Annual energy reduction per building over the last twelve whole months."""
     monthly = energy_saving_whole_months(spark, data_dir, as_of)
     return savings.annual_saving(monthly, "actual_kwh", "baseline_kwh")
 
 
 def annual_co2_saving(spark: SparkSession, data_dir: str, as_of=WHOLE_MONTHS_AS_OF) -> DataFrame:
+    """Annual CO2 reduction per building over the last twelve whole months."""
     monthly = co2_saving_whole_months(spark, data_dir, as_of)
     return savings.annual_saving(monthly, "actual_kg", "baseline_kg", with_tonnes=True)
 
 
 def monthly_savings_report(spark: SparkSession, data_dir: str, as_of=MONTHLY_AS_OF) -> DataFrame:
+    """Energy, cost and CO2 savings side by side per building and month, from one reading of the meters."""
     telemetry, params = _inputs(spark, data_dir)
     return savings.monthly_savings_report(telemetry, params, as_of)
 
 
 def portfolio_monthly_saving(spark: SparkSession, data_dir: str, as_of=WHOLE_MONTHS_AS_OF) -> DataFrame:
+    """Portfolio totals per month: actual use and baselines of the buildings with known use."""
     telemetry, params = _inputs(spark, data_dir)
     report = savings.monthly_savings_report(telemetry, params, as_of, whole_months=True)
     return savings.portfolio_monthly_saving(report)
@@ -146,6 +165,7 @@ def portfolio_monthly_saving(spark: SparkSession, data_dir: str, as_of=WHOLE_MON
 def energy_saving_history(
     spark: SparkSession, data_dir: str, first_run=HISTORY_FIRST_RUN, last_run=HISTORY_LAST_RUN
 ) -> DataFrame:
+    """The monthly energy job as it would have run on the first of each month in a range."""
     telemetry, params = _inputs(spark, data_dir)
     runs = savings.monthly_runs(as_date(first_run), as_date(last_run))
     return savings.energy_saving_history(spark, telemetry, params, runs)
@@ -154,6 +174,7 @@ def energy_saving_history(
 def co2_saving_history(
     spark: SparkSession, data_dir: str, first_run=HISTORY_FIRST_RUN, last_run=HISTORY_LAST_RUN
 ) -> DataFrame:
+    """The monthly CO2 job as it would have run on the first of each month in a range."""
     telemetry, params = _inputs(spark, data_dir)
     runs = savings.monthly_runs(as_date(first_run), as_date(last_run))
     return savings.co2_saving_history(spark, telemetry, params, runs)
@@ -162,21 +183,25 @@ def co2_saving_history(
 # Silo ----------------------------------------------------------------------
 
 def cumulative_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running total of daily biomass usage per building since its refill date."""
     telemetry, params = _inputs(spark, data_dir)
     return silo.cumulative_usage(telemetry, params)
 
 
 def silo_autonomy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Energy left in each silo at the end of every day since its last refill."""
     telemetry, params = _inputs(spark, data_dir)
     return silo.silo_autonomy(telemetry, params)
 
 
 def silo_autonomy_pct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silo energy left as a percentage of a full silo, per building and day."""
     telemetry, params = _inputs(spark, data_dir)
     return silo.silo_autonomy_pct(telemetry, params)
 
 
 def silo_latest_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each building's most recent silo balance and the days since its refill."""
     telemetry, params = _inputs(spark, data_dir)
     return silo.latest_level(silo.silo_autonomy_pct(telemetry, params), params)
 
@@ -184,11 +209,13 @@ def silo_latest_level(spark: SparkSession, data_dir: str) -> DataFrame:
 # Comfort -------------------------------------------------------------------
 
 def discomfort_flag(spark: SparkSession, data_dir: str, start=COMFORT_START, end=COMFORT_END) -> DataFrame:
+    """Hourly comfort verdict per room sensor for readings from ``start`` to ``end``."""
     telemetry, params = _inputs(spark, data_dir)
     return comfort.discomfort_flag(telemetry, params, start, end)
 
 
 def daily_discomfort(spark: SparkSession, data_dir: str, start=COMFORT_START, end=COMFORT_END) -> DataFrame:
+    """Hours per dwelling and UTC day outside the comfort limits, from ``start`` to ``end``."""
     telemetry, params = _inputs(spark, data_dir)
     return comfort.daily_discomfort(telemetry, params, start, end)
 
@@ -196,11 +223,13 @@ def daily_discomfort(spark: SparkSession, data_dir: str, start=COMFORT_START, en
 def daily_discomfort_local_day(
     spark: SparkSession, data_dir: str, start=COMFORT_START, end=COMFORT_END, day_tz=LOCAL_TZ
 ) -> DataFrame:
+    """Daily discomfort hours with days and seasons in the local time zone ``day_tz``."""
     telemetry, params = _inputs(spark, data_dir)
     return comfort.daily_discomfort(telemetry, params, start, end, day_tz=day_tz)
 
 
 def discomfort_by_measure(spark: SparkSession, data_dir: str, start=COMFORT_START, end=COMFORT_END) -> DataFrame:
+    """Discomfort hours per dwelling and day split by the measure that breached its limit."""
     telemetry, params = _inputs(spark, data_dir)
     return comfort.discomfort_by_measure(telemetry, params, start, end)
 
@@ -208,21 +237,25 @@ def discomfort_by_measure(spark: SparkSession, data_dir: str, start=COMFORT_STAR
 def discomfort_alarm(
     spark: SparkSession, data_dir: str, as_of=ALARM_AS_OF, threshold_pct=ALARM_THRESHOLD_PCT
 ) -> DataFrame:
+    """Alarm per dwelling when its share of discomfort hours in the seven days before ``as_of`` is too high."""
     telemetry, params = _inputs(spark, data_dir)
     return comfort.discomfort_alarm(telemetry, params, as_of, threshold_pct)
 
 
 def rolling_discomfort_alarm(spark: SparkSession, data_dir: str, threshold_pct=ALARM_THRESHOLD_PCT) -> DataFrame:
+    """The seven-day alarm for every dwelling and day with readings, for alarm history."""
     telemetry, params = _inputs(spark, data_dir)
     return comfort.rolling_discomfort_alarm(telemetry, params, threshold_pct)
 
 
 def monthly_comfort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed and discomfort hours per dwelling and month, with the share and per-measure hours."""
     telemetry, params = _inputs(spark, data_dir)
     return comfort.monthly_comfort_summary(telemetry, params)
 
 
 def dwelling_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Room sensors per dwelling: first and last reading, readings, and sensors sharing the dwelling."""
     telemetry, params = _inputs(spark, data_dir)
     return comfort.dwelling_sensors(telemetry, params)
 
@@ -230,6 +263,7 @@ def dwelling_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
 # Quality -------------------------------------------------------------------
 
 def telemetry_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per building and day: arrivals, exact repeats, NaN, empty, early rows and the largest delay."""
     settings.use_utc(spark)
     return quality.telemetry_quality(read_landing(spark, table_path(data_dir, "telemetry")))
 
@@ -237,6 +271,7 @@ def telemetry_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # Store refreshes and exports -------------------------------------------------
 
 def silo_autonomy_refresh(spark: SparkSession, data_dir: str, store_path: str) -> DataFrame:
+    """Write the daily silo balance over every building's KPI_03 store slice; return the rows written."""
     telemetry, params = _inputs(spark, data_dir)
     return refresh.silo_autonomy_refresh(spark, telemetry, params, store_path)
 
@@ -244,6 +279,7 @@ def silo_autonomy_refresh(spark: SparkSession, data_dir: str, store_path: str) -
 def energy_saving_refresh(
     spark: SparkSession, data_dir: str, store_path: str, export_path: str | None = None, as_of=MONTHLY_AS_OF
 ) -> DataFrame:
+    """Write monthly energy saving over KPI_19 slices and export documents; return the rows written."""
     telemetry, params = _inputs(spark, data_dir)
     return refresh.energy_saving_refresh(spark, telemetry, params, store_path, export_path, as_of)
 
@@ -251,6 +287,7 @@ def energy_saving_refresh(
 def co2_saving_refresh(
     spark: SparkSession, data_dir: str, store_path: str, export_path: str | None = None, as_of=MONTHLY_AS_OF
 ) -> DataFrame:
+    """Write monthly CO2 saving over KPI_20 slices and export documents; return the rows written."""
     telemetry, params = _inputs(spark, data_dir)
     return refresh.co2_saving_refresh(spark, telemetry, params, store_path, export_path, as_of)
 
@@ -258,6 +295,7 @@ def co2_saving_refresh(
 def discomfort_refresh(
     spark: SparkSession, data_dir: str, dwelling_store_path: str, start=COMFORT_START, end=COMFORT_END
 ) -> DataFrame:
+    """Write daily discomfort hours over every building's KPI_06 dwelling slice; return the rows written."""
     telemetry, params = _inputs(spark, data_dir)
     return refresh.discomfort_refresh(spark, telemetry, params, dwelling_store_path, start, end)
 
@@ -272,6 +310,7 @@ def portfolio_refresh(
     start=COMFORT_START,
     end=COMFORT_END,
 ) -> DataFrame:
+    """Refresh all four indicators for every building; return the building store afterwards."""
     telemetry, params = _inputs(spark, data_dir)
     return refresh.portfolio_refresh(
         spark, telemetry, params, store_path, dwelling_store_path, export_path, as_of, start, end
@@ -301,11 +340,13 @@ def json_export(spark: SparkSession, data_dir: str, export_path: str | None = No
 # Sketches and overview -------------------------------------------------------
 
 def hourly_temperature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate p10, p50 and p90 of hourly room temperature per building and month."""
     telemetry, params = _inputs(spark, data_dir)
     return sketches.temperature_quantiles(comfort.hourly_climate(telemetry, params))
 
 
 def active_sensors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct room sensors and exact readings per building and day."""
     telemetry, params = _inputs(spark, data_dir)
     return sketches.active_sensors(selection.sensor_rows(telemetry, params))
 
@@ -313,6 +354,7 @@ def active_sensors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def building_overview(
     spark: SparkSession, data_dir: str, as_of=ALARM_AS_OF, threshold_pct=ALARM_THRESHOLD_PCT
 ) -> DataFrame:
+    """One row per building: latest silo level, last whole month's saving and dwellings in alarm."""
     telemetry, params = _inputs(spark, data_dir)
     return overview.building_overview(telemetry, params, as_of, threshold_pct)
 
@@ -330,15 +372,18 @@ def telemetry_ingest(spark: SparkSession, data_dir: str, output_path: str | None
 # Forecasts and anomalies -----------------------------------------------------
 
 def silo_depletion_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast date each silo runs empty from its recent burn rate and the heating profile."""
     telemetry, params = _inputs(spark, data_dir)
     return forecast.silo_depletion_forecast(telemetry, params)
 
 
 def discomfort_forecast(spark: SparkSession, data_dir: str, threshold_pct=ALARM_THRESHOLD_PCT) -> DataFrame:
+    """Next-day discomfort hours per dwelling from its recent days, with the actual hours when known."""
     telemetry, params = _inputs(spark, data_dir)
     return forecast.discomfort_forecast(telemetry, params, threshold_pct)
 
 
 def meter_anomaly_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Meter days flagged as resets, reboots, stuck counters or outlying usage."""
     telemetry, params = _inputs(spark, data_dir)
     return anomaly.meter_anomaly_days(telemetry, params)
