@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from calora import schemas, settings
 from calora.functions.periods import as_date
+from calora.operators.broadcast import checked_dimension
 from calora.operators import calendar, quality, selection, sketches, usage
 from calora.plans import anomaly, comfort, forecast, overview, refresh, savings, silo
 from calora.sinks import export, layout, store
@@ -39,7 +40,7 @@ def table_path(data_dir: str, name: str) -> str:
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     settings.use_utc(spark)
     telemetry = scan_telemetry(spark, table_path(data_dir, "telemetry"))
-    params = load_params(spark, table_path(data_dir, "building_params"))
+    params = checked_dimension(load_params(spark, table_path(data_dir, "building_params")))
     return telemetry, params
 
 

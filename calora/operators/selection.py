@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from calora.functions import periods
-from calora.operators.broadcast import bounded_broadcast
 
 # Room-sensor ids start with a 12-character URN prefix; the next five
 # characters are the dwelling code.
@@ -82,7 +81,7 @@ def energy_meter_rows(
     keys = params.select(
         "building_id", F.col("energy_entity").alias("entity_id"), *extra
     )
-    return t.join(bounded_broadcast(keys), ["building_id", "entity_id"], "inner")
+    return t.join(keys, ["building_id", "entity_id"], "inner")
 
 
 def meter_readings(telemetry: DataFrame, params: DataFrame) -> DataFrame:
@@ -110,7 +109,7 @@ def sensor_rows(
     patterns = params.select(
         "building_id", full_match_pattern(F.col("vent_pattern")).alias("_vent_regex")
     )
-    joined = t.join(bounded_broadcast(patterns), "building_id", "inner")
+    joined = t.join(patterns, "building_id", "inner")
     return joined.where(F.expr("entity_id RLIKE _vent_regex")).select(
         "building_id",
         dwelling_code(F.col("entity_id")).alias("dwelling_id"),

@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from calora.functions import comfort as comfort_fn
-from calora.operators.broadcast import bounded_broadcast
 from calora.operators.selection import energy_meter_rows
 
 MAD_FACTOR = 6.0
@@ -58,7 +57,7 @@ def meter_anomaly_days(telemetry: DataFrame, params: DataFrame, mad_factor: floa
     rows = energy_meter_rows(telemetry, params).withColumn("day", F.to_date("ts"))
     daily = _flags(rows, "biomass_meter", "biomass").unionByName(_flags(rows, "gas_meter", "gas"))
     bounds = params.select("building_id", "summer_after_doy", "summer_before_doy")
-    daily = daily.join(bounded_broadcast(bounds), "building_id").withColumn(
+    daily = daily.join(bounds, "building_id").withColumn(
         "season", comfort_fn.season_of(F.col("day"))
     )
     keys = ["building_id", "counter", "season"]

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from calora.functions import comfort, periods
-from calora.operators.broadcast import bounded_broadcast
 from calora.operators.climate import hourly_means
 from calora.operators.selection import sensor_rows
 
@@ -61,7 +60,7 @@ def flag_hours(hourly: DataFrame, params: DataFrame, day_tz: str | None = None,
     local time; the hour itself stays a UTC bucket. ``breakdown`` adds one 0/1
     column per measure.
     """
-    joined = hourly.join(bounded_broadcast(params.select(*LIMITS)), "building_id", "inner")
+    joined = hourly.join(params.select(*LIMITS), "building_id", "inner")
     local = F.col("hour_start") if day_tz is None else F.from_utc_timestamp(F.col("hour_start"), day_tz)
     season = comfort.season_of(local)
     cols: list[Column | str] = [

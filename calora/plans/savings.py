@@ -21,7 +21,6 @@ from pyspark.sql import types as T
 
 from calora.functions import periods, savings
 from calora.operators import usage
-from calora.operators.broadcast import bounded_broadcast
 from calora.operators.selection import energy_meter_rows
 
 SAVING_SETTINGS = (
@@ -51,7 +50,7 @@ def _month_number(month_label: Column) -> Column:
 
 
 def with_settings(monthly: DataFrame, params: DataFrame) -> DataFrame:
-    return monthly.join(bounded_broadcast(params.select(*SAVING_SETTINGS)), "building_id", "inner")
+    return monthly.join(params.select(*SAVING_SETTINGS), "building_id", "inner")
 
 
 def energy_columns(pct_name: str = "saving_pct") -> list[Column]:

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from calora.operators import running, usage
-from calora.operators.broadcast import bounded_broadcast
 from calora.operators.selection import meter_readings
 
 
@@ -34,7 +33,7 @@ def cumulative_usage(telemetry: DataFrame, params: DataFrame) -> DataFrame:
 def balance(cumulative: DataFrame, params: DataFrame) -> DataFrame:
     """Add ``initial_kwh`` and ``remaining_kwh`` to a cumulative daily series."""
     initial = params.select("building_id", "initial_kwh")
-    return cumulative.join(bounded_broadcast(initial), "building_id", "inner").select(
+    return cumulative.join(initial, "building_id", "inner").select(
         "building_id",
         "day",
         "usage_kwh",
@@ -67,7 +66,7 @@ def latest_level(pct: DataFrame, params: DataFrame) -> DataFrame:
         F.max_by(F.struct("day", "remaining_kwh", "remaining_pct"), F.col("day")).alias("r")
     )
     refill = params.select("building_id", "refill_date")
-    return latest.join(bounded_broadcast(refill), "building_id", "inner").select(
+    return latest.join(refill, "building_id", "inner").select(
         "building_id",
         F.col("r.day").alias("day"),
         F.col("r.remaining_kwh").alias("remaining_kwh"),

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from calora import schemas, settings
-from calora.operators.broadcast import bounded_broadcast
+from calora.operators.broadcast import bounded_broadcast, checked_dimension
 from calora.operators.running import cumulative_usage
 from calora.operators.selection import energy_meter_rows, meter_readings, sensor_rows
 from calora.plans import comfort, silo
@@ -139,6 +139,7 @@ def start_hourly_climate(
 ) -> StreamingQuery:
     """Keep hourly means per room sensor current; a late reading updates its hour."""
     settings.use_utc(spark)
+    params = checked_dimension(params)
     tables.ensure_table(spark, target_path, tables.log_schema(HOURLY_SCHEMA), ["day"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -157,6 +158,7 @@ def start_daily_meter_usage(
 ) -> StreamingQuery:
     """Keep daily usage of both counters per building current."""
     settings.use_utc(spark)
+    params = checked_dimension(params)
     tables.ensure_table(spark, target_path, tables.log_schema(DAILY_USAGE_SCHEMA), ["day"])
     rows = energy_meter_rows(to_indicator_schema(landing), params)
     updates = rows.groupBy("building_id", F.to_date("ts").alias("day")).agg(
@@ -186,6 +188,7 @@ def start_daily_discomfort(
     hour's flag either way and the day follows.
     """
     settings.use_utc(spark)
+    params = checked_dimension(params)
     tables.ensure_table(spark, hourly_path, tables.log_schema(HOURLY_SCHEMA), ["day"])
     tables.ensure_table(spark, daily_path, tables.log_schema(DAILY_DISCOMFORT_SCHEMA), ["day"])
 
@@ -226,6 +229,7 @@ def start_silo_autonomy(
     table, so a late reading revises its day and every later balance.
     """
     settings.use_utc(spark)
+    params = checked_dimension(params)
     tables.ensure_table(spark, usage_path, tables.log_schema(SILO_USAGE_SCHEMA), ["building_id"])
     tables.ensure_table(spark, silo_path, SILO_SCHEMA, ["building_id"])
     rows = meter_readings(to_indicator_schema(landing), params)

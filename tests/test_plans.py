@@ -41,3 +41,22 @@ def test_settings_join_is_broadcast(spark, sf0001):
 def test_silo_window_is_partitioned_by_building(spark, sf0001):
     plan = _plan(jobs.silo_autonomy(spark, sf0001))
     assert "Window" in plan and "SinglePartition" not in plan
+
+
+def test_checked_dimension_is_broadcast_only_within_its_bound(spark):
+    from pyspark.sql import functions as F
+
+    from calora.operators.broadcast import checked_dimension
+
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = spark.range(1000).withColumn("building_id", (F.col("id") % 4).cast("string"))
+        dim = spark.createDataFrame([(str(i), float(i)) for i in range(4)], "building_id string, v double")
+        within = big.join(checked_dimension(dim, max_rows=10).select("building_id", "v"), "building_id")
+        beyond = big.join(checked_dimension(dim, max_rows=2).select("building_id", "v"), "building_id")
+        assert "BroadcastHashJoin" in _plan(within)
+        assert "BroadcastHashJoin" not in _plan(beyond)
+        assert within.count() == beyond.count() == 1000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
