@@ -6,6 +6,7 @@ hours each dwelling spends outside its comfort limits, and monthly and annual
 energy, cost and CO2 savings against a building-code baseline. Every operator is
 a ``DataFrame -> DataFrame`` function built from Spark expressions, so one job
 covers every building and Catalyst plans the work.
-"""
 
-__all__ = ["schemas", "settings"]
+Start with :mod:`calora.jobs` (runnable jobs over a folder of tables), or
+:mod:`calora.plans` for the indicators as DataFrame functions.
+"""
