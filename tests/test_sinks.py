@@ -174,3 +174,24 @@ def test_refresh_creates_a_missing_store(spark):
     fresh = _store_rows(spark, [("007", "KPI_03", "01-02", 10.0, None, None, dt.datetime(2024, 1, 2))])
     store.replace_slices(spark, path, schemas.BUILDING_STORE, "KPI_03", buildings, fresh)
     assert _read(spark, path) == [("007", "KPI_03", "01-02", 10.0, None, None, dt.datetime(2024, 1, 2))]
+
+
+def test_each_document_is_one_file_in_its_folder(spark):
+    import os
+
+    rows = _store_rows(
+        spark,
+        [
+            ("007", "KPI_19", "2022-01", 1.0, None, None, _month(2022, 1)),
+            ("007", "KPI_19", "2022-02", 2.0, None, None, _month(2022, 2)),
+            ("008", "KPI_19", "2022-01", 3.0, None, None, _month(2022, 1)),
+        ],
+    ).repartition(3)
+    path = tempfile.mkdtemp(prefix="calora-export-") + "/docs"
+    export.write_documents(export.documents(rows, export.ENERGY_COLUMNS), path)
+    folders = {}
+    for root, _, files in os.walk(path):
+        parts = [f for f in files if f.startswith("part-")]
+        if parts:
+            folders[os.path.relpath(root, path)] = len(parts)
+    assert folders == {"building_id=007/kpi_id=KPI_19": 1, "building_id=008/kpi_id=KPI_19": 1}
