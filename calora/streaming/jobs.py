@@ -63,6 +63,7 @@ SILO_USAGE_SCHEMA = T.StructType(
         T.StructField("building_id", T.StringType()),
         T.StructField("day", T.DateType()),
         T.StructField("usage_kwh", T.DoubleType()),
+        T.StructField("month", T.StringType()),
     ]
 )
 
@@ -218,36 +219,28 @@ def start_silo_autonomy(
     landing: DataFrame,
     params: DataFrame,
     usage_path: str,
-    silo_path: str,
     checkpoint_path: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep the daily silo balance current.
-
-    Daily biomass usage since the refill is maintained per building; a building
-    touched by a micro-batch has its whole balance series recomputed from that
-    table, so a late reading revises its day and every later balance.
+    """Keep each building's daily biomass usage since its refill current.
+
+    The stream maintains only the daily usage, as a change log partitioned by
+    month (one row per building and day is small, so a month folder stays
+    small), and a micro-batch writes what it changed and nothing more. The balance
+    is a running total over that series and is computed when it is read
+    (:func:`current_silo_autonomy`), so a late reading revises its day and every
+    later balance without rewriting them.
     """
     settings.use_utc(spark)
     params = checked_dimension(params)
-    tables.ensure_table(spark, usage_path, tables.log_schema(SILO_USAGE_SCHEMA), ["building_id"])
-    tables.ensure_table(spark, silo_path, SILO_SCHEMA, ["building_id"])
+    tables.ensure_table(spark, usage_path, tables.log_schema(SILO_USAGE_SCHEMA), ["month"])
     rows = meter_readings(to_indicator_schema(landing), params)
     updates = rows.groupBy("building_id", F.to_date("ts").alias("day")).agg(
         (F.max("biomass_meter") - F.min("biomass_meter")).alias("usage_kwh")
-    )
+    ).withColumn("month", F.date_format("day", "yyyy-MM"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        tables.append_versions(batch, batch_id, usage_path, SILO_USAGE_SCHEMA, ["building_id"])
-        touched = batch.select("building_id").distinct()
-        log = tables.read_table(spark, usage_path, tables.log_schema(SILO_USAGE_SCHEMA)).join(
-            bounded_broadcast(touched), "building_id", "left_semi"
-        )
-        daily = tables.latest(log, SILO_USAGE_SCHEMA, ("building_id", "day"))
-        series = silo.balance(cumulative_usage(daily), params)
-        tables.replace_partitions(spark, series, silo_path, SILO_SCHEMA, ["building_id"])
-        batch.unpersist()
+        tables.append_versions(batch, batch_id, usage_path, SILO_USAGE_SCHEMA, ["month"])
 
     return _start_update_stream(updates, checkpoint_path, handle, available_now)
 
@@ -269,5 +262,11 @@ def current_daily_discomfort(spark: SparkSession, path: str) -> DataFrame:
     return tables.current(spark, path, DAILY_DISCOMFORT_SCHEMA, DAILY_DISCOMFORT_KEYS)
 
 
-def current_silo_autonomy(spark: SparkSession, path: str) -> DataFrame:
-    return tables.read_table(spark, path, SILO_SCHEMA)
+def current_silo_autonomy(spark: SparkSession, usage_path: str, params: DataFrame) -> DataFrame:
+    """Current silo balance per building and day, from the usage log of :func:`start_silo_autonomy`.
+
+    The window runs over one row per building and day, after the log is reduced
+    to its latest versions.
+    """
+    usage = tables.current(spark, usage_path, SILO_USAGE_SCHEMA, ("building_id", "day")).drop("month")
+    return silo.balance(cumulative_usage(usage), params).select(*SILO_SCHEMA.fieldNames())

@@ -92,18 +92,3 @@ def compact(
         .partitionBy(*partition_by)
         .parquet(path)
     )
-
-
-def replace_partitions(
-    spark: SparkSession, rows: DataFrame, path: str, schema: T.StructType, partition_by: Sequence[str]
-) -> None:
-    """Overwrite the partitions present in ``rows`` with exactly ``rows``."""
-    settings.checkpoint_root(spark)
-    rows = rows.select(*schema.fieldNames()).checkpoint(eager=True)
-    (
-        _spread(rows, partition_by, schema.fieldNames())
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
