@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from calora.llm.components import connected_components
 from calora.llm.shingles import mix
-from calora.llm.tables import batch, written
+from calora.llm.tables import batch, complete_groups, in_blocks, written
 
 COSINE = 0.93
 TABLES = 4
@@ -98,25 +98,6 @@ def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def complete_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
-    """Split sorted rows into runs of equal keys, also where a run crosses batches."""
-    waiting = None
-    for rows in batches:
-        table = pa.Table.from_batches([rows])
-        if waiting is not None:
-            table = pa.concat_tables([waiting, table])
-        if not len(table):
-            continue
-        values = np.stack([table[k].to_numpy() for k in keys])
-        cuts = np.flatnonzero((values[:, 1:] != values[:, :-1]).any(axis=0)) + 1
-        table = table.combine_chunks()
-        for start, end in zip([0, *cuts.tolist()], cuts.tolist()):
-            yield table.slice(start, end - start)
-        waiting = table.slice(int(cuts[-1]) if len(cuts) else 0)
-    if waiting is not None and len(waiting):
-        yield waiting
-
-
 def local_roots(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """Smallest id that each row reaches within one block of links."""
     roots = ids.copy()
@@ -177,15 +158,10 @@ def link_embeddings(vectors: DataFrame) -> DataFrame:
     )
     filed = coded.withColumn("cell", F.explode(F.array_distinct("cells")))
     crowds = filed.groupBy("cell").agg(F.count("*").alias("n")).where("n > 1")
-    blocks = filed.join(crowds, "cell").withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int"))
-    blocks = blocks.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    pairs = blocks.withColumn("other", other).select(
-        "cell", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"),
-        "block", "id", "copies", "embedding", "cells",
-    )
+    pairs = in_blocks(filed.join(crowds, "cell"), "id", BLOCK)
     found = written(
-        pairs.repartition("cell", "first", "second")
+        pairs.select("cell", "first", "second", "block", "id", "copies", "embedding", "cells")
+        .repartition("cell", "first", "second")
         .sortWithinPartitions("cell", "first", "second")
         .mapInArrow(_compare, "id long, links long, root long"),
         "links",

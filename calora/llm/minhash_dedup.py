@@ -10,9 +10,10 @@ shingle sets.
 Documents with equal shingle sets are one class from the start, so thousands
 of copies cost as much as one. Within a band value only pairs with its
 smallest document are compared at first. Where that leaves several components
-in one band value, all pairs across those components are compared as well, so
-no link between different texts is lost and no group is expanded into all of
-its pairs.
+in one band value, its documents are compared across these components as well,
+block by block inside tasks that report only links which join two components.
+So no link between different texts is lost, and no group is expanded into all
+of its pairs.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from calora.llm.components import connected_components
 from calora.llm.shingles import mix, shingle_sets
-from calora.llm.tables import batch, written
+from calora.llm.tables import batch, complete_groups, in_blocks, written
 from calora.operators.broadcast import bounded_broadcast
 
 #: Two documents are linked if 100 * |intersection| >= SIMILARITY_PCT * |union|.
@@ -35,6 +36,8 @@ BUCKET_BITS = 7
 BUCKETS = 1 << BUCKET_BITS
 MANTISSA_BITS = 10
 BANDS = BUCKETS // 4
+#: Documents that are compared with each other in one task at once.
+BLOCK = 256
 
 #: The order in which an empty bucket looks for a filled one to borrow from.
 _BORROW = np.argsort(np.random.default_rng(7).random((BUCKETS, BUCKETS)), axis=1)
@@ -121,16 +124,51 @@ def _lists(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).view(np.uint16).reshape(len(column), BUCKETS)
 
 
+def _may_link(left: np.ndarray, right: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
+    """Whether the estimate lies within five standard deviations of the threshold, or above it."""
+    wanted = SIMILARITY_PCT / 100
+    smaller, larger = np.minimum(size_a, size_b), np.maximum(size_a, size_b)
+    spread = np.sqrt(wanted * (1 - wanted) / np.minimum(smaller, BUCKETS))
+    return (estimated_similarity(left, right, size_a, size_b) >= wanted - 5 * spread) & (100 * smaller >= SIMILARITY_PCT * larger)
+
+
+def _similar(left: np.ndarray, right: np.ndarray) -> bool:
+    both = len(np.intersect1d(left, right, assume_unique=True))
+    return 100 * both >= SIMILARITY_PCT * (len(left) + len(right) - both)
+
+
 def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep pairs whose estimate lies within five standard deviations of the threshold, or above it."""
+    """Keep pairs that may be links by their registers."""
     for rows in batches:
         if len(rows):
-            size_a, size_b = (rows.column(k).to_numpy().astype(float) for k in ("n_a", "n_b"))
-            estimate = estimated_similarity(_lists(rows.column("bands_a")), _lists(rows.column("bands_b")), size_a, size_b)
-            wanted = SIMILARITY_PCT / 100
-            spread = np.sqrt(wanted * (1 - wanted) / np.minimum(np.minimum(size_a, size_b), BUCKETS))
-            possible = 100 * np.minimum(size_a, size_b) >= SIMILARITY_PCT * np.maximum(size_a, size_b)
-            yield rows.select(["a", "b"]).filter(pa.array((estimate >= wanted - 5 * spread) & possible))
+            sizes = (rows.column(k).to_numpy().astype(float) for k in ("n_a", "n_b"))
+            may = _may_link(_lists(rows.column("bands_a")), _lists(rows.column("bands_b")), *sizes)
+            yield rows.select(["a", "b"]).filter(pa.array(may))
+
+
+def _joining(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between different components within each complete group of rows."""
+    for group in complete_groups(batches, ["cluster", "first", "second"]):
+        roots = group["component"].to_numpy().copy()
+        if (roots == roots[0]).all():
+            continue
+        apart = group["first"][0].as_py() != group["second"][0].as_py()
+        side, ids = group["block"].to_numpy(), group["doc_id"].to_numpy()
+        sets = list(shingle_sets(group["text"].combine_chunks()))
+        sizes = np.array([len(s) for s in sets], float)
+        signs = _lists(group["bands"].combine_chunks())
+        found = []
+        for i in range(len(ids) - 1):
+            others = np.flatnonzero((roots[i + 1 :] != roots[i]) & (side[i + 1 :] != side[i] if apart else True)) + i + 1
+            if len(others):
+                others = others[_may_link(signs[i][None], signs[others], np.full(len(others), sizes[i]), sizes[others])]
+                others = others[np.argsort(-(signs[others] == signs[i]).sum(axis=1), kind="stable")]
+            for k in others.tolist():
+                if roots[k] != roots[i] and _similar(sets[i], sets[k]):
+                    found.append((ids[i], ids[k]))
+                    roots[roots == roots[k]] = roots[i]
+        if found:
+            yield batch(a=[a for a, _ in found], b=[b for _, b in found])
 
 
 def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,8 +181,7 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for i, right in enumerate(shingle_sets(rows.column("text_b"))):
             if left is None or ids[i] != last:
                 last, left = ids[i], next(shingle_sets(texts.slice(i, 1)))
-            both = len(np.intersect1d(left, right, assume_unique=True))
-            keep[i] = 100 * both >= SIMILARITY_PCT * (len(left) + len(right) - both)
+            keep[i] = _similar(left, right)
         yield rows.select(["a", "b"]).filter(pa.array(keep))
 
 
@@ -166,6 +203,24 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFra
     return written(ordered.mapInArrow(_linked, f"a {kind}, b {kind}"), "links")
 
 
+def _links_across(open_rows: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links between components whose documents share a band value (``band, value, doc_id, component``)."""
+    first = open_rows.groupBy("band", "value").agg(F.min("doc_id").alias("a"))
+    cluster = connected_components(open_rows.join(first, ["band", "value"]).select("a", F.col("doc_id").alias("b")))
+    cluster = cluster.select(F.col("id").alias("doc_id"), F.col("component").alias("cluster"))
+    members = open_rows.select("doc_id", "component").distinct().join(cluster, "doc_id")
+    members = members.join(members.groupBy("cluster").agg(F.count("*").alias("n")), "cluster")
+    texts = docs.select("doc_id", "text").join(bounded_broadcast(members.select("doc_id")), "doc_id", "left_semi")
+    rows = (
+        members.join(classes.select("doc_id", "bands"), "doc_id")
+        .join(written(texts, "texts").dropDuplicates(["doc_id"]), "doc_id")
+        .select("cluster", "component", "doc_id", "n", "bands", "text")
+    )
+    dealt = in_blocks(rows, "doc_id", BLOCK).repartition("cluster", "first", "second")
+    ordered = dealt.sortWithinPartitions("cluster", "first", "second")
+    return written(ordered.mapInArrow(_joining, "a long, b long"), "links")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Group near-duplicate documents; one row per row of ``docs`` (``doc_id``, ``text``; others ignored).
 
@@ -199,16 +254,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
     mixed = placed.groupBy("band", "value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     open_rows = written(placed.join(mixed.select("band", "value"), ["band", "value"]), "open")
-    other = open_rows.select("band", "value", F.col("doc_id").alias("b"), F.col("component").alias("component_b"))
-    across = (
-        open_rows.withColumnRenamed("doc_id", "a")
-        .join(other, ["band", "value"])
-        .where("a < b AND component <> component_b")
-        .select("a", "b")
-        .distinct()
-        .join(stars, ["a", "b"], "left_anti")
-    )
-    links = links.unionByName(_confirmed(across, classes, docs))
+    links = links.unionByName(_links_across(open_rows, classes, docs))
     return _components_of_rows(signed, classes, links)
 
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from calora import settings
 
@@ -36,3 +39,35 @@ def batch(**columns) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [c if isinstance(c, pa.Array) else pa.array(c) for c in columns.values()], names=list(columns)
     )
+
+
+def in_blocks(rows: DataFrame, id_column: str, size: int) -> DataFrame:
+    """Deal the rows of a group of ``n`` rows over pairs of blocks of about ``size`` rows.
+
+    Any two rows of a group meet in the pair ``first``, ``second`` of their
+    own ``block``s, so a large group is compared by many tasks, each of
+    bounded size.
+    """
+    rows = rows.withColumn("blocks", F.ceil(F.col("n") / size).cast("int"))
+    rows = rows.withColumn("block", F.pmod(F.xxhash64(id_column), F.col("blocks")).cast("int"))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return rows.withColumns({"first": F.least("block", "other"), "second": F.greatest("block", "other")}).drop("other", "blocks")
+
+
+def complete_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
+    """Split sorted rows into runs of equal keys, also where a run crosses batches."""
+    waiting = None
+    for rows in batches:
+        table = pa.Table.from_batches([rows])
+        if waiting is not None:
+            table = pa.concat_tables([waiting, table])
+        if not len(table):
+            continue
+        values = np.stack([table[k].to_numpy() for k in keys])
+        cuts = np.flatnonzero((values[:, 1:] != values[:, :-1]).any(axis=0)) + 1
+        table = table.combine_chunks()
+        for start, end in zip([0, *cuts.tolist()], cuts.tolist()):
+            yield table.slice(start, end - start)
+        waiting = table.slice(int(cuts[-1]) if len(cuts) else 0)
+    if waiting is not None and len(waiting):
+        yield waiting
