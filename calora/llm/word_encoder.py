@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -11,6 +12,8 @@ import pyarrow.compute as pc
 
 #: Rows encoded at once.
 ROWS = 2000
+#: Words whose ids a Python worker remembers.
+REMEMBERED = 600_000
 
 
 def distinct_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -44,11 +47,17 @@ def _tokenizer(definition: bytes):
     return Tokenizer.from_buffer(definition)
 
 
+@lru_cache(maxsize=2)
+def _remembered(definition: bytes) -> dict[str, bytes]:
+    """Ids of the words met so far, as unsigned 32-bit integers."""
+    return {}
+
+
 class WordEncoder:
     """Encodes texts with a tokenizer that drops white space and never joins words.
 
     Such a tokenizer gives a text the ids of its words one after another, so
-    only distinct words are encoded. A letter or digit followed by common
+    only distinct words are encoded, and each once while it is remembered. A letter or digit followed by common
     punctuation is a word boundary for it as well.
     """
 
@@ -60,7 +69,13 @@ class WordEncoder:
         spaced = pc.replace_substring(texts.fill_null(""), "\n", " ")
         spaced = pc.replace_substring_regex(spaced, r"([\p{L}\p{N}])([.,!?;:])", r"\1 \2")
         words, places, offsets = distinct_words(spaced)
-        encoded = _tokenizer(self.definition).encode_batch_fast(words.to_pylist(), add_special_tokens=False)
-        values, lengths = flat_lists([e.ids for e in encoded])
+        words, known = words.to_pylist(), _remembered(self.definition)
+        if len(known) > REMEMBERED:
+            known.clear()
+        new = [w for w in words if w not in known]
+        for word, found in zip(new, _tokenizer(self.definition).encode_batch_fast(new, add_special_tokens=False)):
+            known[word] = array("I", found.ids).tobytes()
+        parts = [known[w] for w in words]
+        values, lengths = np.frombuffer(b"".join(parts), np.uint32), np.fromiter(map(len, parts), np.int64, len(parts)) // 4
         ends = np.concatenate(([0], np.cumsum(lengths[places])))
         return gathered(values, lengths, places), np.diff(ends[offsets])
