@@ -32,9 +32,11 @@ def as_date(value) -> dt.date:
 
 
 def midnight(value) -> Column:
-    """The UTC midnight that starts ``value``'s day, as a timestamp literal."""
-    d = as_date(value)
-    return F.lit(dt.datetime(d.year, d.month, d.day)).cast("timestamp")
+    """The UTC midnight that starts ``value``'s day, as a timestamp literal.
+
+    A date has no time zone, so the session's zone (UTC) decides and not the driver machine's.
+    """
+    return F.lit(as_date(value)).cast("timestamp")
 
 
 def hour_start(ts: Column) -> Column:

@@ -331,8 +331,8 @@ def json_export(spark: SparkSession, data_dir: str, export_path: str | None = No
     export_path = export_path or settings.run_folder(spark, "export")
     settings.checkpoint_root(spark)
     report = savings.monthly_savings_report(telemetry, params, as_of).checkpoint(eager=True)
-    docs = export.documents(layout.energy_rows_from_report(report), export.ENERGY_COLUMNS).unionByName(
-        export.documents(layout.co2_rows_from_report(report), export.CO2_COLUMNS)
+    docs = export.documents(layout.energy_rows_from_report(report), export.ENERGY_COLUMNS, layout.ENERGY_KPI, params).unionByName(
+        export.documents(layout.co2_rows_from_report(report), export.CO2_COLUMNS, layout.CO2_KPI, params)
     )
     export.write_documents(docs, export_path)
     return export.read_documents(spark, export_path)

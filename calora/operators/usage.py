@@ -68,8 +68,7 @@ def windowed_monthly_usage(extremes: DataFrame, runs: DataFrame) -> DataFrame:
     the days from the first of that month minus 366 days to the day before it.
     So a day can only belong to runs of the (at most 13) months after it, up to
     366 days ahead; each daily row lists those months and joins the runs on
-    their month, an equi-join. The runs table has one row per requested run,
-    so it is broadcast.
+    their month, an equi-join.
     """
     candidates = extremes.withColumn(
         "run_month",
@@ -81,7 +80,7 @@ def windowed_monthly_usage(extremes: DataFrame, runs: DataFrame) -> DataFrame:
             )
         ),
     )
-    r = F.broadcast(runs.withColumn("run_month", F.trunc("as_of", "MM")))
+    r = runs.withColumn("run_month", F.trunc("as_of", "MM"))
     joined = candidates.join(r, "run_month", "inner").where(
         (F.col("day") >= F.col("start_date")) & (F.col("day") <= F.col("end_date"))
     )

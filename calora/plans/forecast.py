@@ -1,10 +1,9 @@
 """Forecasts built on the indicator series.
 
-Silo depletion: the recent daily burn rate (median of the last four weeks'
-usage, robust to reset spikes) is projected forward day by day, scaled by the
-month's share of annual heating demand relative to the current month, until
-the remaining energy is used up. Each building's projection is at most
-``horizon_days`` rows, so the work stays per building and bounded.
+Silo depletion: the building's daily use over the last year (the median of each
+month, robust to reset spikes) scales the monthly heating profile. The scaled
+profile is then burned day by day until the remaining energy is used up, so a
+silo that stands idle in summer still gets a date. There is no horizon.
 
 Next-day discomfort: the forecast for day d+1 blends the dwelling's hours on
 day d with its mean over the seven days up to d. Each forecast row carries the
@@ -16,67 +15,65 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from calora import settings
 from calora.functions import savings
 from calora.plans import comfort, silo
 
-RATE_DAYS = 28
-HORIZON_DAYS = 730
+YEAR_DAYS = 365
+# Four years with their leap day.
+CYCLE_DAYS = 1461
 BLEND = 0.5
 
 
-def silo_depletion_forecast(
-    telemetry: DataFrame, params: DataFrame, rate_days: int = RATE_DAYS, horizon_days: int = HORIZON_DAYS
-) -> DataFrame:
-    daily = silo.silo_autonomy(telemetry, params)
+def silo_depletion_forecast(telemetry: DataFrame, params: DataFrame) -> DataFrame:
+    """When each silo runs empty, by its own use over the last year and the heating profile.
+
+    ``daily_rate_kwh`` is the burn expected on the last day with readings. The
+    status is ``empty``, ``idle`` (nothing burned in the last year) or ``forecast``.
+    """
+    settings.checkpoint_root(telemetry.sparkSession)
+    daily = silo.silo_autonomy(telemetry, params).checkpoint()
     known = daily.where(F.col("remaining_kwh").isNotNull())
     last = known.groupBy("building_id").agg(
-        F.max_by(F.struct("day", "remaining_kwh"), F.col("day")).alias("r"),
+        F.max("day").alias("last_day"),
+        F.max_by("remaining_kwh", "day").alias("remaining_kwh"),
         F.min(F.when(F.col("remaining_kwh") <= 0, F.col("day"))).alias("empty_since"),
-    ).select(
-        "building_id",
-        F.col("r.day").alias("last_day"),
-        F.col("r.remaining_kwh").alias("remaining_kwh"),
-        "empty_since",
     )
-    recent = daily.join(last.select("building_id", "last_day"), "building_id").where(
-        (F.col("day") > F.date_sub("last_day", rate_days)) & F.col("usage_kwh").isNotNull()
+    months = (
+        daily.join(last.select("building_id", "last_day"), "building_id")
+        .where((F.col("day") > F.date_sub("last_day", YEAR_DAYS)) & F.col("usage_kwh").isNotNull())
+        .groupBy("building_id", F.month("day").alias("month"))
+        .agg(F.percentile_approx("usage_kwh", 0.5, 10_000).alias("usage_kwh"))
     )
-    rate = recent.groupBy("building_id").agg(
-        F.percentile_approx("usage_kwh", 0.5, 10_000).alias("daily_rate_kwh")
+    scale = months.groupBy("building_id").agg(
+        (F.sum("usage_kwh") / F.sum(savings.profile_weight("energy", F.col("month")))).alias("scale")
     )
-    base = last.join(rate, "building_id", "left")
-    weight_now = savings.profile_weight("energy", F.month("last_day"))
-    future = base.where(
-        (F.col("remaining_kwh") > 0) & (F.col("daily_rate_kwh") > 0)
-    ).select(
-        "building_id",
-        "last_day",
-        "remaining_kwh",
-        "daily_rate_kwh",
-        weight_now.alias("w_now"),
-        F.explode(F.sequence(F.lit(1), F.lit(horizon_days))).alias("k"),
+    base = last.join(scale, "building_id", "left")
+    burning = base.where((F.col("remaining_kwh") > 0) & (F.col("scale") > 0))
+    days = burning.withColumn("k", F.explode(F.sequence(F.lit(1), F.lit(CYCLE_DAYS))))
+    days = days.withColumn("burn", F.col("scale") * savings.profile_weight("energy", F.month(F.date_add("last_day", F.col("k")))))
+    so_far = Window.partitionBy("building_id").orderBy("k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy("building_id")
+    days = days.withColumns({"burned": F.sum("burn").over(so_far), "cycle_kwh": F.sum("burn").over(whole)})
+    # Whole four-year cycles burn alike, so only the last one is searched for its day.
+    cycles = F.greatest(F.ceil(F.col("remaining_kwh") / F.col("cycle_kwh")) - 1, F.lit(0))
+    days = days.withColumn("cycles", cycles)
+    first_empty = (
+        days.where(F.col("burned") >= F.col("remaining_kwh") - F.col("cycles") * F.col("cycle_kwh"))
+        .groupBy("building_id")
+        .agg(F.min(F.date_add("last_day", (F.col("cycles") * CYCLE_DAYS + F.col("k")).cast("int"))).alias("projected_empty"))
     )
-    future = future.withColumn("day", F.date_add("last_day", F.col("k"))).withColumn(
-        "burn", F.col("daily_rate_kwh") * savings.profile_weight("energy", F.month("day")) / F.col("w_now")
-    )
-    w = Window.partitionBy("building_id").orderBy("k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    projected = future.withColumn("burned", F.sum("burn").over(w))
-    first_empty = projected.where(F.col("burned") >= F.col("remaining_kwh")).groupBy("building_id").agg(
-        F.min("day").alias("projected_empty")
-    )
-    out = base.join(first_empty, "building_id", "left")
+    depletion = F.when(F.col("remaining_kwh") <= 0, F.col("empty_since")).otherwise(F.col("projected_empty"))
     status = (
         F.when(F.col("remaining_kwh") <= 0, F.lit("empty"))
-        .when(F.col("daily_rate_kwh").isNull() | (F.col("daily_rate_kwh") <= 0), F.lit("idle"))
-        .when(F.col("projected_empty").isNull(), F.lit("beyond_horizon"))
+        .when(F.col("projected_empty").isNull(), F.lit("idle"))
         .otherwise(F.lit("forecast"))
     )
-    depletion = F.when(F.col("remaining_kwh") <= 0, F.col("empty_since")).otherwise(F.col("projected_empty"))
-    return out.select(
+    return base.join(first_empty, "building_id", "left").select(
         "building_id",
         "last_day",
         "remaining_kwh",
-        "daily_rate_kwh",
+        (F.col("scale") * savings.profile_weight("energy", F.month("last_day"))).alias("daily_rate_kwh"),
         depletion.alias("depletion_date"),
         F.datediff(depletion, F.col("last_day")).alias("days_left"),
         status.alias("status"),

@@ -35,7 +35,7 @@ def _monthly_refresh(spark, store_path, export_path, params, rows, kpi_id, colum
     rows = _stable(spark, rows)
     written = _write_building_kpi(spark, store_path, kpi_id, params, rows)
     if export_path is not None:
-        export.write_documents(export.documents(rows, columns), export_path)
+        export.write_documents(export.documents(rows, columns, kpi_id, params), export_path)
     return written
 
 
@@ -78,8 +78,8 @@ def portfolio_refresh(
     """All four indicators for every building; returns the building store afterwards.
 
     One reading of the meters feeds both monthly indicators. Every write
-    replaces whole slices from rows derived from telemetry, so a job stopped
-    between clearing a slice and writing it is repaired by running it again.
+    adds a whole new version of its slices, so a job that stops at any point
+    leaves the earlier results readable and is repaired by running it again.
     """
     silo_autonomy_refresh(spark, telemetry, params, store_path)
     report = _stable(spark, savings.monthly_savings_report(telemetry, params, as_of))

@@ -24,12 +24,19 @@ def _number(c: Column) -> Column:
     return F.when(~F.isnan(c), c).cast("variant")
 
 
-def documents(rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    """One ``doc`` per (building_id, kpi_id) from rows in store layout."""
+def documents(rows: DataFrame, columns: tuple[str, ...], kpi_id: str, buildings: DataFrame) -> DataFrame:
+    """One ``doc`` per requested building from one indicator's rows in store layout.
+
+    A building without rows gets a document without data, which takes the
+    place of an earlier run's document.
+    """
     values = [c for c in columns if c not in ("building_id", "kpi_id", "period")]
     grouped = rows.groupBy("building_id", "kpi_id").agg(
         F.array_sort(F.collect_list(F.struct("period", *values))).alias("_rows")
     )
+    requested = buildings.select("building_id", F.lit(kpi_id).alias("kpi_id")).distinct()
+    nothing = F.array().cast(grouped.schema["_rows"].dataType)
+    grouped = requested.join(grouped, ["building_id", "kpi_id"], "left").withColumn("_rows", F.coalesce("_rows", nothing))
 
     def to_array(x: Column) -> Column:
         cells = []
@@ -67,5 +74,7 @@ def write_documents(docs: DataFrame, path: str) -> None:
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
+    """The documents that have data."""
     back = spark.read.schema("value string, building_id string, kpi_id string").text(path)
+    back = back.where(F.get_json_object("value", "$.data[0]").isNotNull())
     return back.select("building_id", "kpi_id", F.col("value").alias("doc"))

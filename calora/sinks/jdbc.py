@@ -2,9 +2,8 @@
 
 The database sink of the indicator jobs is append-only: Spark's JDBC writer
 has no keyed delete, so slice replacement belongs to the file stores
-(:mod:`calora.sinks.store`). String columns are declared with explicit text
-types, so ids such as ``000007`` stay strings and string filters can be pushed
-down when the table is read back.
+(:mod:`calora.sinks.store`). String columns take the database dialect's own
+unbounded text type, so ids of any length fit and ``000007`` stays a string.
 """
 
 from __future__ import annotations
@@ -15,11 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from calora import schemas
-from calora.sources.jdbc import text_column_types
-
-
-def string_columns(schema: T.StructType) -> list[str]:
-    return [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
 
 
 def append_rows(
@@ -40,7 +34,6 @@ def append_rows(
         .options(
             url=url,
             dbtable=table,
-            createTableColumnTypes=text_column_types(string_columns(schema)),
             **dict(properties or {}),
         )
         .save()

@@ -1,62 +1,80 @@
-"""Result stores as Parquet folders partitioned by indicator and building.
+"""Result stores whose (building, indicator) slices are replaced as a whole.
 
-A job refreshes whole (building, indicator) slices: every requested slice loses
-all its old rows, including slices that come out empty, and every other slice
-is left exactly as stored, repeats included. The store is laid out as
-``kpi_id=<id>/building_id=<id>/``, so one indicator's slices live under one
-folder, which is overwritten as a unit in static mode. Rows of that indicator
-for buildings not being refreshed are carried over through a reliable
-checkpoint, which also cuts the plan's lineage to the folder being replaced.
+A refresh never touches stored files. It writes its rows under a run id of its
+own (``rows/kpi_id=<id>/run=<run>/``) and then, in one small file, which slices
+these rows replace (``slices/``). Readers take each slice from the last run
+that lists it, so a refresh that fails at any point leaves every old row in
+place, and a slice that comes out empty is listed without rows. One writer at
+a time may refresh a store.
 
-Reads always pass the declared schema, so partition values such as ``000007``
+Files of replaced slices stay until the store is copied to a new folder with
+:func:`write_store`. Reads pass the declared schema, so ids such as ``000007``
 stay strings.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from calora import settings
-from calora.operators.broadcast import bounded_broadcast
-
-PARTITIONS = ("kpi_id", "building_id")
 _SAFE_KPI = re.compile(r"[A-Za-z0-9_.-]+")
+SLICES = "kpi_id string, building_id string, version long, run string"
 
 
-def read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-
-
-def _stored_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The store, or no rows when nothing has been written at ``path`` yet."""
+def _slices(spark: SparkSession, path: str) -> DataFrame:
+    """What every run replaced; no rows when nothing has been written at ``path`` yet."""
     try:
-        return read_store(spark, path, schema)
+        return spark.read.schema(SLICES).parquet(f"{path.rstrip('/')}/slices")
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
             raise
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], SLICES)
+
+
+def read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All current rows of the store."""
+    current = _slices(spark, path).groupBy("kpi_id", "building_id").agg(F.max_by("run", "version").alias("run"))
+    stored = T.StructType([*schema.fields, T.StructField("run", T.StringType())])
+    rows = spark.read.schema(stored).parquet(f"{path.rstrip('/')}/rows")
+    return rows.join(current, ["kpi_id", "building_id", "run"], "left_semi").select(*schema.fieldNames())
 
 
-def write_store(rows: DataFrame, path: str, schema: T.StructType, mode: str = "errorifexists") -> None:
-    """Write rows in store layout as a new partitioned store (or replace one whole)."""
+def _write_run(rows: DataFrame, slices: DataFrame, path: str, schema: T.StructType, version: int) -> None:
+    run = uuid.uuid4().hex
+    # A slice holds one row per period; rows are kept in order of building, dwelling (where there is one) and time.
+    order = [c for c in ("building_id", "dwelling_id", "period_start", "period") if c in schema.fieldNames()]
+    (
+        rows.select(*schema.fieldNames(), F.lit(run).alias("run"))
+        .repartition("kpi_id", "building_id")
+        .sortWithinPartitions("kpi_id", *order)
+        .write.mode("append")
+        .partitionBy("kpi_id", "run")
+        .parquet(f"{path.rstrip('/')}/rows")
+    )
+    replaced = slices.select("kpi_id", "building_id").distinct()
     (
-        rows.select(*schema.fieldNames())
-        .write.mode(mode)
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(*PARTITIONS)
-        .parquet(path)
+        replaced.select("kpi_id", "building_id", F.lit(version).cast("long").alias("version"), F.lit(run).alias("run"))
+        .coalesce(1)
+        .write.mode("append")
+        .parquet(f"{path.rstrip('/')}/slices")
     )
 
 
-def _slice_folder(path: str, kpi_id: str) -> str:
-    if not _SAFE_KPI.fullmatch(kpi_id):
-        raise ValueError(f"indicator id {kpi_id!r} is not a plain partition value")
-    return f"{path.rstrip('/')}/kpi_id={kpi_id}"
+def write_store(rows: DataFrame, path: str, schema: T.StructType) -> None:
+    """Write rows as a new store; ``path`` must not hold one yet."""
+    if not _slices(rows.sparkSession, path).isEmpty():
+        raise ValueError(f"{path} already holds a store")
+    _write_run(rows, rows, path, schema, 0)
+
+
+def _next_version(spark: SparkSession, path: str) -> int:
+    last = _slices(spark, path).agg(F.max("version")).first()[0]
+    return 0 if last is None else last + 1
 
 
 def replace_slices(
@@ -72,22 +90,11 @@ def replace_slices(
     ``new_rows`` must all carry ``kpi_id`` and a requested building. Running the
     same refresh twice leaves the same store.
     """
-    settings.checkpoint_root(spark)
-    requested = buildings.select("building_id").distinct()
-    stored = _stored_or_empty(spark, path, schema).where(F.col("kpi_id") == F.lit(kpi_id))
-    carried = stored.join(bounded_broadcast(requested), "building_id", "left_anti")
-    carried = carried.select(*schema.fieldNames()).checkpoint(eager=True)
-    fresh = new_rows.select(*schema.fieldNames()).where(F.col("kpi_id") == F.lit(kpi_id))
-    # A slice holds one row per period, so one task per building writes it as one
-    # file, ordered by dwelling (where there is one) and time.
-    order = [c for c in ("building_id", "dwelling_id", "period_start", "period") if c in schema.fieldNames()]
-    out = fresh.unionByName(carried).drop("kpi_id").repartition("building_id").sortWithinPartitions(*order)
-    (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy("building_id")
-        .parquet(_slice_folder(path, kpi_id))
-    )
+    if not _SAFE_KPI.fullmatch(kpi_id):
+        raise ValueError(f"indicator id {kpi_id!r} is not a plain partition value")
+    fresh = new_rows.where(F.col("kpi_id") == F.lit(kpi_id))
+    slices = buildings.select(F.lit(kpi_id).alias("kpi_id"), "building_id")
+    _write_run(fresh, slices, path, schema, _next_version(spark, path))
 
 
 def read_slices(spark: SparkSession, path: str, schema: T.StructType, kpi_id: str, buildings: DataFrame) -> DataFrame:
@@ -99,7 +106,6 @@ def read_slices(spark: SparkSession, path: str, schema: T.StructType, kpi_id: st
 
 
 def deduplicate_store(spark: SparkSession, path: str, schema: T.StructType) -> None:
-    """Rewrite the store with one row per distinct row (all columns, NULL equal to NULL)."""
-    settings.checkpoint_root(spark)
-    cleaned = read_store(spark, path, schema).distinct().checkpoint(eager=True)
-    write_store(cleaned, path, schema, mode="overwrite")
+    """Replace every slice by its distinct rows (all columns, NULL equal to NULL)."""
+    rows = read_store(spark, path, schema)
+    _write_run(rows.distinct(), rows, path, schema, _next_version(spark, path))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,19 +11,25 @@ from calora import schemas
 from calora.sources.telemetry import DEFAULT_CHANNELS, read_landing, to_indicator_schema
 
 
-def ingest_telemetry(spark: SparkSession, landing_path: str, table_path: str, channels=DEFAULT_CHANNELS) -> None:
+def ingest_telemetry(
+    spark: SparkSession, landing_path: str, table_path: str, channels=DEFAULT_CHANNELS, landing: str | None = None
+) -> None:
     """Load landing telemetry into ``table_path``, partitioned by the UTC day of ``ts``.
 
-    The landing schema is checked before any row is read. Days present in the
-    input are replaced (dynamic partition overwrite), so rerunning over the same
-    input never duplicates rows, and other days are kept.
+    The landing schema is checked before any row is read. Within a day each
+    landing has a folder of its own, named by ``landing`` or else by a hash of
+    its path. Loading the same landing again replaces its own rows only, so
+    nothing is duplicated, and a later landing adds its late readings to the
+    day. A day's rows are split by size, so it gets few files.
     """
+    landing = landing or hashlib.sha256(landing_path.rstrip("/").encode()).hexdigest()[:16]
     raw = read_landing(spark, landing_path, channels)
     rows = to_indicator_schema(raw, channels, keep_received=True).withColumn("day", F.to_date("ts"))
+    rows = rows.withColumn("landing", F.lit(landing)).hint("rebalance", "day")
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
+        .partitionBy("day", "landing")
         .parquet(table_path)
     )
 

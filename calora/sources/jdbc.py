@@ -49,7 +49,3 @@ def read_telemetry_jdbc(
     raw = reader.load()
     return to_indicator_schema(raw, channels, keep_received="received_at" in raw.columns)
 
-
-def text_column_types(columns, width: int = 1024) -> str:
-    """``createTableColumnTypes`` declaring each string column as ``VARCHAR(width)``."""
-    return ", ".join(f"{c} VARCHAR({width})" for c in columns)

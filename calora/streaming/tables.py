@@ -21,8 +21,6 @@ from pyspark.sql import types as T
 from calora import settings
 
 BATCH_COLUMN = "batch_id"
-# Tasks (and so files) per touched partition in one write; spreads a hot day.
-WRITERS_PER_PARTITION = 2
 
 
 def log_schema(schema: T.StructType) -> T.StructType:
@@ -38,12 +36,6 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
-def _spread(df: DataFrame, partition_by: Sequence[str], keys: Sequence[str]) -> DataFrame:
-    """Send each partition's rows to a few tasks, chosen by a hash of the row key."""
-    salt = F.pmod(F.hash(*[F.col(k) for k in keys]), F.lit(WRITERS_PER_PARTITION))
-    return df.repartition(*[F.col(c) for c in partition_by], salt)
-
-
 def touched_values(batch: DataFrame, column: str) -> list:
     """Distinct values of a calendar partition column in one micro-batch.
 
@@ -56,9 +48,9 @@ def touched_values(batch: DataFrame, column: str) -> list:
 def append_versions(
     updates: DataFrame, batch_id: int, path: str, schema: T.StructType, partition_by: Sequence[str]
 ) -> None:
-    """Append one micro-batch's rows as new versions, a few files per touched partition."""
+    """Append one micro-batch's rows as new versions; each touched partition is split by its size."""
     rows = updates.select(*schema.fieldNames()).withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
-    _spread(rows, partition_by, schema.fieldNames()).write.mode("append").partitionBy(*partition_by).parquet(path)
+    rows.hint("rebalance", *partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
 def current(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
@@ -86,7 +78,7 @@ def compact(
     rows = newest.select(*[F.col(k) for k in keys], *[F.col(f"_v.{c}").alias(c) for c in values])
     rows = rows.select(*log_schema(schema).fieldNames()).checkpoint(eager=True)
     (
-        _spread(rows, partition_by, keys)
+        rows.hint("rebalance", *partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)

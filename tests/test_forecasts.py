@@ -29,11 +29,32 @@ def test_depletion_date_matches_a_day_by_day_projection(spark):
     remaining = initial - 300.0 * 40
     last = dt.date(2024, 11, 9)
     assert got["last_day"] == last and got["remaining_kwh"] == pytest.approx(remaining)
+    scale = (300.0 + 300.0) / (ENERGY_PROFILE[9] + ENERGY_PROFILE[10])
+    assert got["depletion_date"] == _empty_on(last, remaining, scale) and got["status"] == "forecast"
+
+
+def _empty_on(last, remaining, scale):
     burned, d = 0.0, last
     while burned < remaining:
         d += dt.timedelta(days=1)
-        burned += 300.0 * ENERGY_PROFILE[d.month - 1] / ENERGY_PROFILE[last.month - 1]
-    assert got["depletion_date"] == d and got["status"] == "forecast"
+        burned += scale * ENERGY_PROFILE[d.month - 1]
+    return d
+
+
+@pytest.mark.parametrize("capacity", [3_000.0, 200_000.0])
+def test_a_silo_idle_in_july_gets_a_date_however_far(spark, capacity):
+    p = params(spark, [{"building_id": "B0", "energy_entity": METER, "refill_date": dt.date(2024, 1, 1),
+                        "silo_capacity_kg": capacity, "calorific_kwh_kg": 4.0}])
+    rows, counter = [], 0.0
+    for k in range(200):
+        day = dt.date(2024, 1, 1) + dt.timedelta(days=k)
+        step = 10.0 if day.month < 5 else 0.0
+        rows += _meter_day("B0", day.isoformat(), counter, step)
+        counter += 4 * step
+    got = forecast.silo_depletion_forecast(telemetry(spark, rows), p).first()
+    scale = 4 * 30.0 / sum(ENERGY_PROFILE[:7])
+    assert got["status"] == "forecast"
+    assert got["depletion_date"] == _empty_on(got["last_day"], got["remaining_kwh"], scale)
 
 
 def test_anomaly_flags(spark):

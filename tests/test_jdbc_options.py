@@ -1,15 +1,14 @@
-"""Options the relational sink and source pass to Spark (no database is opened)."""
-
-from calora import schemas
-from calora.sinks.jdbc import string_columns
-from calora.sources.jdbc import text_column_types
+"""What the relational sink hands to Spark's writer (no database is opened)."""
 
+from unittest.mock import MagicMock
 
-def test_store_strings_get_text_types():
-    cols = string_columns(schemas.BUILDING_STORE)
-    assert cols == ["building_id", "kpi_id", "period"]
-    assert text_column_types(cols) == "building_id VARCHAR(1024), kpi_id VARCHAR(1024), period VARCHAR(1024)"
+from calora import schemas
+from calora.sinks.jdbc import append_building_kpi
 
 
-def test_telemetry_strings_get_text_types():
-    assert string_columns(schemas.RAW_TELEMETRY) == ["building_id", "entity_id"]
+def test_strings_are_not_limited_in_length():
+    rows = MagicMock()
+    append_building_kpi(rows, "jdbc:x:y", "kpi")
+    rows.select.assert_called_once_with(*schemas.BUILDING_STORE.fieldNames())
+    writer = rows.select.return_value.write.format.return_value.mode.return_value
+    writer.options.assert_called_once_with(url="jdbc:x:y", dbtable="kpi")

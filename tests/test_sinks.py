@@ -95,8 +95,9 @@ def test_documents_are_ordered_and_null_safe(spark):
         ],
     )
     path = tempfile.mkdtemp(prefix="calora-export-") + "/docs"
-    export.write_documents(export.documents(rows, export.CO2_COLUMNS), path)
-    export.write_documents(export.documents(rows, export.CO2_COLUMNS), path)
+    asked = spark.createDataFrame([("007",), ("008",)], "building_id string")
+    export.write_documents(export.documents(rows, export.CO2_COLUMNS, "KPI_20", asked), path)
+    export.write_documents(export.documents(rows, export.CO2_COLUMNS, "KPI_20", asked), path)
     back = export.read_documents(spark, path).collect()
     assert len(back) == 1 and back[0]["building_id"] == "007"
     doc = json.loads(back[0]["doc"])
@@ -108,6 +109,58 @@ def test_documents_are_ordered_and_null_safe(spark):
     ]
 
 
+def test_a_run_without_rows_leaves_no_old_document(spark):
+    path = tempfile.mkdtemp(prefix="calora-export-") + "/docs"
+    asked = spark.createDataFrame([("007",)], "building_id string")
+    rows = _store_rows(spark, [("007", "KPI_20", "2022-02", 1.0, 1.5, None, _month(2022, 2))])
+    export.write_documents(export.documents(rows, export.CO2_COLUMNS, "KPI_20", asked), path)
+    assert export.read_documents(spark, path).count() == 1
+    export.write_documents(export.documents(rows.limit(0), export.CO2_COLUMNS, "KPI_20", asked), path)
+    assert export.read_documents(spark, path).count() == 0
+
+
+@pytest.mark.parametrize("job", ["refresh", "dedup"])
+def test_a_failed_write_keeps_every_stored_row(spark, seeded, job):
+    buildings = spark.createDataFrame([("007",)], "building_id string")
+    fresh = _store_rows(spark, [("007", "KPI_19", "2022-05", 7.0, 8.0, None, _month(2022, 5))])
+
+    def run():
+        if job == "refresh":
+            store.replace_slices(spark, seeded, schemas.BUILDING_STORE, "KPI_19", buildings, fresh)
+        else:
+            store.deduplicate_store(spark, seeded, schemas.BUILDING_STORE)
+
+    before = _read(spark, seeded)
+    codec = spark.conf.get("spark.sql.parquet.compression.codec")
+    spark.conf.set("spark.sql.parquet.compression.codec", "lzo")  # this codec is missing, so the write tasks fail
+    try:
+        with pytest.raises(Exception):
+            run()
+    finally:
+        spark.conf.set("spark.sql.parquet.compression.codec", codec)
+    assert _read(spark, seeded) == before
+    run()
+    assert len(_read(spark, seeded)) == 4
+
+
+def test_a_later_landing_adds_to_a_day(spark):
+    table = tempfile.mkdtemp(prefix="calora-ingest-") + "/t"
+    for hour in ("01", "02"):
+        landing = tempfile.mkdtemp(prefix="calora-landing-") + "/raw"
+        raw_telemetry(spark, [("1", METER, f"2024-01-01 {hour}:00:00", 1.0, None, None, None, None)]).write.parquet(landing)
+        ingest_telemetry(spark, landing, table)
+    assert read_ingested(spark, table).count() == 2
+
+
+def test_one_bad_landing_file_stops_the_load(spark):
+    landing = tempfile.mkdtemp(prefix="calora-landing-") + "/raw"
+    raw = raw_telemetry(spark, [("1", METER, "2024-01-01 01:00:00", 1.0, 2.0, None, None, None)])
+    raw.write.parquet(landing)
+    raw.drop("thermal_2").write.mode("append").parquet(landing)
+    with pytest.raises(schemas.SchemaMismatch, match="thermal_2"):
+        ingest_telemetry(spark, landing, tempfile.mkdtemp() + "/t")
+
+
 def test_ingest_replaces_on_rerun(spark):
     raw = raw_telemetry(
         spark,
@@ -188,7 +241,8 @@ def test_each_document_is_one_file_in_its_folder(spark):
         ],
     ).repartition(3)
     path = tempfile.mkdtemp(prefix="calora-export-") + "/docs"
-    export.write_documents(export.documents(rows, export.ENERGY_COLUMNS), path)
+    asked = rows.select("building_id")
+    export.write_documents(export.documents(rows, export.ENERGY_COLUMNS, "KPI_19", asked), path)
     folders = {}
     for root, _, files in os.walk(path):
         parts = [f for f in files if f.startswith("part-")]
