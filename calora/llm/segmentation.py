@@ -14,6 +14,7 @@ segmentations can change, and only those are searched further.
 from __future__ import annotations
 
 import heapq
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -22,13 +23,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from calora.llm.tables import batch
-from calora.llm.word_encoder import ROWS, distinct_words, flat_lists, gathered
+from calora.llm.word_encoder import ROWS, distinct_words, gathered
 
 SPACE = "▁"
 _TAIL = ".,!?;:"
 _NEVER = float("-inf")
 #: Words remembered by a Python worker.
-REMEMBERED = 200_000
+REMEMBERED = 400_000
 
 
 class PieceModel:
@@ -116,24 +117,26 @@ class PieceModel:
             ids = piece + ids
         return best[-1], best[-1] - second[-1], ids
 
-    def units(self, word: str) -> tuple[str, ...]:
-        """Split common punctuation off the end of a word where no piece could join the two."""
+    def _unit(self, unit: str) -> tuple[float, float, bytes]:
+        """:meth:`best` of a unit, remembered, with its ids as unsigned 32-bit integers."""
+        one = self.known.get(unit)
+        if one is None:
+            if len(self.known) >= REMEMBERED:
+                self.known.clear()
+            score, loss, ids = self.best(unit)
+            one = self.known[unit] = score, loss, array("I", ids).tobytes()
+        return one
+
+    def solved(self, word: str) -> tuple[float, float, bytes]:
+        """Best score, loss and ids of a word that follows a space.
+
+        Common punctuation at its end is solved apart where no piece could join the two.
+        """
         core = word.rstrip(_TAIL)
         if core == word or not core or core[-1] in self.joined:
-            return (word,)
-        return core, word[len(core) :]
-
-    def solved(self, word: str) -> tuple[float, float, tuple[int, ...]]:
-        """:meth:`best` of a word that follows a space."""
-        score, loss, ids = 0.0, float("inf"), ()
-        for unit in self.units(SPACE + word):
-            if unit not in self.known:
-                if len(self.known) >= REMEMBERED:
-                    self.known.clear()
-                self.known[unit] = self.best(unit)
-            one = self.known[unit]
-            score, loss, ids = score + one[0], min(loss, one[1]), ids + one[2]
-        return score, loss, ids
+            return self._unit(SPACE + word)
+        first, last = self._unit(SPACE + core), self._unit(word[len(core) :])
+        return first[0] + last[0], min(first[1], last[1]), first[2] + last[2]
 
     def decode(self, ids: np.ndarray) -> bytes:
         """UTF-8 text of a text's ids, without the space put before its first word."""
@@ -161,12 +164,12 @@ def combined(lists: list[list[float]], n: int) -> list[tuple[float, tuple[int, .
     return found
 
 
-def _alternatives(model: PieceModel, words: list[str], losses: np.ndarray, starts: np.ndarray, n: int) -> list[dict]:
+def _alternatives(model: PieceModel, words: list[str], places: np.ndarray, losses: np.ndarray, starts: np.ndarray, n: int) -> list[dict]:
     """The ``n`` best segmentations after the best one, as changes to it."""
     open_places = np.flatnonzero(np.isfinite(losses))
     if len(open_places) > n:
         open_places = np.sort(open_places[np.argsort(losses[open_places], kind="stable")[:n]])
-    options = [model.n_best(SPACE + words[k], n + 1) for k in open_places.tolist()]
+    options = [model.n_best(SPACE + words[places[k]], n + 1) for k in open_places.tolist()]
     out = []
     for loss, choice in combined([[o[0][0] - s for s, _ in o] for o in options], n + 1)[1:]:
         changes = [
@@ -194,19 +197,21 @@ def _segment(definition: bytes, n: int):
                 words = words.to_pylist()
                 solved = [model.solved(w) for w in words]
                 scores, losses = (np.array([s[k] for s in solved]) for k in (0, 1))
-                values, lengths = flat_lists([s[2] for s in solved])
+                parts = [s[2] for s in solved]
+                values, lengths = np.frombuffer(b"".join(parts), np.uint32), np.fromiter(map(len, parts), np.int64, len(parts)) // 4
                 ids, sizes = gathered(values, lengths, places), lengths[places]
                 ends = np.concatenate(([0], np.cumsum(sizes)))
                 bounds, totals, others, exact = [0], [], [], []
-                for i, text in enumerate(texts.to_pylist()):
+                texts = texts.to_pylist()
+                for i, text in enumerate(texts):
                     at = slice(offsets[i], offsets[i + 1]) if text else slice(0, 0)
                     own = ids[ends[at.start] : ends[at.stop]]
                     bounds.append(bounds[-1] + len(own))
                     totals.append(float(scores[places[at]].sum()))
-                    chosen = [words[k] for k in places[at].tolist()] if n > 1 else []
-                    others.append(_alternatives(model, chosen, losses[places[at]], ends[at] - ends[at.start], n - 1) if chosen else [])
+                    more = text and n > 1
+                    others.append(_alternatives(model, words, places[at], losses[places[at]], ends[at] - ends[at.start], n - 1) if more else [])
                     exact.append(model.decode(own) == text.encode())
-                empty = np.repeat([not t for t in texts.to_pylist()], np.diff(ends[offsets]))
+                empty = np.repeat([not t for t in texts], np.diff(ends[offsets]))
                 yield batch(
                     doc_id=part.column(0),
                     ids=pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids[~empty].astype(np.int32))),

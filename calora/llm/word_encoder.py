@@ -24,13 +24,6 @@ def distinct_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return coded.dictionary, coded.indices.to_numpy(), offsets - offsets[0]
 
 
-def flat_lists(lists: list) -> tuple[np.ndarray, np.ndarray]:
-    """All values of the lists in one array, and each list's length."""
-    lengths = np.fromiter(map(len, lists), np.int64, len(lists))
-    values = np.fromiter((v for x in lists for v in x), np.uint32, int(lengths.sum()))
-    return values, lengths
-
-
 def gathered(values: np.ndarray, lengths: np.ndarray, places: np.ndarray) -> np.ndarray:
     """The values of the lists at ``places``, one after another."""
     starts = np.cumsum(lengths) - lengths
