@@ -2,7 +2,7 @@
 
 Each function takes a session and the folder holding the tables
 (``telemetry.parquet``, ``building_params.parquet``, ``building_kpi.parquet``,
-``dwelling_kpi.parquet``) and returns a lazy DataFrame. Run dates and ranges
+``dwelling_kpi.parquet``, ``building_sites.parquet``) and returns a lazy DataFrame. Run dates and ranges
 are keyword arguments; the defaults are the portfolio's example dates and the
 jobs never read the clock.
 """
@@ -10,16 +10,18 @@ jobs never read the clock.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from calora import schemas, settings
 from calora.functions.periods import as_date
 from calora.operators.broadcast import checked_dimension
 from calora.operators import calendar, quality, selection, sketches, usage
-from calora.plans import anomaly, comfort, forecast, overview, refresh, savings, silo
+from calora.plans import anomaly, comfort, forecast, late, overview, refresh, savings, silence, silo
 from calora.sinks import export, layout, store
 from calora.sinks import telemetry as telemetry_table
 from calora.sources.params import load_params, read_building_params, resolve_params
-from calora.sources.telemetry import read_landing, scan_telemetry
+from calora.sources.sites import read_sites, wired_telemetry, with_time_zone
+from calora.sources.telemetry import read_landing, scan_telemetry, to_indicator_schema
 
 # Example run dates used when none is given.
 MONTHLY_AS_OF = "2024-02-10"
@@ -31,6 +33,11 @@ ALARM_THRESHOLD_PCT = 50.0
 LOCAL_TZ = "Europe/Madrid"
 HISTORY_FIRST_RUN = "2023-02-01"
 HISTORY_LAST_RUN = "2025-01-01"
+SILENCE_AS_OF = "2025-01-01"
+LATE_SINCE = "2024-12-01"
+LATE_UNTIL = "2025-01-01"
+# Longest list of chosen buildings that is also pushed into the telemetry scan; a longer one only joins.
+PUSHED_IDS = 1_000
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -261,6 +268,13 @@ def dwelling_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     return comfort.dwelling_sensors(telemetry, params)
 
 
+def discomfort_by_local_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At which hours of the local day homes are uncomfortable, and by which measure, per building and season."""
+    telemetry, params = _inputs(spark, data_dir)
+    sites = read_sites(spark, table_path(data_dir, "building_sites"))
+    return comfort.discomfort_by_local_hour(telemetry, checked_dimension(with_time_zone(params, sites)))
+
+
 # Quality -------------------------------------------------------------------
 
 def telemetry_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -269,6 +283,11 @@ def telemetry_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.telemetry_quality(read_landing(spark, table_path(data_dir, "telemetry")))
 
 
+def silent_devices(spark: SparkSession, data_dir: str, as_of=SILENCE_AS_OF, gap_days=7) -> DataFrame:
+    """Meters and room sensors that stopped reporting for more than ``gap_days``, and for how long."""
+    return silence.silent_devices(telemetry_scan(spark, data_dir), as_of, int(gap_days))
+
+
 # Store refreshes and exports -------------------------------------------------
 
 def silo_autonomy_refresh(spark: SparkSession, data_dir: str, store_path: str) -> DataFrame:
@@ -318,6 +337,46 @@ def portfolio_refresh(
     )
 
 
+def selected_buildings_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    buildings,
+    store_path: str,
+    dwelling_store_path: str,
+    export_path: str | None = None,
+    as_of=MONTHLY_AS_OF,
+    start=COMFORT_START,
+    end=COMFORT_END,
+) -> DataFrame:
+    """Refresh all four indicators of some buildings only, each with its own meter wiring.
+
+    ``buildings`` is a list of ids, or one string with commas between them.
+    Ids without settings are ignored. Returns the building store afterwards.
+    """
+    settings.use_utc(spark)
+    ids = sorted(set(buildings.split(",") if isinstance(buildings, str) else buildings))
+    chosen = spark.createDataFrame([(b,) for b in ids], "building_id string")
+    params = load_params(spark, table_path(data_dir, "building_params")).join(chosen, "building_id", "left_semi")
+    sites = checked_dimension(read_sites(spark, table_path(data_dir, "building_sites")))
+    raw = read_landing(spark, table_path(data_dir, "telemetry"), with_received=False)
+    if len(ids) <= PUSHED_IDS:
+        raw = raw.where(F.col("building_id").isin(ids))
+    return refresh.portfolio_refresh(
+        spark, wired_telemetry(raw, sites), checked_dimension(params),
+        store_path, dwelling_store_path, export_path, as_of, start, end,
+    )
+
+
+def late_readings_refresh(
+    spark: SparkSession, data_dir: str, store_path: str, since=LATE_SINCE, until=LATE_UNTIL
+) -> DataFrame:
+    """Correct the stored monthly savings that meter readings received from ``since`` to ``until`` can change."""
+    settings.use_utc(spark)
+    params = checked_dimension(load_params(spark, table_path(data_dir, "building_params")))
+    telemetry = to_indicator_schema(read_landing(spark, table_path(data_dir, "telemetry")), keep_received=True)
+    return late.late_readings_refresh(spark, telemetry, params, store_path, since, until)
+
+
 def kpi_store_dedup(spark: SparkSession, store_path: str) -> DataFrame:
     """Rewrite a building store without the rows repeated by failed reruns."""
     settings.use_utc(spark)

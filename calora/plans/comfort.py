@@ -53,12 +53,13 @@ def hourly_climate(telemetry: DataFrame, params: DataFrame, start=None, end=None
     )
 
 
-def flag_hours(hourly: DataFrame, params: DataFrame, day_tz: str | None = None, breakdown: bool = False) -> DataFrame:
+def flag_hours(hourly: DataFrame, params: DataFrame, day_tz: str | Column | None = None, breakdown: bool = False) -> DataFrame:
     """Test each sensor-hour against its building's seasonal limits.
 
     With ``day_tz`` the season and the ``day`` column come from the hour's
-    local time; the hour itself stays a UTC bucket. ``breakdown`` adds one 0/1
-    column per measure.
+    local time; the hour itself stays a UTC bucket. A zone that differs between
+    buildings is a column of ``hourly``. ``breakdown`` adds one 0/1 column per
+    measure and the local hour.
     """
     joined = hourly.join(params.select(*LIMITS), "building_id", "inner")
     local = F.col("hour_start") if day_tz is None else F.from_utc_timestamp(F.col("hour_start"), day_tz)
@@ -80,6 +81,7 @@ def flag_hours(hourly: DataFrame, params: DataFrame, day_tz: str | None = None,
             comfort.as_flag(comfort.temperature_breach(season)).alias("temperature_flag"),
             comfort.as_flag(comfort.humidity_breach(season)).alias("humidity_flag"),
             comfort.as_flag(comfort.co2_breach()).alias("co2_flag"),
+            F.hour(local).alias("local_hour"),
         ]
     return joined.select(*cols)
 
@@ -112,6 +114,24 @@ def discomfort_by_measure(telemetry: DataFrame, params: DataFrame, start, end) -
     )
 
 
+def discomfort_by_local_hour(telemetry: DataFrame, zoned_params: DataFrame) -> DataFrame:
+    """Sensor-hours and breaches per building, season and hour of the local day.
+
+    ``zoned_params`` also holds each building's ``time_zone``. When clocks go
+    back, both hours with the same local label count.
+    """
+    hourly = hourly_climate(telemetry, zoned_params).join(zoned_params.select("building_id", "time_zone"), "building_id")
+    flags = flag_hours(hourly, zoned_params, day_tz=F.col("time_zone"), breakdown=True)
+    hours = flags.groupBy("building_id", "season", "local_hour").agg(
+        F.count(F.lit(1)).alias("observed_hours"),
+        F.sum("temperature_flag").cast("bigint").alias("temperature_hours"),
+        F.sum("humidity_flag").cast("bigint").alias("humidity_hours"),
+        F.sum("co2_flag").cast("bigint").alias("co2_hours"),
+        F.sum("discomfort").cast("bigint").alias("discomfort_hours"),
+    )
+    return hours.withColumn("discomfort_pct", F.col("discomfort_hours") / F.col("observed_hours") * F.lit(100.0))
+
+
 def _alarm_columns(threshold_pct: float) -> list[Column]:
     pct = F.col("discomfort_hours").cast("double") / F.col("observed_hours").cast("double") * F.lit(100.0)
     return [pct.alias("discomfort_pct"), (pct > F.lit(float(threshold_pct))).alias("alarm")]

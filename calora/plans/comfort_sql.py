@@ -97,3 +97,17 @@ SELECT building_id, dwelling_id, strftime(hour_start, '%Y-%m') AS month,
        sum(t_flag)::BIGINT AS temperature_hours, sum(h_flag)::BIGINT AS humidity_hours,
        sum(c_flag)::BIGINT AS co2_hours
 FROM flagged GROUP BY ALL"""
+
+_ZONE = "coalesce((SELECT time_zone FROM zones z WHERE z.building_id = h.building_id), 'Europe/Madrid')"
+_ZONES_CTE = """zones AS (
+    SELECT building_id, time_zone FROM building_sites WHERE time_zone IN (SELECT name FROM pg_timezone_names())
+)"""
+
+DISCOMFORT_BY_LOCAL_HOUR_SQL = with_ctes(
+    SCAN_CTE, PARAMS_CTE, SENSOR_CTE, _ZONES_CTE, _flags_cte("", f"((h.hour_start AT TIME ZONE 'UTC') AT TIME ZONE {_ZONE})")
+) + f"""
+SELECT building_id, season, hour((hour_start AT TIME ZONE 'UTC') AT TIME ZONE {_ZONE})::INTEGER AS local_hour,
+       count(*)::BIGINT AS observed_hours, sum(t_flag)::BIGINT AS temperature_hours,
+       sum(h_flag)::BIGINT AS humidity_hours, sum(c_flag)::BIGINT AS co2_hours,
+       sum(discomfort)::BIGINT AS discomfort_hours, sum(discomfort)::DOUBLE / count(*) * 100 AS discomfort_pct
+FROM flagged h GROUP BY ALL"""

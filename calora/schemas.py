@@ -77,6 +77,16 @@ BUILDING_PARAMS = T.StructType(
     ]
 )
 
+# Where each building stands, and its boilers' meter channels.
+BUILDING_SITES = T.StructType(
+    [
+        T.StructField("building_id", T.StringType()),
+        T.StructField("time_zone", T.StringType()),
+        T.StructField("biomass_channel", T.IntegerType()),
+        T.StructField("gas_channel", T.IntegerType()),
+    ]
+)
+
 # Result store per building and period. Value slots mean what kpi_id says.
 BUILDING_STORE = T.StructType(
     [

@@ -6,7 +6,7 @@ import pytest
 
 from calora import jobs
 from calora.operators import reference_sql as op_sql
-from calora.plans import comfort_sql, overview_sql, savings_sql, silo_sql
+from calora.plans import comfort_sql, overview_sql, savings_sql, silo_sql, upkeep_sql
 from calora.sources import reference_sql as src_sql
 from tests.conftest import data_dir
 from tests.oracle import assert_same_rows, duck
@@ -46,6 +46,8 @@ CASES = {
     "discomfort_by_measure": comfort_sql.DISCOMFORT_BY_MEASURE_SQL,
     "discomfort_alarm": comfort_sql.DISCOMFORT_ALARM_SQL,
     "rolling_discomfort_alarm": comfort_sql.ROLLING_DISCOMFORT_ALARM_SQL,
+    "discomfort_by_local_hour": comfort_sql.DISCOMFORT_BY_LOCAL_HOUR_SQL,
+    "silent_devices": upkeep_sql.SILENT_DEVICES_SQL,
     "dwelling_sensors": comfort_sql.DWELLING_SENSORS_SQL,
     "building_overview": overview_sql.BUILDING_OVERVIEW_SQL,
 }
