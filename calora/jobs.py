@@ -9,6 +9,7 @@ jobs never read the clock.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,8 +46,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    settings.use_utc(spark)
-    telemetry = scan_telemetry(spark, table_path(data_dir, "telemetry"))
+    telemetry = telemetry_scan(spark, data_dir)
     params = checked_dimension(load_params(spark, table_path(data_dir, "building_params")))
     return telemetry, params
 
@@ -54,8 +54,18 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 # Sources -------------------------------------------------------------------
 
 def telemetry_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Telemetry in the indicator schema: channels renamed to meters, NaN as NULL, one row per reading."""
+    """Telemetry in the indicator schema: channels renamed to meters, NaN as NULL, one row per reading.
+
+    If the folder holds the day-partitioned table ``telemetry`` that
+    :func:`telemetry_ingest` writes, that is read instead of the landing data,
+    and time bounds prune its day folders.
+    """
     settings.use_utc(spark)
+    try:
+        return telemetry_table.scan_ingested(spark, f"{data_dir.rstrip('/')}/telemetry")
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
     return scan_telemetry(spark, table_path(data_dir, "telemetry"))
 
 

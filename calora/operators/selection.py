@@ -85,8 +85,13 @@ def energy_meter_rows(
 
 
 def meter_readings(telemetry: DataFrame, params: DataFrame) -> DataFrame:
-    """Each building's energy-meter readings at or after its silo refill date."""
-    rows = energy_meter_rows(telemetry, params, extra=("refill_date",))
+    """Each building's energy-meter readings at or after its silo refill date.
+
+    The earliest refill date of all buildings is looked up first (one small job
+    over the settings), so that it bounds the telemetry scan.
+    """
+    earliest = params.agg(F.min("refill_date")).first()[0]
+    rows = energy_meter_rows(telemetry, params, start=earliest, extra=("refill_date",))
     return rows.where(F.col("ts") >= F.col("refill_date").cast("timestamp")).select(
         "building_id", "entity_id", "ts", "biomass_meter", "gas_meter"
     )

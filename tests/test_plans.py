@@ -26,6 +26,20 @@ def test_comfort_reads_only_gauges(spark, sf0001):
     assert "GreaterThanOrEqual(ts,2024-12-10 00:00:00.0)" in plan
 
 
+def test_refill_date_is_pushed_to_the_scan(spark, sf0001):
+    earliest = jobs.building_params(spark, sf0001).agg({"refill_date": "min"}).first()[0]
+    assert f"GreaterThanOrEqual(ts,{earliest} 00:00:00.0)" in _plan(jobs.silo_autonomy(spark, sf0001))
+
+
+def test_jobs_prune_days_of_the_ingested_table(spark, sf0001, tmp_path):
+    (tmp_path / "building_params.parquet").symlink_to(f"{sf0001}/building_params.parquet")
+    jobs.telemetry_ingest(spark, sf0001, str(tmp_path / "telemetry"))
+    for job in (jobs.energy_saving, jobs.daily_discomfort):
+        ingested = job(spark, str(tmp_path))
+        assert "PartitionFilters: [isnotnull(day" in _plan(ingested)
+        assert sorted(map(str, ingested.collect())) == sorted(map(str, job(spark, sf0001).collect()))
+
+
 def test_no_python_udfs_in_indicator_plans(spark, sf0001):
     for name in ("energy_saving", "co2_saving", "silo_autonomy", "daily_discomfort", "telemetry_quality_report",
                  "rolling_discomfort_alarm", "energy_saving_history", "hourly_temperature_quantiles"):
