@@ -13,6 +13,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -20,7 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from calora.llm.tables import batch
@@ -104,12 +105,22 @@ class Voters:
         return out
 
 
+def _vocabularies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's distinct words, sorted, so that copies become equal."""
+    for rows in batches:
+        yield batch(words=pa.array([" ".join(sorted(words_of(t))) for t in rows.column(0).to_pylist()], pa.string()), toxic=rows.column(1))
+
+
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Clean and toxic vocabularies with each term, and a combined hash that tells which ones they are."""
     counts: dict[str, list[int]] = {}
     for rows in batches:
-        for text, toxic in zip(rows.column(0).to_pylist(), rows.column(1).to_pylist()):
-            for term in terms(words_of(text)):
-                counts.setdefault(term, [0, 0])[toxic] += 1
+        for words, toxic in zip(rows.column(0).to_pylist(), rows.column(1).to_pylist()):
+            key = int.from_bytes(hashlib.blake2b(words.encode(), digest_size=8, salt=bytes([toxic])).digest(), "little", signed=True)
+            for term in terms(set(words.split())):
+                count = counts.setdefault(term, [0, 0, 0])
+                count[toxic] += 1
+                count[2] ^= key
         if len(counts) > 500_000:
             yield _counted(counts)
             counts = {}
@@ -118,8 +129,30 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _counted(counts: dict[str, list[int]]) -> pa.RecordBatch:
-    clean, toxic = np.array(list(counts.values()), np.int64).T
-    return batch(term=list(counts), clean=clean, toxic=toxic)
+    clean, toxic, holders = np.array(list(counts.values()), np.int64).T
+    return batch(term=list(counts), clean=clean, toxic=toxic, holders=holders)
+
+
+def candidate_terms(sample: DataFrame) -> tuple[str, ...]:
+    """The terms of ``sample`` (``text``, ``toxic``) that most mark toxic texts, best first.
+
+    Texts with the same words count once, so copies give their words no weight.
+    Of terms that occur in exactly the same texts, the covering step can use
+    only ``COVER``; the others take no places from the rest.
+    """
+    distinct = sample.mapInArrow(_vocabularies, "words string, toxic int").distinct()
+    counts = distinct.mapInArrow(_term_counts, "term string, clean long, toxic long, holders long").groupBy("term")
+    counts = counts.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"), F.bit_xor("holders").alias("holders"))
+    alike = Window.partitionBy("clean", "toxic", "holders").orderBy(F.desc(F.length("term")), F.desc("term"))
+    top = (
+        counts.where("toxic >= 2 AND toxic > clean")
+        .withColumn("place", F.row_number().over(alike))
+        .where(F.col("place") <= COVER)
+        .orderBy(F.desc(F.col("toxic") - F.col("clean")), F.desc(F.length("term")), "term")
+        .limit(CANDIDATE_TERMS)
+        .collect()
+    )
+    return tuple(row["term"] for row in top)
 
 
 def _found_terms(candidates: tuple[str, ...]):
@@ -213,15 +246,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     if total > TRAINING_DOCUMENTS:
         known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int((1 << 20) * TRAINING_DOCUMENTS / total))
     sample = docs.select("doc_id", "text").join(bounded_broadcast(known), "doc_id").select("text", "toxic")
-    counts = sample.mapInArrow(_term_counts, "term string, clean long, toxic long").groupBy("term")
-    top = (
-        counts.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-        .where("toxic >= 2 AND toxic > clean")
-        .orderBy(F.desc(F.col("toxic") - F.col("clean")), F.desc(F.length("term")), "term")
-        .limit(CANDIDATE_TERMS)
-        .collect()
-    )
-    candidates = tuple(row["term"] for row in top)
+    candidates = candidate_terms(sample)
     rows = sample.mapInArrow(_found_terms(candidates), "toxic int, found array<int>").toArrow()
     toxic = rows["toxic"].to_numpy().astype(bool)
     found = [np.array(f, np.int64) for f in rows["found"].to_pylist()]

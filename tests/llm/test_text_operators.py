@@ -191,6 +191,17 @@ def test_toxic_words_are_learned_and_clean_text_is_left_alone(spark):
     assert {r["predicted"] for r in toxicity.score_toxicity(table, nobody).collect()} == {0}
 
 
+def test_copies_of_a_long_toxic_text_hide_no_toxic_words(spark):
+    # Made-up insults; the long text's words and their stems would fill all candidate places.
+    bad = ["grumblock", "snarvish", "fozzled"]
+    long = words(77, 4000)
+    texts = [long] * 40 + [words(k, 30) + (f" {bad[k % 3]}" if k % 4 == 0 else "") for k in range(120)]
+    table = docs(spark, texts)
+    labels = spark.createDataFrame([(k + 1, int(k < 40 or k % 4 == 0)) for k in range(len(texts))], "doc_id long, toxic int")
+    model = toxicity.train_toxicity(table, labels)
+    assert (model.scores([f"{words(500 + k, 30)} {word}" for k, word in enumerate(bad)]) >= toxicity.TOXIC_SCORE).all()
+
+
 def test_languages_weigh_text_and_address(spark):
     english, german = "the house and the garden are here with the other people", "das haus und der garten sind hier mit den anderen leuten"
     rows = [(k, (english, german)[k % 2] + f" {k}", ("a.example.com", "b.example.de")[k % 2], ("en", "de")[k % 2]) for k in range(60)]
