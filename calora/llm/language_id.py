@@ -20,9 +20,8 @@ from pyspark.sql import functions as F
 from calora.llm.tables import batch, text_bytes, written
 from calora.operators.broadcast import bounded_broadcast
 
-#: Texts per language that training reads (expected number, chosen by a hash), and languages it learns at most.
+#: Texts per language that training reads (expected number, chosen by a hash).
 TRAINING_TEXTS = 1_000
-LANGUAGES = 40
 BINS = 1 << 14
 #: A text counts as no more than so many independent trigrams.
 EVIDENCE = 60
@@ -42,11 +41,13 @@ def trigrams(data: np.ndarray) -> np.ndarray:
 def _sums(column: pa.Array, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sum of the table's columns over each text's trigrams, and their number."""
     data, offsets = text_bytes(column)
+    by_bin = np.ascontiguousarray(table.T)
     out, sizes = np.zeros((len(column), len(table))), np.maximum(np.diff(offsets) - 2, 0)
     for i in range(len(column)):
         for start in range(offsets[i], offsets[i + 1] - 2, _CHUNK):
             found = np.bincount(trigrams(data[start : min(start + _CHUNK + 2, offsets[i + 1])]), minlength=BINS)
-            out[i] += table @ found
+            held = np.flatnonzero(found)
+            out[i] += found[held] @ by_bin[held]
     return out, sizes
 
 
@@ -59,9 +60,14 @@ class LanguageModel:
 
 
 def train_languages(pages: DataFrame) -> LanguageModel:
-    """Learn trigram frequencies from ``text`` by the language that pages themselves declare (``declared``)."""
-    known = pages.where("declared <> '' AND text <> ''")
-    counts = known.groupBy("declared").count().orderBy(F.desc("count"), "declared").limit(LANGUAGES).collect()
+    """Learn trigram frequencies from ``text`` by the language that pages themselves declare (``declared``).
+
+    Every declared language with a text of at least one trigram is learned.
+    The less text a language has, the flatter its frequencies are, so a
+    rarely declared one doesn't win over others by chance.
+    """
+    known = pages.where("declared <> '' AND octet_length(text) > 2")
+    counts = known.groupBy("declared").count().collect()
     languages = tuple(sorted(row["declared"] for row in counts))
     if not languages:
         return LanguageModel((), np.zeros((0, BINS)))
@@ -73,39 +79,62 @@ def train_languages(pages: DataFrame) -> LanguageModel:
         total = np.zeros((len(languages), BINS), np.int64)
         for rows in batches:
             for name, text in zip(rows.column(0).to_pylist(), rows.column(1).to_pylist()):
-                data = np.frombuffer(text.encode(), np.uint8)
-                if len(data) > 2:
-                    total[places[name]] += np.bincount(trigrams(data), minlength=BINS)
+                total[places[name]] += np.bincount(trigrams(np.frombuffer(text.encode(), np.uint8)), minlength=BINS)
         language, place = np.nonzero(total)
         yield batch(language=language.astype(np.int32), place=place.astype(np.int32), n=total[language, place])
 
-    sample = known.where(F.col("declared").isin(*languages) & picked).select("declared", "text")
+    sample = known.where(picked).select("declared", "text")
     rows = sample.mapInArrow(count, "language int, place int, n long").groupBy("language", "place").agg(F.sum("n").alias("n")).toArrow()
     total = np.full((len(languages), BINS), 0.1)
     total[rows["language"].to_numpy(), rows["place"].to_numpy()] += rows["n"].to_numpy()
     return LanguageModel(languages, np.log(total / total.sum(axis=1, keepdims=True)))
 
 
-def _likelihoods(model: LanguageModel):
+def _normal(weights: np.ndarray) -> np.ndarray:
+    """Turn each row's log-weights into probabilities."""
+    shares = np.exp(weights - weights.max(axis=1, keepdims=True))
+    return shares / shares.sum(axis=1, keepdims=True)
+
+
+def _by_text(model: LanguageModel):
+    """Probability of every language by the text alone; all zero if no language makes the text readable."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             sums, sizes = _sums(rows.column("text"), model.log_probability)
             mean = sums / np.maximum(sizes, 1)[:, None]
             readable = (sizes > 0) & (mean.max(axis=1) > -np.log(BINS))  # else no better than random bytes
-            evidence = mean * np.minimum(sizes, EVIDENCE)[:, None]
-            evidence -= evidence.max(axis=1, keepdims=True)
-            yield pa.RecordBatch.from_arrays(
-                [*(rows.column(c) for c in ("id", "host", "declared")), pa.array(list(evidence), pa.list_(pa.float64())), pa.array(readable)],
-                names=["id", "host", "declared", "evidence", "readable"],
-            )
+            shares = _normal(mean * np.minimum(sizes, EVIDENCE)[:, None]) * readable[:, None]
+            yield batch(**{c: rows.column(c) for c in ("id", "host", "declared")}, by_text=pa.array(list(shares), pa.list_(pa.float64())))
 
     return run
 
 
-def _normal(weights: Column) -> Column:
-    """Turn log-weights into probabilities."""
-    shifted = F.transform(weights, lambda x: F.exp(x - F.array_max(weights)))
-    return F.transform(shifted, lambda x: x / F.aggregate(shifted, F.lit(0.0), lambda a, b: a + b))
+def _decided(names: tuple[str, ...]):
+    """Weigh each page's text against its declaration and its host's other pages."""
+    known = np.array([*names, UNKNOWN], object)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            if not len(rows):
+                continue
+            text, pages, wider, declarations = (
+                rows.column(c).flatten().to_numpy().reshape(len(rows), len(names))
+                for c in ("by_text", "host_pages", "suffix_prior", "declarations")
+            )
+            readable = text.any(axis=1)
+            prior = (np.maximum(pages - text, 0) + SMOOTHING * wider) / (pages.sum(axis=1, keepdims=True) + SMOOTHING)
+            posterior = _normal(np.log(np.maximum(text, 1e-300)) + np.log(np.maximum(prior, 1e-6)) + np.log(declarations))
+            yield batch(
+                id=rows.column("id"),
+                language=pa.array(known[np.where(readable, posterior.argmax(axis=1), -1)], pa.string()),
+                confidence=np.where(readable, posterior.max(axis=1), 0.0),
+                text_language=pa.array(known[np.where(readable, text.argmax(axis=1), -1)], pa.string()),
+                declared=rows.column("declared"),
+                host=rows.column("host"),
+            )
+
+    return run
 
 
 def identify_languages(pages: DataFrame, model: LanguageModel) -> DataFrame:
@@ -122,23 +151,20 @@ def identify_languages(pages: DataFrame, model: LanguageModel) -> DataFrame:
     filled = pages.select("id", "text", *(F.coalesce(c, F.lit("")).alias(c) for c in ("host", "declared")))
     if not names:
         return filled.select("id", F.lit(UNKNOWN).alias("language"), F.lit(0.0).alias("confidence"), F.lit(UNKNOWN).alias("text_language"), "declared", "host")
-    schema = f"id {kind}, host string, declared string, evidence array<double>, readable boolean"
-    scored = written(filled.mapInArrow(_likelihoods(model), schema), "evidence")
+    schema = f"id {kind}, host string, declared string, by_text array<double>"
+    scored = written(filled.mapInArrow(_by_text(model), schema), "evidence")
     scored = scored.withColumn("suffix", F.substring_index("host", ".", -1))
-    scored = scored.withColumn("by_text", F.when(F.col("readable"), _normal(F.col("evidence"))))
 
     def level(*keys: str) -> DataFrame:
         sums = F.array(*(F.coalesce(F.sum(F.col("by_text")[k]), F.lit(0.0)) for k in range(len(names))))
         return scored.groupBy(*keys).agg(sums.alias("_".join((*keys, "pages")) if keys else "all_pages"))
 
-    def smoothed(counts: str, own: Column, wider: Column) -> Column:
+    def smoothed(counts: str, wider: Column) -> Column:
         total = F.aggregate(F.col(counts), F.lit(0.0), lambda a, b: a + b)
-        shares = F.zip_with(F.zip_with(counts, own, lambda a, b: F.greatest(a - b, F.lit(0.0))), wider, lambda n, w: n + SMOOTHING * w)
-        return F.transform(shares, lambda x: x / (total + SMOOTHING))
+        return F.zip_with(counts, wider, lambda n, w: (n + SMOOTHING * w) / (total + SMOOTHING))
 
-    nothing = F.array(*[F.lit(0.0)] * len(names))
     even = F.array(*[F.lit(1 / len(names))] * len(names))
-    suffixes = level("suffix").join(F.broadcast(level())).select("suffix", smoothed("suffix_pages", nothing, smoothed("all_pages", nothing, even)).alias("suffix_prior"))
+    suffixes = level("suffix").join(F.broadcast(level())).select("suffix", smoothed("suffix_pages", smoothed("all_pages", even)).alias("suffix_prior"))
     declarations = F.zip_with("declared_pages", "all_pages", lambda n, a: (n + 0.5) / (a + 1))
     trust = level("declared").where(F.col("declared").isin(*names)).join(F.broadcast(level())).select(
         "declared", declarations.alias("declarations")
@@ -148,23 +174,9 @@ def identify_languages(pages: DataFrame, model: LanguageModel) -> DataFrame:
         .join(bounded_broadcast(suffixes), "suffix")
         .join(F.broadcast(trust), "declared", "left")
     )
-    prior = smoothed("host_pages", F.coalesce("by_text", nothing), F.col("suffix_prior"))
-    weights = F.zip_with("evidence", prior, lambda e, p: e + F.log(F.greatest(p, F.lit(1e-6))))
-    weights = F.zip_with(weights, F.coalesce("declarations", F.array(*[F.lit(1.0)] * len(names))), lambda w, d: w + F.log(d))
-    known = F.array(*map(F.lit, names))
-
-    def best(shares: Column) -> Column:
-        return F.element_at(known, F.array_position(shares, F.array_max(shares)).cast("int"))
-
-    out = joined.select("id", "declared", "host", "readable", "by_text", _normal(weights).alias("posterior"))
-    return out.select(
-        "id",
-        F.when(F.col("readable"), best(F.col("posterior"))).otherwise(UNKNOWN).alias("language"),
-        F.when(F.col("readable"), F.array_max("posterior")).otherwise(0.0).alias("confidence"),
-        F.when(F.col("readable"), best(F.col("by_text"))).otherwise(UNKNOWN).alias("text_language"),
-        "declared",
-        "host",
-    )
+    undeclared = F.array(*[F.lit(1.0)] * len(names))
+    joined = joined.select("id", "declared", "host", "by_text", "host_pages", "suffix_prior", F.coalesce("declarations", undeclared).alias("declarations"))
+    return joined.mapInArrow(_decided(names), f"id {kind}, language string, confidence double, text_language string, declared string, host string")
 
 
 def page_text(html: Column) -> Column:

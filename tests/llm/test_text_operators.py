@@ -213,6 +213,18 @@ def test_languages_weigh_text_and_address(spark):
     assert (got[100], got[102], got[103]) == ("de", "und", "und")
 
 
+def test_rarely_declared_languages_are_learned(spark):
+    # Made-up languages, each with letters of its own; the last ones have the fewest pages.
+    def text(language, seed):
+        letters = [chr(0x4E00 + 40 * language + k) for k in range(12)]
+        return " ".join("".join(np.random.default_rng((language, seed, k)).choice(letters, 4)) for k in range(15))
+
+    rows = [(100 * x + k, text(x, k), "a.example.com", f"x{x}") for x in range(60) for k in range(4 if x < 45 else 2)]
+    pages = spark.createDataFrame(rows, "id long, text string, host string, declared string")
+    got = language_id.identify_languages(pages, language_id.train_languages(pages)).collect()
+    assert {r["id"]: r["language"] for r in got} == {r[0]: r[3] for r in rows}
+
+
 def test_queries_give_the_tables_own_digests(spark, sf0001):
     read = queries.token_file_index(spark, sf0001).orderBy("doc_id").limit(1).first()
     from tokenizers import Tokenizer
