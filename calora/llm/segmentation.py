@@ -5,10 +5,12 @@ forward Viterbi pass over the lattice of pieces gives the best score of every
 prefix. A backward A* search then takes these scores as its heuristic; because
 they are exact, it expands only what belongs to the next best segmentation.
 
-No piece runs over the start of a word, so a text's lattice falls into one
-small lattice per word. Each distinct word is solved once per batch. The
-second-best score of every word shows which places a text's next best
-segmentations can change, and only those are searched further.
+A piece may hold a run of spaces, but none runs from a word into the space
+after it, so a text's lattice falls into one small lattice per word with the
+spaces before it. Each distinct one is solved once per batch. The second-best
+score of every word shows which places a text's next best segmentations can
+change, and only those are searched further. With a model whose pieces do run
+over word ends, a whole text is one lattice.
 """
 
 from __future__ import annotations
@@ -26,6 +28,8 @@ from calora.llm.tables import batch
 from calora.llm.word_encoder import ROWS, distinct_words, gathered
 
 SPACE = "▁"
+#: Stands for the character U+2581 of a text itself; no valid text holds this one.
+LITERAL = "\ud800"
 _TAIL = ".,!?;:"
 _NEVER = float("-inf")
 #: Words remembered by a Python worker.
@@ -49,10 +53,11 @@ class PieceModel:
             if model.is_byte(i):
                 self.bytes[int(name[3:5], 16)] = i
                 self.output[i] = bytes([int(name[3:5], 16)])
-            elif not (model.is_control(i) or model.is_unknown(i) or SPACE in name[1:]):
+            elif not (model.is_control(i) or model.is_unknown(i)):
                 self.pieces[name] = (i, float(scores[i]))
                 self.output[i] = name.replace(SPACE, " ").encode()
         self.byte_score = float(scores[-1])
+        self.crosses = any(SPACE in name.lstrip(SPACE) for name in self.pieces)
         self.joined = {a for name in self.pieces for a, b in zip(name, name[1:]) if b in _TAIL and a not in _TAIL}
         for name in list(self.pieces):
             for end in range(1, len(name)):
@@ -67,8 +72,7 @@ class PieceModel:
         for start in range(size):
             before, after_second = best[start], second[start]
             single = False
-            literal = start and word[start] == SPACE
-            for end in range(start + 1, start + 1 if literal else size + 1):
+            for end in range(start + 1, size + 1):
                 piece = get(word[start:end], 0)
                 if piece == 0:
                     break
@@ -83,7 +87,7 @@ class PieceModel:
                 elif score > second[end]:
                     second[end] = score
             if not single:
-                ids = tuple(self.bytes[b] for b in word[start].encode("utf-8", "surrogatepass"))
+                ids = tuple(self.bytes[b] for b in word[start].replace(LITERAL, SPACE).encode())
                 score = self.byte_score * len(ids)
                 edges[start + 1].append((start, score, ids))
                 if before + score > best[start + 1]:
@@ -97,11 +101,15 @@ class PieceModel:
         """The ``n`` best segmentations of a word with their scores, best first."""
         edges, best, _ = self._edges(word)
         heap, found, order = [(-best[-1], 0, len(word), 0.0, ())], [], 0
+        visits = [0] * (len(word) + 1)
         while heap and len(found) < n:
             _, _, place, behind, ids = heapq.heappop(heap)
             if not place:
                 found.append((behind, ids))
                 continue
+            visits[place] += 1
+            if visits[place] > n:  # n endings from here are at least as good
+                continue
             for start, score, piece in edges[place]:
                 order += 1
                 total = behind + score
@@ -111,11 +119,11 @@ class PieceModel:
     def best(self, word: str) -> tuple[float, float, tuple[int, ...]]:
         """Best score, what the second-best segmentation loses (infinity if there is none), and the best ids."""
         edges, best, second = self._edges(word)
-        place, ids = len(word), ()
+        place, ids = len(word), []
         while place:
             place, _, piece = max(edges[place], key=lambda e: best[e[0]] + e[1])
-            ids = piece + ids
-        return best[-1], best[-1] - second[-1], ids
+            ids.extend(reversed(piece))
+        return best[-1], best[-1] - second[-1], tuple(reversed(ids))
 
     def _unit(self, unit: str) -> tuple[float, float, bytes]:
         """:meth:`best` of a unit, remembered, with its ids as unsigned 32-bit integers."""
@@ -128,14 +136,14 @@ class PieceModel:
         return one
 
     def solved(self, word: str) -> tuple[float, float, bytes]:
-        """Best score, loss and ids of a word that follows a space.
+        """Best score, loss and ids of a word with the spaces before it.
 
         Common punctuation at its end is solved apart where no piece could join the two.
         """
         core = word.rstrip(_TAIL)
-        if core == word or not core or core[-1] in self.joined:
-            return self._unit(SPACE + word)
-        first, last = self._unit(SPACE + core), self._unit(word[len(core) :])
+        if self.crosses or core == word or core[-1] in self.joined:
+            return self._unit(word)
+        first, last = self._unit(core), self._unit(word[len(core) :])
         return first[0] + last[0], min(first[1], last[1]), first[2] + last[2]
 
     def decode(self, ids: np.ndarray) -> bytes:
@@ -148,6 +156,32 @@ def piece_model(definition: bytes) -> PieceModel:
     return PieceModel(definition)
 
 
+def spaced_words(texts: pa.Array, whole: bool = False) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The distinct words with the spaces before them, the one at each place, and each row's offsets.
+
+    A text's first word gets a space more, and spaces at its end are a word of
+    their own. ``whole`` takes every text as one word.
+    """
+    if whole:
+        coded = texts.dictionary_encode()
+        units = [SPACE + t.replace(SPACE, LITERAL).replace(" ", SPACE) for t in coded.dictionary.to_pylist()]
+        return units, coded.indices.to_numpy(), np.arange(len(texts) + 1)
+    words, places, offsets = distinct_words(texts)
+    words = words.to_pylist()
+    units = [SPACE + w.replace(SPACE, LITERAL) for w in words]
+    if "" in words:
+        last = places != words.index("")
+        last[offsets[1:] - 1] = True
+        ends = np.flatnonzero(last)
+        more = np.diff(ends, prepend=-1) - 1
+        places, run = places[ends], np.flatnonzero(more)
+        kinds, kind = np.unique(more[run] * len(words) + places[run], return_inverse=True)
+        places[run] = len(units) + kind
+        units += [SPACE * (k // len(words)) + units[k % len(words)] for k in kinds.tolist()]
+        offsets = np.concatenate(([0], np.cumsum(last)))[offsets]
+    return units, places, offsets
+
+
 def combined(lists: list[list[float]], n: int) -> list[tuple[float, tuple[int, ...]]]:
     """The ``n`` smallest sums of one loss from each ascending list, with the choices."""
     first = (0,) * len(lists)
@@ -169,7 +203,7 @@ def _alternatives(model: PieceModel, words: list[str], places: np.ndarray, losse
     open_places = np.flatnonzero(np.isfinite(losses))
     if len(open_places) > n:
         open_places = np.sort(open_places[np.argsort(losses[open_places], kind="stable")[:n]])
-    options = [model.n_best(SPACE + words[places[k]], n + 1) for k in open_places.tolist()]
+    options = [model.n_best(words[places[k]], n + 1) for k in open_places.tolist()]
     out = []
     for loss, choice in combined([[o[0][0] - s for s, _ in o] for o in options], n + 1)[1:]:
         changes = [
@@ -193,8 +227,7 @@ def _segment(definition: bytes, n: int):
             for first in range(0, len(rows), ROWS):
                 part = rows.slice(first, ROWS)
                 texts = part.column(1).fill_null("")
-                words, places, offsets = distinct_words(texts)
-                words = words.to_pylist()
+                words, places, offsets = spaced_words(texts, model.crosses)
                 solved = [model.solved(w) for w in words]
                 scores, losses = (np.array([s[k] for s in solved]) for k in (0, 1))
                 parts = [s[2] for s in solved]

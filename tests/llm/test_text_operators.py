@@ -106,6 +106,31 @@ def test_alternatives_are_worse_and_spell_the_same(spark):
         assert model.decode(np.array(ids)).decode() == "hello there the hello" and ids != row["ids"]
 
 
+def test_runs_of_spaces_are_segmented_by_all_pieces(spark):
+    from sentencepiece import SentencePieceProcessor
+
+    definition = queries.tokenizer_file(queries.PIECE_MODEL)
+    plain = SentencePieceProcessor(model_proto=definition)
+    size = plain.get_piece_size()
+    pieces = {plain.id_to_piece(i): i for i in range(size) if not (plain.is_byte(i) or plain.is_control(i) or plain.is_unknown(i))}
+
+    def every(text, score=0.0, ids=()):
+        if not text:
+            yield score, ids
+        for end in range(1, len(text) + 1):
+            if (i := pieces.get(text[:end])) is not None:
+                yield from every(text[end:], score - np.log(i + 2.7) - np.log(np.log(size)), (*ids, i))
+
+    texts = ["a     b", "   if x", "c    ", "     ", "a  b.   c"]
+    for text, row in zip(texts, segmentation.segment(docs(spark, texts), definition, 4).orderBy("doc_id").collect(), strict=True):
+        expected = sorted(every("▁" + text.replace(" ", "▁")), reverse=True)[:4]
+        assert row["round_trip"] and row["score"] == pytest.approx(expected[0][0])
+        assert sum(s == pytest.approx(expected[0][0]) for s, _ in expected) > 1 or tuple(row["ids"]) == expected[0][1]
+        assert [row["score"] - a["loss"] for a in row["alternatives"]] == pytest.approx([s for s, _ in expected[1:]])
+    long = segmentation.segment(docs(spark, [" " * 20_000 + "x ▁  ▁" + " " * 999]), definition).first()
+    assert long["round_trip"] and len(long["ids"]) < 1_500
+
+
 def test_token_files_hold_the_tokenizers_ids(spark, tokenizer):
     from tokenizers import Tokenizer
 
