@@ -105,6 +105,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     bands[i] = row
             yield batch(
                 doc_id=part.column(0),
+                text_key=part.column(2),
                 n_shingles=sizes.astype(np.int64),
                 set_key=pa.array([k.tobytes() for k in keys.T], pa.binary()),
                 bands=pa.array(bands, pa.list_(pa.int64())),
@@ -112,11 +113,11 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def signatures(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``set_key`` (128-bit hash of the whole shingle set) and ``bands``
+    """``doc_id``, ``text_key`` (hash of the text), ``n_shingles``, ``set_key`` (128-bit hash of the whole shingle set) and ``bands``
     (32 longs of four registers each; NULL without words) of every row of ``doc_id, text``."""
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        _sign, f"doc_id {kind}, n_shingles long, set_key binary, bands array<long>"
+    return docs.select("doc_id", "text", F.xxhash64("text")).mapInArrow(
+        _sign, f"doc_id {kind}, text_key long, n_shingles long, set_key binary, bands array<long>"
     )
 
 
@@ -153,7 +154,7 @@ def _joining(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (roots == roots[0]).all():
             continue
         apart = group["first"][0].as_py() != group["second"][0].as_py()
-        side, ids = group["block"].to_numpy(), group["doc_id"].to_numpy()
+        side, ids = group["block"].to_numpy(), group["class"].to_numpy()
         sets = list(shingle_sets(group["text"].combine_chunks()))
         sizes = np.array([len(s) for s in sets], float)
         signs = _lists(group["bands"].combine_chunks())
@@ -185,38 +186,42 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield rows.select(["a", "b"]).filter(pa.array(keep))
 
 
+def _class_texts(docs: DataFrame, classes: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``class`` and ``text`` of the wanted classes. An id may occur with several texts, so both are matched."""
+    own = classes.join(wanted, "class", "left_semi").select("class", "doc_id", "text_key")
+    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    found = keyed.join(bounded_broadcast(own), ["doc_id", "text_key"]).select("class", "text")
+    return written(found, "texts").dropDuplicates(["class"])
+
+
 def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs that are links, by estimate first and then by their whole texts."""
-    kind = pairs.schema["a"].dataType.simpleString()
     for side in ("a", "b"):
         pairs = pairs.join(
-            classes.select(F.col("doc_id").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("bands").alias(f"bands_{side}")),
+            classes.select(F.col("class").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("bands").alias(f"bands_{side}")),
             side,
         )
-    likely = written(pairs.mapInArrow(_likely, f"a {kind}, b {kind}"), "pairs")
-    ids = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = written(docs.select("doc_id", "text").join(bounded_broadcast(ids), "doc_id", "left_semi"), "texts")
-    texts = texts.dropDuplicates(["doc_id"])
+    likely = written(pairs.mapInArrow(_likely, "a long, b long"), "pairs")
+    texts = _class_texts(docs, classes, likely.select(F.explode(F.array("a", "b")).alias("class")).distinct())
     for side in ("a", "b"):
-        likely = likely.join(texts.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}")), side)
+        likely = likely.join(texts.select(F.col("class").alias(side), F.col("text").alias(f"text_{side}")), side)
     ordered = likely.sortWithinPartitions("a").select("a", "b", "text_a", "text_b")
-    return written(ordered.mapInArrow(_linked, f"a {kind}, b {kind}"), "links")
+    return written(ordered.mapInArrow(_linked, "a long, b long"), "links")
 
 
 def _links_across(open_rows: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
-    """Links between components whose documents share a band value (``band, value, doc_id, component``)."""
-    first = open_rows.groupBy("band", "value").agg(F.min("doc_id").alias("a"))
-    cluster = connected_components(open_rows.join(first, ["band", "value"]).select("a", F.col("doc_id").alias("b")))
-    cluster = cluster.select(F.col("id").alias("doc_id"), F.col("component").alias("cluster"))
-    members = open_rows.select("doc_id", "component").distinct().join(cluster, "doc_id")
+    """Links between components whose classes share a band value (``band, value, class, component``)."""
+    first = open_rows.groupBy("band", "value").agg(F.min("class").alias("a"))
+    cluster = connected_components(open_rows.join(first, ["band", "value"]).select("a", F.col("class").alias("b")))
+    cluster = cluster.select(F.col("id").alias("class"), F.col("component").alias("cluster"))
+    members = open_rows.select("class", "component").distinct().join(cluster, "class")
     members = members.join(members.groupBy("cluster").agg(F.count("*").alias("n")), "cluster")
-    texts = docs.select("doc_id", "text").join(bounded_broadcast(members.select("doc_id")), "doc_id", "left_semi")
     rows = (
-        members.join(classes.select("doc_id", "bands"), "doc_id")
-        .join(written(texts, "texts").dropDuplicates(["doc_id"]), "doc_id")
-        .select("cluster", "component", "doc_id", "n", "bands", "text")
+        members.join(classes.select("class", "bands"), "class")
+        .join(_class_texts(docs, classes, members.select("class")), "class")
+        .select("cluster", "component", "class", "n", "bands", "text")
     )
-    dealt = in_blocks(rows, "doc_id", BLOCK).repartition("cluster", "first", "second")
+    dealt = in_blocks(rows, "class", BLOCK).repartition("cluster", "first", "second")
     ordered = dealt.sortWithinPartitions("cluster", "first", "second")
     return written(ordered.mapInArrow(_joining, "a long, b long"), "links")
 
@@ -228,29 +233,31 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     ``component_id`` (smallest doc_id reachable over links, itself included)
     and ``kept`` (whether that is the document itself). A NULL or empty text
     has no shingles and is linked with nothing; a row without doc_id is kept
-    and has no component. Rows that share a doc_id count as one document.
+    and has no component. If a doc_id occurs with different texts, each of its
+    rows is judged by its own text.
     """
     signed = written(signatures(docs), "signatures")
     filled = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
     members = filled.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
-    classes = written(filled.join(members, ["set_key", "doc_id"], "left_semi").dropDuplicates(["doc_id"]), "classes")
+    own = filled.join(members, ["set_key", "doc_id"], "left_semi").dropDuplicates(["set_key"])
+    classes = written(own.withColumn("class", F.monotonically_increasing_id()), "classes")
 
-    bands = classes.select("doc_id", F.posexplode("bands").alias("band", "value"))
+    bands = classes.select("class", F.posexplode("bands").alias("band", "value"))
     shared = written(
-        bands.groupBy("band", "value").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n")).where("n > 1"),
+        bands.groupBy("band", "value").agg(F.min("class").alias("hub"), F.count("*").alias("n")).where("n > 1"),
         "shared",
     )
     stars = written(
-        bands.join(shared, ["band", "value"]).where("doc_id <> hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct(),
+        bands.join(shared, ["band", "value"]).where("class <> hub").select(F.col("hub").alias("a"), F.col("class").alias("b")).distinct(),
         "stars",
     )
     links = _confirmed(stars, classes, docs)
 
-    component = connected_components(links).withColumnRenamed("id", "doc_id")
+    component = connected_components(links).withColumnRenamed("id", "class")
     placed = (
         bands.join(shared.where("n > 2"), ["band", "value"])
-        .join(component, "doc_id", "left")
-        .select("band", "value", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+        .join(component, "class", "left")
+        .select("band", "value", "class", F.coalesce("component", "class").alias("component"))
     )
     mixed = placed.groupBy("band", "value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     open_rows = written(placed.join(mixed.select("band", "value"), ["band", "value"]), "open")
@@ -259,12 +266,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def _components_of_rows(signed: DataFrame, classes: DataFrame, links: DataFrame) -> DataFrame:
-    component = connected_components(links).withColumnRenamed("id", "doc_id")
-    groups = classes.join(component, "doc_id", "left").select(
-        "set_key", F.coalesce("component", "doc_id").alias("component_id")
+    component = connected_components(links).withColumnRenamed("id", "class")
+    linked = component.join(classes.select("class", "doc_id"), "class")
+    smallest = linked.groupBy("component").agg(F.min("doc_id").alias("smallest"))
+    groups = (
+        classes.join(component, "class", "left")
+        .join(bounded_broadcast(smallest), "component", "left")
+        .select("set_key", F.coalesce("smallest", "doc_id").alias("component_id"))
     )
     return (
-        signed.drop("bands")
+        signed.drop("bands", "text_key")
         .join(groups, "set_key", "left")
         .select(
             "doc_id",

@@ -194,6 +194,16 @@ def test_near_duplicates_chain_across_documents(spark):
     assert minhash_dedup.near_duplicates(docs(spark, ["x"]).limit(0)).count() == 0
 
 
+def test_a_reused_id_hides_no_group_of_copies(spark):
+    one, other = words(21, 60), words(22, 60)
+    rows = [(1, one), (1, other), (2, one), (3, other), (4, one + " more"), (5, other + " more")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = minhash_dedup.near_duplicates(table).collect()
+    assert sorted((r["doc_id"], r["component_id"], r["kept"]) for r in found) == [
+        (1, 1, True), (1, 1, True), (2, 1, False), (3, 1, False), (4, 1, False), (5, 1, False)
+    ]
+
+
 def test_leaks_are_found_in_long_documents(spark):
     item = words(9, 40)
     texts = [None, "", words(10, 3000) + " " + item.upper() + " " + words(11, 3000), words(12, 500), item, " ".join(item.split()[:20])]
