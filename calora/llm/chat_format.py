@@ -1,8 +1,9 @@
 """Conversations of any known layout as one training string each, with a loss mask.
 
 A layout is recognised by the fingerprint of its nested field paths, which
-selects a declarative mapping to canonical turns (role, text). Columns that no
-layout knows are ignored.
+selects a declarative mapping to canonical turns (role, text). A table may
+unite several layouts; each row is read by those whose columns it fills.
+Columns that no layout knows are ignored.
 
 In the output every turn reads ``<s>ROLE\\nTEXT</s>``. ROLE is URL-encoded. In
 TEXT every control string gets a backslash after its first character, and one
@@ -14,6 +15,8 @@ from __future__ import annotations
 
 import hashlib
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +25,7 @@ from pyspark.sql import types as T
 #: Turns of one conversation that are first gathered together.
 TURN_BLOCK = 256
 
+_TURNS = "array<struct<role:string,text:string>>"
 _CONTROL = r"(?:/?s>|/?INST\])"
 _ROLES = "CASE {0} WHEN 'human' THEN 'user' WHEN 'gpt' THEN 'assistant' ELSE {0} END"
 
@@ -71,11 +75,11 @@ def fingerprint(paths) -> str:
 _BY_FINGERPRINT = {fingerprint(layout.paths): layout for layout in LAYOUTS}
 
 
-def layout_of(schema: T.StructType) -> Layout:
-    """The layout whose fingerprint the schema has under that layout's top-level columns.
+def layouts_of(schema: T.StructType) -> list[Layout]:
+    """The layouts whose fingerprints the schema has under their top-level columns.
 
-    Of several, the one with the most paths is taken, then the first listed.
-    A schema of no known layout raises ValueError.
+    Those with the most paths come first, then the first listed. A schema of
+    no known layout raises ValueError.
     """
     found = []
     for layout in LAYOUTS:
@@ -84,20 +88,47 @@ def layout_of(schema: T.StructType) -> Layout:
             found.append(match)
     if not found:
         raise ValueError(f"no known conversation layout has the fields {', '.join(field_paths(schema))}")
-    return max(found, key=lambda layout: len(layout.paths))
+    return sorted(found, key=lambda layout: -len(layout.paths))
+
+
+def _filled(names: set[str]) -> Column:
+    return reduce(or_, (F.col(name).isNotNull() for name in sorted(names)))
+
+
+def _said(layouts: list[Layout]) -> Column:
+    """A row's turns by every layout that has text in a column of its own.
+
+    Equal conversations in two layouts count once. A row with text only in
+    shared columns, or none, is read by the first layout with any value.
+    """
+    turns = [F.expr(layout.turns).cast(_TURNS) for layout in layouts]
+    if len(layouts) == 1:
+        return turns[0]
+    own = [
+        _filled(layout.roots - {"turn", "role"} - {name for other in layouts if other is not layout for name in other.roots})
+        for layout in layouts
+    ]
+    every = F.filter(F.array(*(F.when(has, said) for has, said in zip(own, turns))), lambda said: said.isNotNull())
+    first = F.coalesce(*(F.when(_filled(layout.roots), said) for layout, said in zip(layouts, turns)), turns[0])
+    return F.when(reduce(or_, own), F.flatten(F.array_distinct(every))).otherwise(first)
 
 
 def canonical_turns(records: DataFrame, id_column: str) -> DataFrame:
     """``conv_id``, ``turn``, ``role`` and ``text`` of every turn; NULL roles and texts become empty."""
-    layout = layout_of(records.schema)
+    layouts = layouts_of(records.schema)
+    others = [layout for layout in layouts if "turn" not in layout.roots]
+    numbered = F.lit(len(others) < len(layouts))
+    if others and len(others) < len(layouts):
+        numbered = F.col("text").isNotNull() | ~reduce(or_, (_filled(layout.roots) for layout in others))
     turns = records.select(
         F.col(id_column).alias("conv_id"),
-        *([F.col("turn").cast("long").alias("given")] if "turn" in layout.roots else [F.lit(None).cast("long").alias("given")]),
-        F.posexplode(F.expr(layout.turns)).alias("place", "said"),
+        (F.col("turn").cast("long") if len(others) < len(layouts) else F.lit(None).cast("long")).alias("given"),
+        numbered.alias("numbered"),
+        F.posexplode(_said(layouts)).alias("place", "said"),
     )
     return turns.select(
         "conv_id",
-        (F.col("given") if "turn" in layout.roots else F.col("place").cast("long")).alias("turn"),
+        F.when(F.col("numbered"), F.col("given") + F.col("place")).otherwise(F.col("place").cast("long")).alias("turn"),
         F.coalesce("said.role", F.lit("")).alias("role"),
         F.coalesce("said.text", F.lit("")).alias("text"),
     )
