@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from calora.llm.shingles import SHINGLE_WORDS, shingle_sets
-from calora.llm.tables import batch, written
+from calora.llm.tables import batch, numbered, written
 from calora.operators.broadcast import bounded_broadcast
 
 CONTAINED_PCT = 75
@@ -109,6 +109,7 @@ def contained_items(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def without_items(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents that contain no item, with all their columns."""
-    leaked = contained_items(docs, items).select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti").select(*docs.columns)
+    """The documents that contain no item, with all their columns. Each row is judged by itself, whatever its doc_id."""
+    rows = numbered(docs)
+    leaked = contained_items(rows.select(F.col("row").alias("doc_id"), "given.text"), items).select(F.col("doc_id").alias("row"))
+    return rows.join(leaked.distinct(), "row", "left_anti").select("given.*")

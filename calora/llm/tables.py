@@ -24,6 +24,11 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame) -> DataFrame:
+    """``df`` written with a unique number per row (``row``) beside its columns (struct ``given``)."""
+    return written(df.select(F.monotonically_increasing_id().alias("row"), F.struct(*df.columns).alias("given")), "rows")
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of a string column and each row's offsets into them; NULL counts as empty."""
     if column.null_count:

@@ -1,4 +1,8 @@
-"""From raw documents to encoded training text, in stages that are each written and read again."""
+"""From raw documents to encoded training text, in stages that are each written and read again.
+
+Every stage judges rows, not doc_ids, so documents without a doc_id or with a
+reused one are treated like all others.
+"""
 
 from __future__ import annotations
 
@@ -10,23 +14,24 @@ from calora.llm import decontaminate, language_id, minhash_dedup, queries, segme
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose text is in no readable language."""
-    pages = docs.select(F.col("doc_id").alias("id"), "text", F.col("source").alias("host"), F.lower("lang").alias("declared"))
+    pages = docs.select(F.struct(*docs.columns).alias("id"), "text", F.col("source").alias("host"), F.lower("lang").alias("declared"))
     found = language_id.identify_languages(pages, language_id.train_languages(pages))
-    rejected = found.where(F.col("language") == language_id.UNKNOWN).select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    return found.where(F.col("language") != language_id.UNKNOWN).select("id.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are scored toxic."""
     model = toxicity.train_toxicity(docs, queries.table(spark, sf_dir, "labels").where(~queries.held_out()))
-    toxic = toxicity.score_toxicity(docs, model).where("predicted = 1").select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti").select(*docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("doc_id"), "text")
+    return toxicity.score_toxicity(rows, model).where("predicted = 0").select("doc_id.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of every group of near-duplicates."""
-    copies = minhash_dedup.near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of every group of near-duplicates: the smallest doc_id, or a row without one if there is no other."""
+    rows = tables.numbered(docs)
+    key = F.struct(F.isnull("given.doc_id").alias("unnamed"), F.col("given.doc_id").alias("doc_id"), "row")
+    copies = minhash_dedup.near_duplicates(rows.select(key.alias("doc_id"), "given.text")).where("NOT kept").select("doc_id.row")
+    return rows.join(copies, "row", "left_anti").select("given.*")
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
