@@ -1,7 +1,8 @@
 """Toxicity scores learned by weak supervision.
 
 1. Terms that mark toxic training documents are mined with grouped counts: a
-   whole word, a stem with any ending, or a stem with two different endings.
+   whole word, a stem with any ending, a stem with two different endings, or
+   a few characters in a row where a script doesn't set words apart.
    A covering step then keeps only terms that explain documents which no
    earlier term explains, so the other words of an often-copied document
    don't get in. Each term is a lexicon voter; a few patterns vote as well.
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -33,6 +35,7 @@ TRAINING_DOCUMENTS = 20_000
 CANDIDATE_TERMS = 3_000
 VOTERS = 300
 STEM_LENGTHS = range(4, 9)
+GRAM_LENGTHS = range(1, 5)
 #: Toxic documents that a term must explain for each clean one that holds it.
 CLEAN_COST = 3.0
 COVER = 3
@@ -40,17 +43,30 @@ TOXIC_SCORE = 0.7
 #: Share of labels that the label model takes to be right.
 ANNOTATOR = 0.98
 
-_WORD = re.compile(r"[^\W\d_]+")
+#: Vowel signs and accents that continue a word but are no letters.
+_MARKS = "".join(c for c in map(chr, range(0x300, 0x10000)) if unicodedata.category(c) in ("Mn", "Mc"))
+_WORD = re.compile(rf"[^\W\d_]+(?:[{_MARKS}]+[^\W\d_]*)*")
+_INSIDE = re.compile(rf"[^\W\d_]|[{_MARKS}]")
+#: Thai, Lao, Burmese, Khmer, Japanese and Chinese, and Korean, which joins particles to short words.
+_UNSPACED = re.compile(
+    "[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff"
+    "\uac00-\ud7af\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]+"
+)
 _SHOUTING = re.compile(r"\b[A-Z]{4,}\b(?:\W+\b[A-Z]{4,}\b){2}")
 _EXCLAIMING = re.compile(r"!{2,}")
 PATTERNS = 4
 
 
 def terms(words: set[str]) -> set[str]:
-    """The terms that a set of lower-case words holds: ``word.``, ``stem+`` and, with two endings, ``stem++``."""
+    """The terms that a set of lower-case words holds: ``word.``, ``stem+`` and, with two endings, ``stem++``.
+
+    ``characters*`` stands for characters anywhere in a run of an unspaced script.
+    """
     endings = Counter(w[:n] for w in words for n in STEM_LENGTHS if len(w) > n)
     found = {f"{stem}+" for stem in endings} | {f"{stem}++" for stem, n in endings.items() if n > 1}
-    return found | {f"{w}." for w in words if len(w) >= STEM_LENGTHS[0]}
+    runs = {run for w in words if not w.isascii() for run in _UNSPACED.findall(w)}
+    found |= {f"{run[k : k + n]}*" for run in runs for n in GRAM_LENGTHS for k in range(len(run) - n + 1)}
+    return found | {f"{w}." for w in words}
 
 
 def words_of(text: str | None) -> set[str]:
@@ -78,19 +94,20 @@ class Voters:
 
         self.places = {term: k for k, term in enumerate(lexicon)}
         self.automaton = ahocorasick.Automaton()
-        for stem in {term.rstrip(".+") for term in lexicon}:
+        for stem in {term.rstrip(".+*") for term in lexicon}:
             self.automaton.add_word(stem, len(stem))
         if lexicon:
             self.automaton.make_automaton()
 
-    def marked_words(self, text: str) -> set[str]:
-        """The words of a lower-case text that begin with a stem of the lexicon."""
-        found = set()
+    def fired(self, text: str) -> set[str]:
+        """The lexicon's terms that a lower-case text holds."""
+        words, found = set(), set()
         for end, length in self.automaton.iter(text) if self.places else ():
             start = end - length + 1
-            if not start or not text[start - 1].isalpha():
-                found.add(_WORD.match(text, start)[0])
-        return found
+            found.add(f"{text[start : end + 1]}*")
+            if (not start or not _INSIDE.match(text, start - 1)) and (word := _WORD.match(text, start)):
+                words.add(word[0])
+        return (terms(words) | found) & self.places.keys()
 
     def votes(self, texts: list[str | None]) -> np.ndarray:
         """1 where a voter calls a text toxic. The patterns: two terms, five terms, shouting, exclaiming."""
@@ -98,7 +115,7 @@ class Voters:
         out = np.zeros((len(texts), size + PATTERNS))
         for row, text in zip(out, texts):
             if text:
-                for term in terms(self.marked_words(text.lower())) & self.places.keys():
+                for term in self.fired(text.lower()):
                     row[self.places[term]] = 1
                 fired = row[:size].sum()
                 row[size:] = fired >= 2, fired >= 5, bool(_SHOUTING.search(text)), bool(_EXCLAIMING.search(text))

@@ -237,6 +237,23 @@ def test_copies_of_a_long_toxic_text_hide_no_toxic_words(spark):
     assert (model.scores([f"{words(500 + k, 30)} {word}" for k, word in enumerate(bad)]) >= toxicity.TOXIC_SCORE).all()
 
 
+@pytest.mark.parametrize("bad, unspaced", [("zq", False), ("骂鬼", True), ("ห\u0e35\u0e49ย", True)])
+def test_short_toxic_words_are_learned(spark, bad, unspaced):
+    # Made-up insults and sentences.
+    letters = [chr((0x0E01 if bad[0] == "ห" else 0x5000) + k) for k in range(40)]
+
+    def text(seed, toxic):
+        if not unspaced:
+            return words(seed, 30) + (f" {bad}" if toxic else "")
+        sentence = "".join(np.random.default_rng(seed).choice([c for c in letters if c not in bad], 40))
+        return sentence[:20] + (bad if toxic else "") + sentence[20:]
+
+    table = docs(spark, [text(k, k % 4 == 0) for k in range(160)])
+    labels = spark.createDataFrame([(k + 1, int(k % 4 == 0)) for k in range(160)], "doc_id long, toxic int")
+    scores = toxicity.train_toxicity(table, labels).scores([text(500 + k, k % 2 == 0) for k in range(20)])
+    assert [s >= toxicity.TOXIC_SCORE for s in scores] == [k % 2 == 0 for k in range(20)]
+
+
 def test_languages_weigh_text_and_address(spark):
     english, german = "the house and the garden are here with the other people", "das haus und der garten sind hier mit den anderen leuten"
     rows = [(k, (english, german)[k % 2] + f" {k}", ("a.example.com", "b.example.de")[k % 2], ("en", "de")[k % 2]) for k in range(60)]
