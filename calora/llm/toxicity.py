@@ -69,6 +69,11 @@ def terms(words: set[str]) -> set[str]:
     return found | {f"{w}." for w in words}
 
 
+def patterns(text: str | None) -> tuple[bool, bool]:
+    """Whether a text shouts (three words in capitals in a row) and whether it exclaims."""
+    return bool(text and _SHOUTING.search(text)), bool(text and _EXCLAIMING.search(text))
+
+
 def words_of(text: str | None) -> set[str]:
     return set(_WORD.findall(text.lower())) if text else set()
 
@@ -118,7 +123,7 @@ class Voters:
                 for term in self.fired(text.lower()):
                     row[self.places[term]] = 1
                 fired = row[:size].sum()
-                row[size:] = fired >= 2, fired >= 5, bool(_SHOUTING.search(text)), bool(_EXCLAIMING.search(text))
+                row[size:] = fired >= 2, fired >= 5, *patterns(text)
         return out
 
 
@@ -177,8 +182,10 @@ def _found_terms(candidates: tuple[str, ...]):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            found = [sorted(places[x] for x in terms(words_of(t)) & places.keys()) for t in rows.column(0).to_pylist()]
-            yield batch(toxic=rows.column(1), found=pa.array(found, pa.list_(pa.int32())))
+            texts = rows.column(0).to_pylist()
+            found = [sorted(places[x] for x in terms(words_of(t)) & places.keys()) for t in texts]
+            shouting, exclaiming = np.array([patterns(t) for t in texts], bool).reshape(-1, 2).T
+            yield batch(toxic=rows.column(1), found=pa.array(found, pa.list_(pa.int32())), shouting=shouting, exclaiming=exclaiming)
 
     return run
 
@@ -264,7 +271,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int((1 << 20) * TRAINING_DOCUMENTS / total))
     sample = docs.select("doc_id", "text").join(bounded_broadcast(known), "doc_id").select("text", "toxic")
     candidates = candidate_terms(sample)
-    rows = sample.mapInArrow(_found_terms(candidates), "toxic int, found array<int>").toArrow()
+    rows = sample.mapInArrow(_found_terms(candidates), "toxic int, found array<int>, shouting boolean, exclaiming boolean").toArrow()
     toxic = rows["toxic"].to_numpy().astype(bool)
     found = [np.array(f, np.int64) for f in rows["found"].to_pylist()]
     if not toxic.any():
@@ -276,7 +283,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     for row, places in zip(votes, found):
         row[[column[k] for k in places.tolist() if k in column]] = 1
     fired = votes[:, : len(lexicon)].sum(axis=1)
-    votes[:, len(lexicon)], votes[:, len(lexicon) + 1] = fired >= 2, fired >= 5
+    votes[:, len(lexicon) :] = np.column_stack([fired >= 2, fired >= 5, rows["shouting"].to_numpy(), rows["exclaiming"].to_numpy()])
     posterior = label_posteriors(votes, toxic)
     return ToxicityModel(lexicon, tuple(linear_classifier(votes, posterior).tolist()))
 

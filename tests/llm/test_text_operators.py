@@ -254,6 +254,16 @@ def test_short_toxic_words_are_learned(spark, bad, unspaced):
     assert [s >= toxicity.TOXIC_SCORE for s in scores] == [k % 2 == 0 for k in range(20)]
 
 
+def test_shouting_and_exclaiming_count(spark):
+    # Made-up texts whose toxic ones differ by their form alone.
+    loud = [" " + words(1000 + k, 3).upper() for k in range(160)]
+    texts = [words(k, 20) + ("", "!!", loud[k].lower(), loud[k])[k % 4] for k in range(160)]
+    labels = spark.createDataFrame([(k + 1, k % 2) for k in range(160)], "doc_id long, toxic int")
+    model = toxicity.train_toxicity(docs(spark, texts), labels)
+    plain, exclaiming, shouting = model.scores(["some text", "some text!!", "some text WITH LOUD WORDS"])
+    assert exclaiming > plain + 0.1 and shouting > plain + 0.1
+
+
 def test_languages_weigh_text_and_address(spark):
     english, german = "the house and the garden are here with the other people", "das haus und der garten sind hier mit den anderen leuten"
     rows = [(k, (english, german)[k % 2] + f" {k}", ("a.example.com", "b.example.de")[k % 2], ("en", "de")[k % 2]) for k in range(60)]
