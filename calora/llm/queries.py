@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 from calora import settings
 from calora.llm import (
     chat_format,
+    conversation_trie,
     decontaminate,
     embedding_dedup,
     language_id,
+    merkle_manifest,
     minhash_dedup,
+    multi_index,
     segmentation,
     token_files,
     token_lengths,
@@ -111,3 +114,39 @@ def token_file_index(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Component of near-duplicates of every document, and whether the document is the one kept of it."""
     return minhash_dedup.near_duplicates(table(spark, data_dir, "documents"))
+
+
+def document_proofs(docs: DataFrame, received_chars: Column) -> DataFrame:
+    """Check documents against the manifest of ``docs``, one tree of leaves per language.
+
+    ``received_chars`` is each row's ``n_chars`` as it arrived; the other
+    columns arrive unchanged. A document is verified if the root follows from
+    what arrived and its proof.
+    """
+    def leaf(n_chars: Column) -> Column:
+        return merkle_manifest.leaf_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+
+    leaves = docs.select(
+        F.col("lang").alias("part"), F.col("doc_id").alias("key"), leaf(F.col("n_chars")).alias("digest"), leaf(received_chars).alias("received")
+    )
+    proofs = merkle_manifest.build_manifest(leaves).proofs()
+    root = merkle_manifest.folded(F.col("received"), F.col("proof"))
+    return proofs.select(
+        F.col("key").alias("doc_id"), F.col("digest").alias("leaf"), "subroot", "root",
+        F.sha2(merkle_manifest.siblings(F.col("proof")), 256).alias("proof_sha256"), root.alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 embeddings with the largest inner product, for every twentieth embedding."""
+    return multi_index.nearest_neighbours(table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def shared_beginnings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every node of the conversations' trie, with a digest of the conversations that end there."""
+    trie = conversation_trie.build_trie(turns, conversations)
+    nodes = trie.nodes.join(conversation_trie.ends_digest(trie.ends), "node", "left")
+    return nodes.select(
+        "conv_id", F.col("depth").cast("long").alias("depth"), "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
+        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
