@@ -7,7 +7,8 @@ The share of these minimum hashes that a document holds estimates the
 containment whatever the document's own size is. Candidates are then checked
 against all shingles of the item.
 
-Items under five words are too short to prove a leak and are not searched.
+An item under five words is searched as one sequence. Leave out items that are
+too short to prove a leak before calling.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ MIN_HASHES = 16
 FILTER_WORD_BITS = 18
 
 
-def _emit(bits: np.ndarray | None):
+def _emit(bits: np.ndarray | None, shorter: tuple[int, ...]):
     """Rows of (id, hash) for each text's distinct shingles that pass the filter."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -39,7 +40,7 @@ def _emit(bits: np.ndarray | None):
             for start in range(0, len(rows), 1000):
                 part = rows.slice(start, 1000)
                 ids, hashes = [], []
-                for i, found in enumerate(shingle_sets(part.column(1))):
+                for i, found in enumerate(shingle_sets(part.column(1), shorter)):
                     if bits is not None:
                         word = bits[(found >> np.uint64(64 - FILTER_WORD_BITS)).astype(np.int64)]
                         found = found[(word >> (found & np.uint64(63))) & np.uint64(1) == 1]
@@ -52,9 +53,9 @@ def _emit(bits: np.ndarray | None):
     return run
 
 
-def _shingle_rows(texts: DataFrame, id_column: str, bits: np.ndarray | None = None) -> DataFrame:
+def _shingle_rows(texts: DataFrame, id_column: str, bits: np.ndarray | None = None, shorter: tuple[int, ...] = ()) -> DataFrame:
     kind = texts.schema[id_column].dataType.simpleString()
-    return texts.select(id_column, "text").mapInArrow(_emit(bits), f"{id_column} {kind}, hash long")
+    return texts.select(id_column, "text").mapInArrow(_emit(bits, shorter), f"{id_column} {kind}, hash long")
 
 
 def _bit_filter(hashes: DataFrame) -> np.ndarray:
@@ -74,8 +75,10 @@ def _needed(size: Column) -> Column:
     return F.when(size <= MIN_HASHES, F.ceil(size * CONTAINED_PCT / 100)).otherwise(sampled)
 
 
-def _long_enough(items: DataFrame) -> DataFrame:
-    return items.where(F.size(F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda w: w != "")) >= SHINGLE_WORDS)
+def _short_lengths(items: DataFrame) -> tuple[int, ...]:
+    """Numbers of words under five that items have."""
+    words = F.size(F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda w: w != "")).alias("words")
+    return tuple(sorted(row[0] for row in items.select(words).where(F.col("words").between(1, SHINGLE_WORDS - 1)).distinct().collect()))
 
 
 def contained_items(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -83,22 +86,22 @@ def contained_items(docs: DataFrame, items: DataFrame) -> DataFrame:
 
     ``docs`` has ``doc_id`` and ``text``, ``items`` has ``item_id`` and
     ``text``. Returns ``doc_id``, ``item_id`` and ``containment`` (share of the
-    item's shingles, 0.75 to 1). NULL ids, and NULL, empty or very short texts
-    take no part; rows that share an id count as one text.
+    item's shingles, 0.75 to 1). NULL ids, and texts without words, take no part; rows that share an id count as one text.
     """
-    shingles = written(_shingle_rows(_long_enough(items), "item_id").distinct(), "items")
+    shingles = written(_shingle_rows(items, "item_id").distinct(), "items")
+    shorter = _short_lengths(items)
     sizes = shingles.groupBy("item_id").agg(F.count("*").alias("size"))
     smallest = F.row_number().over(Window.partitionBy("item_id").orderBy("hash"))
     sketches = shingles.withColumn("place", smallest).where(F.col("place") <= MIN_HASHES).drop("place")
     sketches = written(sketches.join(sizes, "item_id"), "sketches")
-    found = _shingle_rows(docs, "doc_id", _bit_filter(sketches)).distinct().join(sketches, "hash")
+    found = _shingle_rows(docs, "doc_id", _bit_filter(sketches), shorter).distinct().join(sketches, "hash")
     candidates = written(
         found.groupBy("doc_id", "item_id", "size").agg(F.count("*").alias("held")).where(F.col("held") >= _needed(F.col("size"))).drop("held"),
         "candidates",
     )
     texts = docs.join(bounded_broadcast(candidates.select("doc_id").distinct()), "doc_id", "left_semi")
     wanted = shingles.join(candidates.select("item_id").distinct(), "item_id", "left_semi")
-    exact = _shingle_rows(texts, "doc_id", _bit_filter(wanted)).distinct().join(wanted, "hash")
+    exact = _shingle_rows(texts, "doc_id", _bit_filter(wanted), shorter).distinct().join(wanted, "hash")
     return (
         exact.join(candidates, ["doc_id", "item_id"])
         .groupBy("doc_id", "item_id", "size")

@@ -99,42 +99,33 @@ def _normal(weights: np.ndarray) -> np.ndarray:
 def _by_text(model: LanguageModel):
     """Probability of every language by the text alone; all zero if no language makes the text readable."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            sums, sizes = _sums(rows.column("text"), model.log_probability)
-            mean = sums / np.maximum(sizes, 1)[:, None]
-            readable = (sizes > 0) & (mean.max(axis=1) > -np.log(BINS))  # else no better than random bytes
-            shares = _normal(mean * np.minimum(sizes, EVIDENCE)[:, None]) * readable[:, None]
-            yield batch(**{c: rows.column(c) for c in ("id", "host", "declared")}, by_text=pa.array(list(shares), pa.list_(pa.float64())))
+    def shares(texts: pa.Array) -> pa.Array:
+        sums, sizes = _sums(texts, model.log_probability)
+        mean = sums / np.maximum(sizes, 1)[:, None]
+        readable = (sizes > 0) & (mean.max(axis=1) > -np.log(BINS))  # else no better than random bytes
+        found = _normal(mean * np.minimum(sizes, EVIDENCE)[:, None]) * readable[:, None]
+        return pa.array(list(found), pa.list_(pa.float64()))
 
-    return run
+    return F.arrow_udf(shares, "array<double>")
 
 
 def _decided(names: tuple[str, ...]):
     """Weigh each page's text against its declaration and its host's other pages."""
     known = np.array([*names, UNKNOWN], object)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            if not len(rows):
-                continue
-            text, pages, wider, declarations = (
-                rows.column(c).flatten().to_numpy().reshape(len(rows), len(names))
-                for c in ("by_text", "host_pages", "suffix_prior", "declarations")
-            )
-            readable = text.any(axis=1)
-            prior = (np.maximum(pages - text, 0) + SMOOTHING * wider) / (pages.sum(axis=1, keepdims=True) + SMOOTHING)
-            posterior = _normal(np.log(np.maximum(text, 1e-300)) + np.log(np.maximum(prior, 1e-6)) + np.log(declarations))
-            yield batch(
-                id=rows.column("id"),
-                language=pa.array(known[np.where(readable, posterior.argmax(axis=1), -1)], pa.string()),
-                confidence=np.where(readable, posterior.max(axis=1), 0.0),
-                text_language=pa.array(known[np.where(readable, text.argmax(axis=1), -1)], pa.string()),
-                declared=rows.column("declared"),
-                host=rows.column("host"),
-            )
-
-    return run
+    def decide(*evidence: pa.Array) -> pa.Array:
+        text, pages, wider, declarations = (c.flatten().to_numpy(zero_copy_only=False).reshape(len(c), len(names)) for c in evidence)
+        readable = text.any(axis=1)
+        prior = (np.maximum(pages - text, 0) + SMOOTHING * wider) / (pages.sum(axis=1, keepdims=True) + SMOOTHING)
+        posterior = _normal(np.log(np.maximum(text, 1e-300)) + np.log(np.maximum(prior, 1e-6)) + np.log(declarations))
+        columns = (
+            pa.array(known[np.where(readable, posterior.argmax(axis=1), -1)], pa.string()),
+            pa.array(np.where(readable, posterior.max(axis=1), 0.0)),
+            pa.array(known[np.where(readable, text.argmax(axis=1), -1)], pa.string()),
+        )
+        return pa.StructArray.from_arrays(columns, ["language", "confidence", "text_language"])
+
+    return F.arrow_udf(decide, "language string, confidence double, text_language string")
 
 
 def identify_languages(pages: DataFrame, model: LanguageModel) -> DataFrame:
@@ -147,12 +138,10 @@ def identify_languages(pages: DataFrame, model: LanguageModel) -> DataFrame:
     stay repeated.
     """
     names = model.languages
-    kind = pages.schema["id"].dataType.simpleString()
     filled = pages.select("id", "text", *(F.coalesce(c, F.lit("")).alias(c) for c in ("host", "declared")))
     if not names:
         return filled.select("id", F.lit(UNKNOWN).alias("language"), F.lit(0.0).alias("confidence"), F.lit(UNKNOWN).alias("text_language"), "declared", "host")
-    schema = f"id {kind}, host string, declared string, by_text array<double>"
-    scored = written(filled.mapInArrow(_by_text(model), schema), "evidence")
+    scored = written(filled.select("id", "host", "declared", _by_text(model)("text").alias("by_text")), "evidence")
     scored = scored.withColumn("suffix", F.substring_index("host", ".", -1))
 
     def level(*keys: str) -> DataFrame:
@@ -175,8 +164,8 @@ def identify_languages(pages: DataFrame, model: LanguageModel) -> DataFrame:
         .join(F.broadcast(trust), "declared", "left")
     )
     undeclared = F.array(*[F.lit(1.0)] * len(names))
-    joined = joined.select("id", "declared", "host", "by_text", "host_pages", "suffix_prior", F.coalesce("declarations", undeclared).alias("declarations"))
-    return joined.mapInArrow(_decided(names), f"id {kind}, language string, confidence double, text_language string, declared string, host string")
+    found = _decided(names)("by_text", "host_pages", "suffix_prior", F.coalesce("declarations", undeclared))
+    return joined.select("id", found.alias("found"), "declared", "host").select("id", "found.*", "declared", "host")
 
 
 def page_text(html: Column) -> Column:

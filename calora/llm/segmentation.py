@@ -25,15 +25,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from calora.llm.tables import batch
-from calora.llm.word_encoder import ROWS, distinct_words, gathered
+from calora.llm.word_encoder import ROWS, Remembered, distinct_words, gathered
 
 SPACE = "▁"
 #: Stands for the character U+2581 of a text itself; no valid text holds this one.
 LITERAL = "\ud800"
-_TAIL = ".,!?;:"
+_TAIL = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 _NEVER = float("-inf")
-#: Words remembered by a Python worker.
-REMEMBERED = 400_000
 
 
 class PieceModel:
@@ -58,48 +56,39 @@ class PieceModel:
                 self.output[i] = name.replace(SPACE, " ").encode()
         self.byte_score = float(scores[-1])
         self.crosses = any(SPACE in name.lstrip(SPACE) for name in self.pieces)
-        self.joined = {a for name in self.pieces for a, b in zip(name, name[1:]) if b in _TAIL and a not in _TAIL}
+        self.joined = {name[k : k + 2] for name in self.pieces for k in range(len(name) - 1) if name[k + 1] in _TAIL}
         for name in list(self.pieces):
             for end in range(1, len(name)):
                 self.pieces.setdefault(name[:end], None)
-        self.known: dict[str, tuple] = {}
+        self.known, self.others = Remembered(), Remembered()
 
-    def _edges(self, word: str) -> tuple[list[list[tuple]], list[float], list[float]]:
-        """Lattice edges by end, and the best and second-best score of every prefix."""
+    def _edges(self, word: str) -> tuple[list[list[tuple]], list[float]]:
+        """Lattice edges by end, and the best score of every prefix."""
         size, get = len(word), self.pieces.get
-        best, second = [0.0] + [_NEVER] * size, [_NEVER] * (size + 1)
+        best: list[float] = [0.0] + [_NEVER] * size
         edges: list[list[tuple]] = [[] for _ in range(size + 1)]
         for start in range(size):
-            before, after_second = best[start], second[start]
-            single = False
+            found = []
             for end in range(start + 1, size + 1):
                 piece = get(word[start:end], 0)
-                if piece == 0:
+                if piece:
+                    found.append((end, piece[1], piece[:1]))
+                elif piece == 0:
                     break
-                if piece is None:
-                    continue
-                single = single or end == start + 1
-                edges[end].append((start, piece[1], piece[:1]))
-                score = before + piece[1]
-                if score > best[end]:
-                    second[end] = max(best[end], after_second + piece[1])
-                    best[end] = score
-                elif score > second[end]:
-                    second[end] = score
-            if not single:
-                ids = tuple(self.bytes[b] for b in word[start].replace(LITERAL, SPACE).encode())
-                score = self.byte_score * len(ids)
-                edges[start + 1].append((start, score, ids))
-                if before + score > best[start + 1]:
-                    second[start + 1] = max(best[start + 1], after_second + score)
-                    best[start + 1] = before + score
-                elif before + score > second[start + 1]:
-                    second[start + 1] = before + score
-        return edges, best, second
+            if not found or found[0][0] > start + 1:
+                found.append((start + 1, *self._as_bytes(word[start])))
+            for end, score, ids in found:
+                edges[end].append((start, score, ids))
+                best[end] = max(best[end], best[start] + score)
+        return edges, best
+
+    def _as_bytes(self, character: str) -> tuple[float, tuple[int, ...]]:
+        ids = tuple(self.bytes[b] for b in character.replace(LITERAL, SPACE).encode())
+        return self.byte_score * len(ids), ids
 
     def n_best(self, word: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
         """The ``n`` best segmentations of a word with their scores, best first."""
-        edges, best, _ = self._edges(word)
+        edges, best = self._edges(word)
         heap, found, order = [(-best[-1], 0, len(word), 0.0, ())], [], 0
         visits = [0] * (len(word) + 1)
         while heap and len(found) < n:
@@ -118,10 +107,36 @@ class PieceModel:
 
     def best(self, word: str) -> tuple[float, float, tuple[int, ...]]:
         """Best score, what the second-best segmentation loses (infinity if there is none), and the best ids."""
-        edges, best, second = self._edges(word)
-        place, ids = len(word), []
+        size, get = len(word), self.pieces.get
+        best, second = [0.0] + [_NEVER] * size, [_NEVER] * (size + 1)
+        back: list = [None] * (size + 1)
+        for start in range(size):
+            before, after, single = best[start], second[start], False
+            for end in range(start + 1, size + 1):
+                piece = get(word[start:end], 0)
+                if not piece:
+                    if piece is None:
+                        continue
+                    break
+                if end == start + 1:
+                    single = True
+                score = before + piece[1]
+                if score > best[end]:
+                    second[end] = max(best[end], after + piece[1])
+                    best[end], back[end] = score, (start, piece[0])
+                elif score > second[end]:
+                    second[end] = score
+            if not single:
+                score, ids = self._as_bytes(word[start])
+                end = start + 1
+                if before + score > best[end]:
+                    second[end] = max(best[end], after + score)
+                    best[end], back[end] = before + score, (start, *ids)
+                elif before + score > second[end]:
+                    second[end] = before + score
+        place, ids = size, []
         while place:
-            place, _, piece = max(edges[place], key=lambda e: best[e[0]] + e[1])
+            place, *piece = back[place]
             ids.extend(reversed(piece))
         return best[-1], best[-1] - second[-1], tuple(reversed(ids))
 
@@ -129,19 +144,27 @@ class PieceModel:
         """:meth:`best` of a unit, remembered, with its ids as unsigned 32-bit integers."""
         one = self.known.get(unit)
         if one is None:
-            if len(self.known) >= REMEMBERED:
-                self.known.clear()
             score, loss, ids = self.best(unit)
-            one = self.known[unit] = score, loss, array("I", ids).tobytes()
+            one = score, loss, array("I", ids).tobytes()
+            self.known.keep(unit, one, len(one[2]))
         return one
 
+    def options(self, word: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
+        """:meth:`n_best` of a word, remembered."""
+        key = f"{n} {word}"
+        found = self.others.get(key)
+        if found is None:
+            found = self.n_best(word, n)
+            self.others.keep(key, found, 200 * n)
+        return found
+
     def solved(self, word: str) -> tuple[float, float, bytes]:
         """Best score, loss and ids of a word with the spaces before it.
 
         Common punctuation at its end is solved apart where no piece could join the two.
         """
         core = word.rstrip(_TAIL)
-        if self.crosses or core == word or core[-1] in self.joined:
+        if self.crosses or core == word or not core or core[-1] + word[len(core)] in self.joined:
             return self._unit(word)
         first, last = self._unit(core), self._unit(word[len(core) :])
         return first[0] + last[0], min(first[1], last[1]), first[2] + last[2]
@@ -203,7 +226,7 @@ def _alternatives(model: PieceModel, words: list[str], places: np.ndarray, losse
     open_places = np.flatnonzero(np.isfinite(losses))
     if len(open_places) > n:
         open_places = np.sort(open_places[np.argsort(losses[open_places], kind="stable")[:n]])
-    options = [model.n_best(words[places[k]], n + 1) for k in open_places.tolist()]
+    options = [model.options(words[places[k]], n + 1) for k in open_places.tolist()]
     out = []
     for loss, choice in combined([[o[0][0] - s for s, _ in o] for o in options], n + 1)[1:]:
         changes = [

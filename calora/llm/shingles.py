@@ -105,21 +105,19 @@ def _combined(words: np.ndarray, length: int) -> np.ndarray:
     return mix(total)
 
 
-def shingles(column: pa.Array) -> Iterator[np.ndarray]:
-    """Each row's shingle hashes in text order, repeats included."""
+def shingles(column: pa.Array, shorter: tuple[int, ...] = ()) -> Iterator[np.ndarray]:
+    """Each row's shingle hashes in text order, repeats included, and then those of its runs of ``shorter`` lengths."""
     for words, offsets in word_hashes(column):
-        runs = _combined(words, SHINGLE_WORDS) if len(words) >= SHINGLE_WORDS else words[:0]
+        runs = {n: _combined(words, n) for n in (SHINGLE_WORDS, *shorter) if len(words) >= n}
         for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
-            if end - start >= SHINGLE_WORDS:
-                yield runs[start : end - SHINGLE_WORDS + 1]
-            elif end > start:
-                yield _combined(words[start:end], end - start)
-            else:
-                yield words[:0]
+            found = [runs[n][start : end - n + 1] for n in (SHINGLE_WORDS, *shorter) if end - start >= n]
+            if 0 < end - start < SHINGLE_WORDS and end - start not in shorter:
+                found.append(_combined(words[start:end], end - start))
+            yield found[0] if len(found) == 1 else np.concatenate([words[:0], *found])
 
 
-def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
+def shingle_sets(column: pa.Array, shorter: tuple[int, ...] = ()) -> Iterator[np.ndarray]:
     """Each row's distinct shingle hashes, sorted."""
-    for hashes in shingles(column):
+    for hashes in shingles(column, shorter):
         hashes = np.sort(hashes)
         yield hashes[np.concatenate(([True], hashes[1:] != hashes[:-1]))] if len(hashes) else hashes

@@ -54,7 +54,9 @@ def frequency_table(counts: np.ndarray) -> np.ndarray:
 
 def encode_ids(ids: np.ndarray) -> dict:
     """Frequency table, checkpoints, checksums and payload of a non-empty array of ids."""
-    symbols, places, counts = np.unique(ids, return_inverse=True, return_counts=True)
+    counts = np.bincount(ids)
+    symbols = np.flatnonzero(counts)
+    places, counts = (np.cumsum(counts > 0) - 1)[ids], counts[symbols]
     frequency = frequency_table(counts)
     below = np.cumsum(frequency) - frequency
     blocks = -(-len(ids) // BLOCK_TOKENS)

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from calora.llm.tables import batch
+from calora.llm.tables import batch, written
 from calora.llm.word_encoder import ROWS, WordEncoder
 
 #: Lengths per group of the two-level suffix sums.
@@ -42,7 +42,7 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     over the groups' totals, so no task sees more than a group or the list of
     groups.
     """
-    counts = lengths.groupBy("length").agg(F.count("*").alias("documents"))
+    counts = written(lengths.groupBy("length").agg(F.count("*").alias("documents")), "lengths")
     counts = counts.withColumn("tokens", F.col("length") * F.col("documents"))
     counts = counts.withColumn("group", F.floor(F.col("length") / GROUP))
     totals = counts.groupBy("group").agg(F.sum("documents").alias("d"), F.sum("tokens").alias("t"))

@@ -23,7 +23,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from calora.llm.tables import batch
@@ -31,9 +31,6 @@ from calora.operators.broadcast import bounded_broadcast
 
 #: Labelled documents that training reads at most (expected number, chosen by a hash of doc_id).
 TRAINING_DOCUMENTS = 20_000
-#: Terms that the grouped counts hand to the covering step, and voters that it keeps.
-CANDIDATE_TERMS = 3_000
-VOTERS = 300
 STEM_LENGTHS = range(4, 9)
 GRAM_LENGTHS = range(1, 5)
 #: Toxic documents that a term must explain for each clean one that holds it.
@@ -74,6 +71,11 @@ def patterns(text: str | None) -> tuple[bool, bool]:
     return bool(text and _SHOUTING.search(text)), bool(text and _EXCLAIMING.search(text))
 
 
+def all_patterns(fired: int, text: str | None) -> tuple[bool, ...]:
+    """The pattern votes of a text in which so many terms fired: two terms, five terms, shouting, exclaiming."""
+    return fired >= 2, fired >= 5, *patterns(text)
+
+
 def words_of(text: str | None) -> set[str]:
     return set(_WORD.findall(text.lower())) if text else set()
 
@@ -86,13 +88,17 @@ class ToxicityModel:
     weights: tuple[float, ...]
 
     def scores(self, texts: list[str | None]) -> np.ndarray:
-        votes = Voters(self.lexicon).votes(texts)
-        weights = np.array(self.weights)
-        return 1 / (1 + np.exp(-(votes @ weights[:-1] + weights[-1])))
+        voters, terms, rest = Voters(self.lexicon), self.weights[: len(self.lexicon)], self.weights[len(self.lexicon) :]
+        sums = np.full(len(texts), rest[-1])
+        for k, text in enumerate(texts):
+            if text:
+                places = voters.fired(text.lower())
+                sums[k] += sum(terms[p] for p in places) + sum(w for w, on in zip(rest, all_patterns(len(places), text)) if on)
+        return 1 / (1 + np.exp(-sums))
 
 
 class Voters:
-    """The lexicon voters and the pattern voters."""
+    """The lexicon voters."""
 
     def __init__(self, lexicon: tuple[str, ...]):
         import ahocorasick
@@ -104,27 +110,15 @@ class Voters:
         if lexicon:
             self.automaton.make_automaton()
 
-    def fired(self, text: str) -> set[str]:
-        """The lexicon's terms that a lower-case text holds."""
+    def fired(self, text: str) -> list[int]:
+        """Places of the lexicon's terms that a lower-case text holds."""
         words, found = set(), set()
         for end, length in self.automaton.iter(text) if self.places else ():
             start = end - length + 1
             found.add(f"{text[start : end + 1]}*")
             if (not start or not _INSIDE.match(text, start - 1)) and (word := _WORD.match(text, start)):
                 words.add(word[0])
-        return (terms(words) | found) & self.places.keys()
-
-    def votes(self, texts: list[str | None]) -> np.ndarray:
-        """1 where a voter calls a text toxic. The patterns: two terms, five terms, shouting, exclaiming."""
-        size = len(self.places)
-        out = np.zeros((len(texts), size + PATTERNS))
-        for row, text in zip(out, texts):
-            if text:
-                for term in self.fired(text.lower()):
-                    row[self.places[term]] = 1
-                fired = row[:size].sum()
-                row[size:] = fired >= 2, fired >= 5, *patterns(text)
-        return out
+        return sorted(self.places[term] for term in (terms(words) | found) & self.places.keys())
 
 
 def _vocabularies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,7 +165,6 @@ def candidate_terms(sample: DataFrame) -> tuple[str, ...]:
         .withColumn("place", F.row_number().over(alike))
         .where(F.col("place") <= COVER)
         .orderBy(F.desc(F.col("toxic") - F.col("clean")), F.desc(F.length("term")), "term")
-        .limit(CANDIDATE_TERMS)
         .collect()
     )
     return tuple(row["term"] for row in top)
@@ -204,7 +197,7 @@ def covering(toxic: np.ndarray, found: list[np.ndarray], candidates: tuple[str,
     lengths = np.array([len(c) for c in candidates])
     left, chosen = toxic * COVER, []
     used = np.zeros(len(candidates), bool)
-    while len(chosen) < VOTERS and len(candidates):
+    while len(chosen) < len(candidates):
         gain = np.bincount(columns[left[rows] > 0], minlength=len(candidates)) - CLEAN_COST * clean
         gain[used] = 0
         if gain.max() <= (0 if (left == COVER).any() else COVER):
@@ -216,8 +209,8 @@ def covering(toxic: np.ndarray, found: list[np.ndarray], candidates: tuple[str,
     return chosen
 
 
-def label_posteriors(votes: np.ndarray, annotated: np.ndarray, rounds: int = 30) -> np.ndarray:
-    """Posterior probability of the hidden label behind each row of votes.
+def label_posteriors(votes: np.ndarray, annotated: np.ndarray, times: np.ndarray, rounds: int = 30) -> np.ndarray:
+    """Posterior probability of the hidden label behind each row of votes, which stands for ``times`` documents.
 
     The annotator is a voter of known reliability. Any other voter that
     doesn't fire abstains; one more calls a text clean if no term fires. Expectation maximisation finds how often each fires on
@@ -226,13 +219,14 @@ def label_posteriors(votes: np.ndarray, annotated: np.ndarray, rounds: int = 30)
     """
     votes = np.column_stack([votes, ~votes[:, : votes.shape[1] - PATTERNS].any(axis=1)])
     annotator = np.where(annotated, 1, -1) * np.log(ANNOTATOR / (1 - ANNOTATOR))
-    prior = np.clip(annotated.mean(), 0.001, 0.999)
+    prior = np.clip(np.average(annotated, weights=times), 0.001, 0.999)
     posterior = np.where(annotated, ANNOTATOR, 1 - ANNOTATOR)
     for _ in range(rounds):
-        toxic, clean = posterior.sum(), (1 - posterior).sum()
-        on_toxic = (posterior @ votes + 0.01) / (toxic + 1)
-        on_clean = ((1 - posterior) @ votes + 0.01) / (clean + 1)
+        toxic, clean = posterior * times, (1 - posterior) * times
+        on_toxic = (toxic @ votes + 0.01) / (toxic.sum() + 1)
+        on_clean = (clean @ votes + 0.01) / (clean.sum() + 1)
         residuals = votes - np.outer(posterior, on_toxic) - np.outer(1 - posterior, on_clean)
+        residuals *= np.sqrt(times)[:, None]
         spread = np.sqrt((residuals**2).sum(axis=0)) + 1e-9
         alike = np.clip(residuals.T @ residuals / np.outer(spread, spread), 0, 1)
         np.fill_diagonal(alike, 0)
@@ -242,16 +236,16 @@ def label_posteriors(votes: np.ndarray, annotated: np.ndarray, rounds: int = 30)
     return posterior
 
 
-def linear_classifier(votes: np.ndarray, target: np.ndarray, ridge: float = 0.05, rounds: int = 30) -> np.ndarray:
-    """Logistic regression on soft labels by Newton's method; the last weight is the bias."""
+def linear_classifier(votes: np.ndarray, target: np.ndarray, times: np.ndarray, ridge: float = 0.05, rounds: int = 30) -> np.ndarray:
+    """Logistic regression on soft labels by Newton's method; a row counts ``times`` times, and the last weight is the bias."""
     x = np.column_stack([votes, np.ones(len(votes))])
     penalty = np.full(x.shape[1], ridge)
     penalty[-1] = 1e-6
     weights = np.zeros(x.shape[1])
     for _ in range(rounds):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        slope = x.T @ (p - target) + penalty * weights
-        curve = (x * (p * (1 - p) + 1e-9)[:, None]).T @ x + np.diag(penalty)
+        slope = x.T @ (times * (p - target)) + penalty * weights
+        curve = (x * (times * (p * (1 - p) + 1e-9))[:, None]).T @ x + np.diag(penalty)
         step = np.linalg.solve(curve, slope)
         weights -= step * min(1, 5 / (np.abs(step).max() + 1e-12))
     return weights
@@ -262,8 +256,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
     Rows with a NULL label teach nothing. Without a single toxic document the
     model scores every text 0.01. Only ``TRAINING_DOCUMENTS`` labelled
-    documents are read; word counts over them are grouped by Spark, and the
-    driver receives at most ``CANDIDATE_TERMS`` terms and their places.
+    documents are read. Word counts over them are grouped by Spark; the driver
+    receives the terms that mark toxic ones and where they occur, which that
+    number bounds.
     """
     known = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     total = known.count()
@@ -278,26 +273,29 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         return ToxicityModel((), (*[0.0] * PATTERNS, float(np.log(0.01 / 0.99))))
     chosen = covering(toxic, found, candidates)
     lexicon = tuple(candidates[k] for k in chosen)
-    votes = np.zeros((len(found), len(lexicon) + PATTERNS))
     column = {k: i for i, k in enumerate(chosen)}
-    for row, places in zip(votes, found):
-        row[[column[k] for k in places.tolist() if k in column]] = 1
-    fired = votes[:, : len(lexicon)].sum(axis=1)
-    votes[:, len(lexicon) :] = np.column_stack([fired >= 2, fired >= 5, rows["shouting"].to_numpy(), rows["exclaiming"].to_numpy()])
-    posterior = label_posteriors(votes, toxic)
-    return ToxicityModel(lexicon, tuple(linear_classifier(votes, posterior).tolist()))
+    kept = [tuple(column[k] for k in places.tolist() if k in column) for places in found]
+    kinds = Counter(zip(toxic.tolist(), kept, rows["shouting"].to_pylist(), rows["exclaiming"].to_pylist()))
+    votes = np.zeros((len(kinds), len(lexicon) + PATTERNS))
+    for row, (_, places, *rest) in zip(votes, kinds):
+        row[list(places)] = 1
+        row[len(lexicon) :] = len(places) >= 2, len(places) >= 5, *rest
+    times = np.array(list(kinds.values()), float)
+    posterior = label_posteriors(votes, np.array([label for label, *_ in kinds]), times)
+    return ToxicityModel(lexicon, tuple(linear_classifier(votes, posterior, times).tolist()))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``doc_id``, ``score`` (0 to 1) and ``predicted`` (1 from ``TOXIC_SCORE`` on) of every row's whole text.
+def toxicity_of(text: Column, model: ToxicityModel) -> Column:
+    """Score (0 to 1) of a whole text. NULL and empty texts get the score of a text without any vote."""
 
-    NULL and empty texts get the score of a text without any vote.
-    """
-    kind = docs.schema["doc_id"].dataType.simpleString()
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(model.scores(texts.to_pylist()), pa.float64())
+
+    return F.arrow_udf(score, "double")(text)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            yield batch(doc_id=rows.column(0), score=model.scores(rows.column(1).to_pylist()))
 
-    scored = docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, score double")
+def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """``doc_id``, ``score`` (0 to 1) and ``predicted`` (1 from ``TOXIC_SCORE`` on) of every row's whole text.
+    """
+    scored = docs.select("doc_id", toxicity_of(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))

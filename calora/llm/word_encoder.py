@@ -12,8 +12,13 @@ import pyarrow.compute as pc
 
 #: Rows encoded at once.
 ROWS = 2000
-#: Words whose ids a Python worker remembers.
-REMEMBERED = 600_000
+#: Bytes that a Python worker spends on remembered words, and the longest word (in characters) that it remembers.
+REMEMBERED_BYTES = 96 << 20
+LONGEST = 48
+#: What a remembered word takes beside its text and its ids.
+_ENTRY = 200
+#: Punctuation that never joins a letter or digit before it; ``|`` and ``>`` could end a special token.
+_MARKS = r"([\p{L}\p{N}])([!-&(-/:;<=?@\[-`{}~])"
 
 
 def distinct_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -40,18 +45,47 @@ def _tokenizer(definition: bytes):
     return Tokenizer.from_buffer(definition)
 
 
+class Remembered:
+    """Results for words met before, in about ``REMEMBERED_BYTES`` at most.
+
+    When half of that is full, the words met since the last time become the
+    old half, and what was in it before is forgotten. So common words stay.
+    """
+
+    def __init__(self):
+        self.new, self.old, self.used = {}, {}, 0
+
+    def get(self, word: str):
+        found = self.new.get(word)
+        if found is None and self.old:
+            found = self.old.get(word)
+            if found is not None:
+                self.keep(word, found[0], found[1])
+        return None if found is None else found[0]
+
+    def keep(self, word: str, result, size: int) -> None:
+        """Remember ``result``, which takes ``size`` bytes, unless the word is very long."""
+        if len(word) > LONGEST:
+            return
+        if self.used > REMEMBERED_BYTES // 2:
+            self.new, self.old, self.used = {}, self.new, 0
+        self.new[word] = result, size
+        self.used += len(word) + size + _ENTRY
+
+
 @lru_cache(maxsize=2)
-def _remembered(definition: bytes) -> dict[str, bytes]:
-    """Ids of the words met so far, as unsigned 32-bit integers."""
-    return {}
+def _remembered(definition: bytes) -> Remembered:
+    """Ids by word, as unsigned 32-bit integers."""
+    return Remembered()
 
 
 class WordEncoder:
     """Encodes texts with a tokenizer that drops white space and never joins words.
 
     Such a tokenizer gives a text the ids of its words one after another, so
-    only distinct words are encoded, and each once while it is remembered. A letter or digit followed by common
-    punctuation is a word boundary for it as well.
+    only distinct words are encoded, and each once while it is remembered. To it,
+    case doesn't matter, and a word also ends where punctuation follows a letter
+    or digit.
     """
 
     def __init__(self, definition: bytes):
@@ -60,15 +94,19 @@ class WordEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and the number of ids of each text (NULL: none)."""
         spaced = pc.replace_substring(texts.fill_null(""), "\n", " ")
-        spaced = pc.replace_substring_regex(spaced, r"([\p{L}\p{N}])([.,!?;:])", r"\1 \2")
+        spaced = pc.replace_substring_regex(spaced, _MARKS, r"\1 \2")
+        if not pc.any(pc.match_substring(spaced, "<|")).as_py():  # else a special token might appear
+            spaced = pc.ascii_lower(spaced)
         words, places, offsets = distinct_words(spaced)
         words, known = words.to_pylist(), _remembered(self.definition)
-        if len(known) > REMEMBERED:
-            known.clear()
-        new = [w for w in words if w not in known]
-        for word, found in zip(new, _tokenizer(self.definition).encode_batch_fast(new, add_special_tokens=False)):
-            known[word] = array("I", found.ids).tobytes()
-        parts = [known[w] for w in words]
+        parts = [known.get(w) for w in words]
+        new = [k for k, ids in enumerate(parts) if ids is None]
+        for start in range(0, len(new), 10_000):
+            some = new[start : start + 10_000]
+            encoded = _tokenizer(self.definition).encode_batch_fast([words[k] for k in some], add_special_tokens=False)
+            for k, found in zip(some, encoded):
+                parts[k] = array("I", found.ids).tobytes()
+                known.keep(words[k], parts[k], len(parts[k]))
         values, lengths = np.frombuffer(b"".join(parts), np.uint32), np.fromiter(map(len, parts), np.int64, len(parts)) // 4
         ends = np.concatenate(([0], np.cumsum(lengths[places])))
         return gathered(values, lengths, places), np.diff(ends[offsets])

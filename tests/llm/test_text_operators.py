@@ -6,11 +6,13 @@ import tempfile
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from calora.llm import chat_format, decontaminate, language_id, minhash_dedup, queries, segmentation, token_files
-from calora.llm import token_lengths, toxicity
+from calora.llm import token_lengths, toxicity, word_encoder
 
 DOCS = "doc_id long, text string, score int, id int, n int"
 
@@ -298,3 +300,44 @@ def test_queries_give_the_tables_own_digests(spark, sf0001):
     talk = queries.table(spark, sf0001, "conversations").where(F.col("conv_id") == 0)
     turns = "".join(f"{r['role']}\n{r['text']}\n" for r in talk.orderBy("turn").collect())
     assert queries.conversation_digests(talk).first()["turns_sha256"] == hashlib.sha256(turns.encode()).hexdigest()
+
+
+# Limits of memory and training
+
+
+def test_every_toxic_word_is_learned(spark):
+    # Made-up insults: 400 words that share no text, each in two labelled documents.
+    insults = sorted({words(seed, 1) for seed in range(450)})[:400]
+    fill = [words(1000 + k, 3) for k in range(30)]
+    texts = [f"{fill[k % 30]} {insult} {fill[(k + copy) % 30]}" for k, insult in enumerate(insults) for copy in (1, 2)]
+    texts += [" ".join(fill[k % 30] for k in (n, n // 30, n // 5)) for n in range(2400)]
+    labels = spark.createDataFrame([(k, int(k <= 800)) for k in range(1, len(texts) + 1)], "doc_id long, toxic int")
+    model = toxicity.train_toxicity(docs(spark, texts), labels)
+    scored = toxicity.score_toxicity(docs(spark, [f"new {insult} text" for insult in insults] + fill), model)
+    assert {r["doc_id"] for r in scored.where("predicted = 1").collect()} == set(range(1, 401))
+
+
+def test_short_items_are_found_as_sequences(spark):
+    texts = ["one two three", "zero one two three four five six", "one two four three five six", None, "", "Two"]
+    items = spark.createDataFrame([(1, "One two\nthree"), (2, "two"), (3, None), (4, "")], "item_id long, text string")
+    found = decontaminate.contained_items(docs(spark, texts), items).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(1, 1), (2, 1), (1, 2), (2, 2), (3, 2), (6, 2)}
+    assert decontaminate.contained_items(docs(spark, texts).limit(0), items).count() == 0
+
+
+def test_remembered_words_stay_within_their_bytes(monkeypatch):
+    monkeypatch.setattr(word_encoder, "REMEMBERED_BYTES", 100_000)
+    memory = word_encoder.Remembered()
+    for k in range(5_000):
+        memory.keep(f"word{k}", k, 8)
+        assert memory.get("word0") == 0  # common words stay
+        memory.keep("字" * 2_000, k, 8)
+    assert len(memory.new) + len(memory.old) < 600 and memory.get("字" * 2_000) is None
+
+
+def test_words_are_encoded_as_in_their_texts(tokenizer):
+    texts = ["It's A&&& (test)*** of_words; x<|endoftext|>y", "ÉCOLE, d'Été... 3.5%", "a|b>c don't éá", "İΣ. ΑΣ!", *map(str, ODD)]
+    for some in (texts, texts[1:]):
+        ids, lengths = word_encoder.WordEncoder(tokenizer).encode(pa.array(some))
+        plain = [e.ids for e in Tokenizer.from_str(tokenizer.decode()).encode_batch(some, add_special_tokens=False)]
+        assert [x.tolist() for x in np.split(ids, np.cumsum(lengths)[:-1])] == plain
