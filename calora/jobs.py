@@ -17,7 +17,7 @@ from calora import schemas, settings
 from calora.functions.periods import as_date
 from calora.operators.broadcast import checked_dimension
 from calora.operators import calendar, quality, selection, sketches, usage
-from calora.plans import anomaly, comfort, forecast, late, overview, refresh, savings, silence, silo
+from calora.plans import anomaly, comfort, forecast, late, nightly, overview, refresh, savings, silence, silo
 from calora.sinks import export, layout, store
 from calora.sinks import telemetry as telemetry_table
 from calora.sources.params import load_params, read_building_params, resolve_params
@@ -37,6 +37,8 @@ HISTORY_LAST_RUN = "2025-01-01"
 SILENCE_AS_OF = "2025-01-01"
 LATE_SINCE = "2024-12-01"
 LATE_UNTIL = "2025-01-01"
+NIGHT_SINCE = "2024-12-31"
+NIGHT_UNTIL = "2025-01-01"
 # Longest list of chosen buildings that is also pushed into the telemetry scan; a longer one only joins.
 PUSHED_IDS = 1_000
 
@@ -387,6 +389,19 @@ def late_readings_refresh(
     return late.late_readings_refresh(spark, telemetry, params, store_path, since, until)
 
 
+def nightly_refresh(
+    spark: SparkSession, data_dir: str, kept_path: str, store_path: str, dwelling_store_path: str, since=NIGHT_SINCE, until=NIGHT_UNTIL
+) -> DataFrame:
+    """Take in the readings received from ``since`` to ``until``, correct the silo balances and discomfort hours they change.
+
+    ``kept_path`` holds what earlier nights kept of their readings. Nights that were missed are caught up.
+    """
+    settings.use_utc(spark)
+    params = checked_dimension(load_params(spark, table_path(data_dir, "building_params")))
+    readings = to_indicator_schema(read_landing(spark, table_path(data_dir, "telemetry")), keep_received=True)
+    return nightly.nightly_refresh(spark, readings, params, kept_path, store_path, dwelling_store_path, since, until)
+
+
 def kpi_store_dedup(spark: SparkSession, store_path: str) -> DataFrame:
     """Rewrite a building store without the rows repeated by failed reruns."""
     settings.use_utc(spark)

@@ -15,8 +15,8 @@ from calora.functions import periods
 GAUGES = ("temperature", "humidity", "co2")
 
 
-def hourly_means(sensor_rows: DataFrame) -> DataFrame:
+def hourly_means(readings: DataFrame) -> DataFrame:
     """One row per building, entity and UTC hour with a reading."""
-    return sensor_rows.groupBy(
-        "building_id", "entity_id", "dwelling_id", periods.hour_start(F.col("ts")).alias("hour_start")
+    return readings.groupBy(
+        "building_id", "entity_id", periods.hour_start(F.col("ts")).alias("hour_start")
     ).agg(*[F.avg(g).alias(g) for g in GAUGES])

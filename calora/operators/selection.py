@@ -1,8 +1,8 @@
 """Row selections: each building's energy meter and its room sensors.
 
 Per-building settings arrive through a join, so they cannot be pushed into the
-scan. Literal time bounds are therefore applied before the join, where they
-reach Parquet as pushed filters.
+scan. Literal time bounds and the list of meter ids are therefore applied before
+the join, where they reach Parquet as pushed filters.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from calora.functions import periods
 # characters are the dwelling code.
 DWELLING_CODE_START = 13
 DWELLING_CODE_LENGTH = 5
+# Longest list of ids that is also pushed into the telemetry scan; a longer one only joins.
+PUSHED_IDS = 1_000
 
 
 def dwelling_code(entity_id: Column) -> Column:
@@ -61,6 +63,12 @@ def restrict(telemetry: DataFrame, start=None, end=None, end_inclusive: bool = T
     return out
 
 
+def with_ids(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """Keep rows whose ``column`` occurs in the same column of ``wanted``, if that has few distinct values; else all rows."""
+    ids = [row[0] for row in wanted.select(column).distinct().limit(PUSHED_IDS + 1).collect()]
+    return rows if len(ids) > PUSHED_IDS else rows.where(F.col(column).isin(ids))
+
+
 def energy_meter_rows(
     telemetry: DataFrame,
     params: DataFrame,
@@ -81,6 +89,7 @@ def energy_meter_rows(
     keys = params.select(
         "building_id", F.col("energy_entity").alias("entity_id"), *extra
     )
+    t = with_ids(t, "entity_id", keys)
     return t.join(keys, ["building_id", "entity_id"], "inner")
 
 
@@ -97,6 +106,17 @@ def meter_readings(telemetry: DataFrame, params: DataFrame) -> DataFrame:
     )
 
 
+def of_room_sensors(rows: DataFrame, params: DataFrame) -> DataFrame:
+    """Keep rows whose whole ``entity_id`` matches the building's pattern, and add ``dwelling_id``.
+
+    Matching is case-sensitive and white space counts. The fewer rows an
+    entity has here, the fewer times its id is matched.
+    """
+    patterns = params.select("building_id", full_match_pattern(F.col("vent_pattern")).alias("_vent_regex"))
+    matched = rows.join(patterns, "building_id").where(F.expr("entity_id RLIKE _vent_regex")).drop("_vent_regex")
+    return matched.withColumn("dwelling_id", dwelling_code(F.col("entity_id")))
+
+
 def sensor_rows(
     telemetry: DataFrame,
     params: DataFrame,
@@ -104,25 +124,13 @@ def sensor_rows(
     end=None,
     end_inclusive: bool = True,
 ) -> DataFrame:
-    """Room-sensor readings: entities whose whole id matches the building's pattern.
-
-    Adds ``dwelling_id``. Matching is case-sensitive and white space counts.
-    """
+    """Room-sensor readings, with ``dwelling_id``. Each entity's id is matched once."""
     t = restrict(telemetry, start, end, end_inclusive).select(
         "building_id", "entity_id", "ts", "temperature", "humidity", "co2"
     )
-    patterns = params.select(
-        "building_id", full_match_pattern(F.col("vent_pattern")).alias("_vent_regex")
-    )
-    joined = t.join(patterns, "building_id", "inner")
-    return joined.where(F.expr("entity_id RLIKE _vent_regex")).select(
-        "building_id",
-        dwelling_code(F.col("entity_id")).alias("dwelling_id"),
-        "entity_id",
-        "ts",
-        "temperature",
-        "humidity",
-        "co2",
+    sensors = of_room_sensors(t.select("building_id", "entity_id").distinct(), params)
+    return t.join(sensors, ["building_id", "entity_id"]).select(
+        "building_id", "dwelling_id", "entity_id", "ts", "temperature", "humidity", "co2"
     )
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from calora.functions import comfort, periods
 from calora.operators.climate import hourly_means
-from calora.operators.selection import sensor_rows
+from calora.operators.selection import of_room_sensors, restrict
 
 LIMITS = (
     "building_id",
@@ -47,8 +47,12 @@ FLAG_COLUMNS = (
 
 
 def hourly_climate(telemetry: DataFrame, params: DataFrame, start=None, end=None, end_inclusive: bool = True) -> DataFrame:
-    """Hourly means per room sensor, optionally within a reading range."""
-    return hourly_means(sensor_rows(telemetry, params, start, end, end_inclusive)).select(
+    """Hourly means per room sensor, optionally within a reading range.
+
+    All entities are averaged first, so ids are matched per hour and not per reading.
+    """
+    hourly = hourly_means(restrict(telemetry, start, end, end_inclusive))
+    return of_room_sensors(hourly, params).select(
         "building_id", "entity_id", "dwelling_id", "hour_start", "temperature", "humidity", "co2"
     )
 
@@ -205,8 +209,11 @@ def monthly_comfort_summary(telemetry: DataFrame, params: DataFrame) -> DataFram
 
 def dwelling_sensors(telemetry: DataFrame, params: DataFrame) -> DataFrame:
     """Which room sensors feed each dwelling, over what time, and how many per dwelling."""
-    per_entity = sensor_rows(telemetry, params).groupBy("building_id", "entity_id", "dwelling_id").agg(
+    per_entity = telemetry.groupBy("building_id", "entity_id").agg(
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("readings")
     )
+    per_entity = of_room_sensors(per_entity, params).select(
+        "building_id", "entity_id", "dwelling_id", "first_ts", "last_ts", "readings"
+    )
     w = Window.partitionBy("building_id", "dwelling_id")
     return per_entity.withColumn("sensors_in_dwelling", F.count(F.lit(1)).over(w))

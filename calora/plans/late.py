@@ -7,6 +7,8 @@ much as the months that it touches.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,19 @@ def _own_meter(telemetry: DataFrame, params: DataFrame) -> DataFrame:
     return telemetry.join(keys, ["building_id", "entity_id"]).withColumn("month", periods.month_label(F.col("ts")))
 
 
+def in_months(telemetry: DataFrame, months: list[str]) -> DataFrame:
+    """Only the readings of some months (``yyyy-MM``), as ranges that reach the scan; on a day-partitioned table also of ``day``."""
+    wanted = F.lit(False)
+    for month in months:
+        first = dt.date.fromisoformat(f"{month}-01")
+        after = (first + dt.timedelta(days=31)).replace(day=1)
+        within = (F.col("ts") >= periods.midnight(first)) & (F.col("ts") < periods.midnight(after))
+        if "day" in telemetry.columns:
+            within = within & (F.col("day") >= F.lit(first)) & (F.col("day") < F.lit(after))
+        wanted = wanted | within
+    return telemetry.where(wanted)
+
+
 def late_months(telemetry: DataFrame, params: DataFrame, since, until) -> DataFrame:
     """Whole-month savings of every building and month with a meter reading received in ``[since, until)``.
 
@@ -35,12 +50,10 @@ def late_months(telemetry: DataFrame, params: DataFrame, since, until) -> DataFr
     touched = (
         _own_meter(known.where(is_new), params)
         .groupBy("building_id", "month")
-        .agg(F.count("*").alias("new_readings"), F.min("ts").alias("earliest"), F.max("ts").alias("latest"))
+        .agg(F.count("*").alias("new_readings"))
         .checkpoint()
     )
-    span = touched.agg(F.to_date(F.trunc(F.min("earliest"), "month")), F.last_day(F.max("latest"))).first()
-    if span[0] is not None:
-        known = known.where((F.col("ts") >= periods.midnight(span[0])) & (F.col("ts") < F.date_add(F.lit(span[1]), 1)))
+    known = in_months(known, [row[0] for row in touched.select("month").distinct().collect()])  # bounded by the calendar
 
     def before(counter: str) -> Column:
         return usage.counter_range(F.when(~is_new, F.col(counter)))

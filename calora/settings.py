@@ -20,6 +20,15 @@ def use_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def _configured(spark: SparkSession) -> str | None:
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that ``spark.checkpoint.dir`` names, for small tables that outlive a session."""
+    return (_configured(spark) or checkpoint_root(spark)).rstrip("/")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, creating a private one only when none is set.
 
@@ -32,9 +41,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
-        "spark.checkpoint.dir", None
-    )
+    configured = _configured(spark)
     if not configured:
         if not sc.master.startswith("local"):
             raise RuntimeError(

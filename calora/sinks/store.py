@@ -7,9 +7,11 @@ that lists it, so a refresh that fails at any point leaves every old row in
 place, and a slice that comes out empty is listed without rows. One writer at
 a time may refresh a store.
 
-Files of replaced slices stay until the store is copied to a new folder with
-:func:`write_store`. Reads pass the declared schema, so ids such as ``000007``
-stay strings.
+Readers open only the runs that still hold a current slice, however many older
+ones there are. Nothing is ever deleted here; :func:`replaced_runs` lists the
+folders that no reader opens any more, with the time since when, for the
+retention rules of the storage. Reads pass the declared schema, so ids such as
+``000007`` stay strings.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ import re
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,14 +38,43 @@ def _slices(spark: SparkSession, path: str) -> DataFrame:
         return spark.createDataFrame([], SLICES)
 
 
+def _read_runs(spark: SparkSession, path: str, runs: list[str], schema: T.StructType) -> DataFrame:
+    """The rows of some runs; a run whose slices all came out empty has no folder."""
+    rows = f"{path.rstrip('/')}/rows"
+    try:
+        return spark.read.schema(schema).option("basePath", rows).parquet(f"{rows}/kpi_id=*/run={{{','.join(runs)}}}")
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """All current rows of the store."""
     current = _slices(spark, path).groupBy("kpi_id", "building_id").agg(F.max_by("run", "version").alias("run"))
+    runs = [row["run"] for row in current.select("run").distinct().collect()]
     stored = T.StructType([*schema.fields, T.StructField("run", T.StringType())])
-    rows = spark.read.schema(stored).parquet(f"{path.rstrip('/')}/rows")
+    rows = _read_runs(spark, path, runs, stored)
     return rows.join(current, ["kpi_id", "building_id", "run"], "left_semi").select(*schema.fieldNames())
 
 
+def replaced_runs(spark: SparkSession, path: str) -> DataFrame:
+    """``folder`` and ``replaced_at`` of every indicator's run whose slices were all replaced by later runs.
+
+    A reader that started before ``replaced_at`` may still need the folder, so
+    delete it only after the longest job has ended.
+    """
+    slices = _slices(spark, path)
+    if slices.isEmpty():
+        return spark.createDataFrame([], "folder string, replaced_at timestamp")
+    later = Window.partitionBy("kpi_id", "building_id").orderBy("version")
+    slices = slices.withColumn("written_at", F.col("_metadata.file_modification_time"))
+    slices = slices.withColumn("replaced_at", F.lead("written_at").over(later))
+    runs = slices.groupBy("kpi_id", "run").agg(F.max("replaced_at").alias("replaced_at"), F.bool_and(F.col("replaced_at").isNotNull()).alias("all"))
+    folder = F.concat(F.lit(f"{path.rstrip('/')}/rows/kpi_id="), "kpi_id", F.lit("/run="), "run")
+    return runs.where("all").select(folder.alias("folder"), "replaced_at")
+
+
 def _write_run(rows: DataFrame, slices: DataFrame, path: str, schema: T.StructType, version: int) -> None:
     run = uuid.uuid4().hex
     # A slice holds one row per period; rows are kept in order of building, dwelling (where there is one) and time.

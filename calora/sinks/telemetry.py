@@ -20,12 +20,15 @@ def ingest_telemetry(
     landing has a folder of its own, named by ``landing`` or else by a hash of
     its path. Loading the same landing again replaces its own rows only, so
     nothing is duplicated, and a later landing adds its late readings to the
-    day. A day's rows are split by size, so it gets few files.
+    day. A day's rows are split by size, so it gets few files. Each file is
+    sorted by entity, so a job that needs only the energy meters skips the row
+    groups that hold room sensors.
     """
     landing = landing or hashlib.sha256(landing_path.rstrip("/").encode()).hexdigest()[:16]
     raw = read_landing(spark, landing_path, channels)
     rows = to_indicator_schema(raw, channels, keep_received=True).withColumn("day", F.to_date("ts"))
     rows = rows.withColumn("landing", F.lit(landing)).hint("rebalance", "day")
+    rows = rows.sortWithinPartitions("day", "landing", "entity_id", "ts")
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -11,6 +11,8 @@ from calora import schemas
 from calora.sources.telemetry import DEFAULT_CHANNELS, to_indicator_schema
 
 DEFAULT_TIME_ZONE = "Europe/Madrid"
+# IANA names that Spark doesn't know, and zones with the same time.
+SAME_TIME = {"Factory": "UTC", "ROC": "Asia/Taipei"}
 
 
 def read_sites(spark: SparkSession, path: str) -> DataFrame:
@@ -21,7 +23,10 @@ def read_sites(spark: SparkSession, path: str) -> DataFrame:
 
 def with_time_zone(params: DataFrame, sites: DataFrame) -> DataFrame:
     """Add each building's ``time_zone``: the default where it is NULL, unknown or not listed."""
-    known = F.when(F.col("time_zone").isin(*sorted(available_timezones())), F.col("time_zone"))
+    names = sorted(available_timezones() - {"localtime"} - SAME_TIME.keys())
+    known = F.when(F.col("time_zone").isin(names), F.col("time_zone"))
+    for name, same in SAME_TIME.items():
+        known = known.when(F.col("time_zone") == name, same)
     zones = params.join(sites.select("building_id", "time_zone"), "building_id", "left")
     return zones.withColumn("time_zone", F.coalesce(known, F.lit(DEFAULT_TIME_ZONE)))
 

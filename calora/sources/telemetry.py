@@ -8,13 +8,13 @@ because buildings wire their boilers to different channels.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from calora import schemas
+from calora.sources.landing import read_checked
 
 # Default channel-to-meter mapping: channel 1 is the biomass boiler, channel 2 gas.
 DEFAULT_CHANNELS: Mapping[str, str] = {"biomass_meter": "thermal_1", "gas_meter": "thermal_2"}
@@ -47,19 +47,8 @@ def read_landing(
     channels: Mapping[str, str] = DEFAULT_CHANNELS,
     with_received: bool = True,
 ) -> DataFrame:
-    """Open landing Parquet with the declared schema, after checking that every file carries it.
-
-    The check reads only the files' footers; a missing or mistyped column in
-    any of them fails here, before a row is read. The table is then opened with the declared schema,
-    so no schema is inferred from the files, and rows are read only when an
-    action runs, by which time the projection has pruned unused columns.
-    """
-    required = raw_required(channels, with_received)
-    files = spark.read.schema(required).parquet(path).inputFiles()
-    with ThreadPoolExecutor(16) as pool:
-        for file, found in zip(files, pool.map(lambda f: spark.read.parquet(f).schema, files)):
-            schemas.check_columns(found, required, file)
-    return spark.read.schema(required).parquet(path)
+    """Open landing Parquet with the declared schema; files not seen before are checked first (see :mod:`calora.sources.landing`)."""
+    return read_checked(spark, path, raw_required(channels, with_received))
 
 
 def to_indicator_schema(

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from calora import schemas, settings
 from calora.operators.broadcast import bounded_broadcast, checked_dimension
 from calora.operators.running import cumulative_usage
-from calora.operators.selection import energy_meter_rows, meter_readings, sensor_rows
+from calora.operators.selection import energy_meter_rows, meter_readings, of_room_sensors
 from calora.plans import comfort, silo
 from calora.sources.telemetry import to_indicator_schema
 from calora.streaming import tables
@@ -113,7 +113,7 @@ def start_ingest(
 
 
 def _hourly_updates(landing: DataFrame, params: DataFrame) -> DataFrame:
-    rows = sensor_rows(to_indicator_schema(landing), params)
+    rows = of_room_sensors(to_indicator_schema(landing), params)
     return (
         rows.groupBy("building_id", "entity_id", "dwelling_id", F.date_trunc("hour", "ts").alias("hour_start"))
         .agg(F.avg("temperature").alias("temperature"), F.avg("humidity").alias("humidity"), F.avg("co2").alias("co2"))

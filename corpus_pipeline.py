@@ -22,8 +22,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are scored toxic."""
     model = toxicity.train_toxicity(docs, queries.table(spark, sf_dir, "labels").where(~queries.held_out()))
-    rows = docs.select(F.struct(*docs.columns).alias("doc_id"), "text")
-    return toxicity.score_toxicity(rows, model).where("predicted = 0").select("doc_id.*")
+    return docs.where(toxicity.toxicity_of(F.col("text"), model) < toxicity.TOXIC_SCORE)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
