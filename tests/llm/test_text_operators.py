@@ -307,8 +307,8 @@ def test_queries_give_the_tables_own_digests(spark, sf0001):
 
 def test_every_toxic_word_is_learned(spark):
     # Made-up insults: 400 words that share no text, each in two labelled documents.
-    insults = sorted({words(seed, 1) for seed in range(450)})[:400]
     fill = [words(1000 + k, 3) for k in range(30)]
+    insults = sorted({words(seed, 1) for seed in range(450)} - set(" ".join(fill).split()))[:400]
     texts = [f"{fill[k % 30]} {insult} {fill[(k + copy) % 30]}" for k, insult in enumerate(insults) for copy in (1, 2)]
     texts += [" ".join(fill[k % 30] for k in (n, n // 30, n // 5)) for n in range(2400)]
     labels = spark.createDataFrame([(k, int(k <= 800)) for k in range(1, len(texts) + 1)], "doc_id long, toxic int")
