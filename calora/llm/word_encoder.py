@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import os
+import threading
+import time
 from array import array
 from functools import lru_cache
+from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +17,11 @@ import pyarrow.compute as pc
 ROWS = 2000
 #: Bytes that a Python worker spends on remembered words, and the longest word (in characters) that it remembers.
 REMEMBERED_BYTES = 96 << 20
+#: Seconds without use after which remembered words are forgotten, so that a worker leaves the memory to its next stage.
+IDLE_SECONDS = 2
 LONGEST = 48
-#: What a remembered word takes beside its text and its ids.
-_ENTRY = 200
+#: What a remembered word takes beside its text and its ids: Python's objects and the dictionary's place.
+_ENTRY = 350
 #: Punctuation that never joins a letter or digit before it; ``|`` and ``>`` could end a special token.
 _MARKS = r"([\p{L}\p{N}])([!-&(-/:;<=?@\[-`{}~])"
 
@@ -45,6 +50,24 @@ def _tokenizer(definition: bytes):
     return Tokenizer.from_buffer(definition)
 
 
+_memories: WeakSet[Remembered] = WeakSet()
+
+
+@lru_cache(maxsize=1)
+def _start_watch() -> None:
+    """Start the thread that clears memories which were not used since it last looked."""
+
+    def watch() -> None:
+        while True:
+            time.sleep(IDLE_SECONDS)
+            for memory in list(_memories):
+                if not memory.in_use:
+                    memory.forget()
+                memory.in_use = False
+
+    threading.Thread(target=watch, daemon=True).start()
+
+
 class Remembered:
     """Results for words met before, in about ``REMEMBERED_BYTES`` at most.
 
@@ -53,9 +76,16 @@ class Remembered:
     """
 
     def __init__(self):
+        self.forget()
+        self.in_use = True
+        _memories.add(self)
+        _start_watch()
+
+    def forget(self) -> None:
         self.new, self.old, self.used = {}, {}, 0
 
     def get(self, word: str):
+        self.in_use = True
         found = self.new.get(word)
         if found is None and self.old:
             found = self.old.get(word)

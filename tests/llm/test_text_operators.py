@@ -3,6 +3,7 @@
 import hashlib
 import os
 import tempfile
+import time
 import zlib
 
 import numpy as np
@@ -332,7 +333,16 @@ def test_remembered_words_stay_within_their_bytes(monkeypatch):
         memory.keep(f"word{k}", k, 8)
         assert memory.get("word0") == 0  # common words stay
         memory.keep("字" * 2_000, k, 8)
-    assert len(memory.new) + len(memory.old) < 600 and memory.get("字" * 2_000) is None
+    assert 0 < len(memory.new) + len(memory.old) < 600 and memory.get("字" * 2_000) is None
+    memory.forget()
+    assert memory.get("word0") is None
+
+
+def test_unused_words_are_forgotten():
+    memory = word_encoder.Remembered()
+    memory.keep("word", 1, 8)
+    time.sleep(3 * word_encoder.IDLE_SECONDS)
+    assert not memory.new and not memory.old
 
 
 def test_words_are_encoded_as_in_their_texts(tokenizer):
