@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 #: Rows encoded at once.
 ROWS = 2000
 #: Bytes that a Python worker spends on remembered words, and the longest word (in characters) that it remembers.
-REMEMBERED_BYTES = 96 << 20
+REMEMBERED_BYTES = 128 << 20
 #: Seconds without use after which remembered words are forgotten, so that a worker leaves the memory to its next stage.
 IDLE_SECONDS = 2
 LONGEST = 48
