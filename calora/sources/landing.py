@@ -56,7 +56,7 @@ def _check_new(spark: SparkSession, files: list[str], required: T.StructType, so
     absent = {f.name: F.col(f.name) == F.expr(_ABSENT[f.dataType]) for f in required}
     rows = spark.read.schema(marked).parquet(*files).where(reduce(or_, absent.values()))
     flags = (F.coalesce(c, F.lit(False)).alias(name) for name, c in absent.items())
-    bad = rows.agg(F.min(F.struct(F.input_file_name().alias("file"), *flags))).first()[0]
+    bad = rows.select(F.struct(F.col("_metadata.file_path").alias("file"), *flags).alias("bad")).agg(F.min("bad")).first()[0]
     if bad:
         names = ", ".join(name for name in absent if bad[name])
         raise schemas.SchemaMismatch(f"{bad['file']}: missing column {names}")
