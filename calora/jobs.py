@@ -2,9 +2,9 @@
 
 Each function takes a session and the folder holding the tables
 (``telemetry.parquet``, ``building_params.parquet``, ``building_kpi.parquet``,
-``dwelling_kpi.parquet``, ``building_sites.parquet``) and returns a lazy DataFrame. Run dates and ranges
-are keyword arguments; the defaults are the portfolio's example dates and the
-jobs never read the clock.
+``dwelling_kpi.parquet``, ``building_sites.parquet``, ``meter_archive.parquet``)
+and returns a lazy DataFrame. Run dates and ranges are keyword arguments; the
+defaults are the portfolio's example dates and the jobs never read the clock.
 """
 
 from __future__ import annotations
@@ -17,12 +17,12 @@ from calora import schemas, settings
 from calora.functions.periods import as_date
 from calora.operators.broadcast import checked_dimension
 from calora.operators import calendar, quality, selection, sketches, usage
-from calora.plans import anomaly, comfort, forecast, late, nightly, overview, refresh, savings, silence, silo
+from calora.plans import anomaly, comfort, forecast, late, measured, nightly, overview, refresh, savings, silence, silo
 from calora.sinks import export, layout, store
 from calora.sinks import telemetry as telemetry_table
 from calora.sources.params import load_params, read_building_params, resolve_params
 from calora.sources.sites import read_sites, wired_telemetry, with_time_zone
-from calora.sources.telemetry import read_landing, scan_telemetry, to_indicator_schema
+from calora.sources.telemetry import read_landing, scan_meter_archive, scan_telemetry, to_indicator_schema
 
 # Example run dates used when none is given.
 MONTHLY_AS_OF = "2024-02-10"
@@ -53,6 +53,12 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return telemetry, params
 
 
+def _all_meters(spark: SparkSession, data_dir: str, telemetry: DataFrame, params: DataFrame) -> DataFrame:
+    """Readings of each building's energy meter and of those that it replaced."""
+    archive = scan_meter_archive(spark, table_path(data_dir, "meter_archive"))
+    return selection.energy_meter_rows(telemetry, params).unionByName(archive)
+
+
 # Sources -------------------------------------------------------------------
 
 def telemetry_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,6 +206,12 @@ def co2_saving_history(
     return savings.co2_saving_history(spark, telemetry, params, runs)
 
 
+def measured_saving(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metered energy use per building and month against the same month a year earlier, old meters included."""
+    telemetry, params = _inputs(spark, data_dir)
+    return measured.measured_saving(_all_meters(spark, data_dir, telemetry, params))
+
+
 # Silo ----------------------------------------------------------------------
 
 def cumulative_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -469,6 +481,6 @@ def discomfort_forecast(spark: SparkSession, data_dir: str, threshold_pct=ALARM_
 
 
 def meter_anomaly_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Meter days flagged as resets, reboots, stuck counters or outlying usage."""
+    """Days on which a building's meter, or one that it replaced, was reset, rebooted, stuck or far above its usual use."""
     telemetry, params = _inputs(spark, data_dir)
-    return anomaly.meter_anomaly_days(telemetry, params)
+    return anomaly.meter_anomaly_days(_all_meters(spark, data_dir, telemetry, params))

@@ -1,19 +1,16 @@
 """Abnormal meter days: resets, reboots, stuck counters and outlying usage.
 
-Readings are first reduced, per building, counter and hour, to the hour's
-first, last, lowest and highest value (``min_by``/``max_by`` and ``min``/``max``
-aggregate partially on the map side, so a meter sending a large share of all
-readings is collapsed before the shuffle). The ordered checks then run over
-that hourly series, at most 24 rows per day:
+The readings are reduced to one row per meter, day and counter first (see
+:mod:`calora.operators.counters`); all checks run on those rows:
 
-- ``reset``: the counter drops to a lower, non-zero value (meter replacement),
-  within an hour or from one hour's last reading to the next hour's first;
-- ``reboot``: a reading of exactly 0.0 while the day has positive readings;
-- ``stuck``: several readings and no change at all;
-- ``outlier``: usage above the median plus ``k`` times the median absolute
-  deviation of the same building, counter and season.
-
-Only flagged days are returned, one row per building, day and counter.
+- ``reset``: the counter fell to a lower, non-zero value (meter replacement),
+  within the day or since the last reading before it;
+- ``reboot``: it read exactly 0.0, though it had counted before or did so that day;
+- ``stuck``: several readings without any change, and either the building uses
+  energy on most days of that month, or the counter later jumped by more than a
+  day's use to catch up. Days without heating are neither;
+- ``outlier``: several times the use of a working day in that month or in the
+  months beside it, so the first cold days of autumn aren't flagged.
 """
 
 from __future__ import annotations
@@ -21,76 +18,77 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from calora.functions import comfort as comfort_fn
-from calora.operators.selection import energy_meter_rows
+from calora.operators.counters import counter_days, rise
 
-MAD_FACTOR = 6.0
+#: An outlier uses more than so many times a usual working day.
+TIMES_USUAL = 3.0
+#: From this share of days with use on, a month's days without use need an explanation.
+STEADY_SHARE = 0.8
 
+_SERIES = ("building_id", "entity_id", "counter")
 
-def _flags(rows: DataFrame, counter: str, label: str) -> DataFrame:
-    v = F.col(counter)
-    positive = F.when(v != 0.0, v)
-    positive_ts = F.when(positive.isNotNull(), F.col("ts"))
-    hourly = rows.where(v.isNotNull()).groupBy(
-        "building_id", "day", F.date_trunc("hour", "ts").alias("hour")
-    ).agg(
-        F.min_by(positive, positive_ts).alias("first"),
-        F.max_by(positive, positive_ts).alias("last"),
-        F.min(v).alias("low"),
-        F.max(v).alias("high"),
-        F.count(v).alias("n"),
-    )
-    prev_last = F.lag("last").over(Window.partitionBy("building_id").orderBy("hour"))
-    drop = (F.col("first") < prev_last) | (F.col("last") < F.col("first"))
-    marked = hourly.select("building_id", "day", "low", "high", "n", F.coalesce(drop, F.lit(False)).alias("drop"))
-    return marked.groupBy("building_id", "day").agg(
-        F.lit(label).alias("counter"),
-        (F.max("high") - F.min("low")).alias("usage_kwh"),
-        F.sum("n").alias("readings"),
-        F.max(F.col("drop").cast("int")).alias("_drop"),
-        F.max((F.col("low") == 0.0).cast("int")).alias("_zero"),
-        F.max("high").alias("_max"),
-    )
 
+def _with_usual_use(days: DataFrame) -> DataFrame:
+    """Add what a counter's days are compared with.
 
-def meter_anomaly_days(telemetry: DataFrame, params: DataFrame, mad_factor: float = MAD_FACTOR) -> DataFrame:
-    rows = energy_meter_rows(telemetry, params).withColumn("day", F.to_date("ts"))
-    daily = _flags(rows, "biomass_meter", "biomass").unionByName(_flags(rows, "gas_meter", "gas"))
-    bounds = params.select("building_id", "summer_after_doy", "summer_before_doy")
-    daily = daily.join(bounds, "building_id").withColumn(
-        "season", comfort_fn.season_of(F.col("day"))
-    )
-    keys = ["building_id", "counter", "season"]
-    med = daily.where(F.col("usage_kwh").isNotNull()).groupBy(*keys).agg(
-        F.percentile_approx("usage_kwh", 0.5, 10_000).alias("median_kwh")
-    )
-    dev = daily.join(med, keys).groupBy(*keys).agg(
-        F.percentile_approx(F.abs(F.col("usage_kwh") - F.col("median_kwh")), 0.5, 10_000).alias("mad_kwh")
+    ``usual_kwh`` is the median use of the days with use in the same calendar
+    month, ``active_share`` their share, and ``season_kwh`` the highest median
+    of that month and the two beside it. Windows over the daily rows keep this
+    to the one pass over the readings.
+    """
+    used = F.when(F.col("readings") >= 2, F.col("used_kwh"))
+    by_month = Window.partitionBy(*_SERIES, "month")
+    medians = F.collect_set(F.struct("month", "usual_kwh")).over(Window.partitionBy(*_SERIES))
+    near = F.filter("medians", lambda m: F.pmod(m["month"] - F.col("month") + 1, F.lit(12)) <= 2)
+    return (
+        days.withColumn("month", F.month("day"))
+        .withColumns(
+            {
+                "usual_kwh": F.percentile_approx(F.when(used > 0, used), 0.5, 1_000).over(by_month),
+                "active_share": F.avg((used > 0).cast("int")).over(by_month),
+            }
+        )
+        .withColumn("medians", medians)
+        .withColumn("season_kwh", F.array_max(F.transform(near, lambda m: m["usual_kwh"])))
     )
-    stats = med.join(dev, keys)
-    j = daily.join(stats, keys, "left")
-    reset = F.col("_drop") == 1
-    reboot = (F.col("_zero") == 1) & (F.col("_max") > 0)
-    stuck = (F.col("readings") >= 2) & (F.col("usage_kwh") == 0) & (F.col("median_kwh") > 0)
-    outlier = F.col("usage_kwh") > F.col("median_kwh") + F.lit(mad_factor) * F.greatest(
-        F.col("mad_kwh"), F.lit(1e-9)
+
+
+def meter_anomaly_days(meter_rows: DataFrame, times_usual: float = TIMES_USUAL) -> DataFrame:
+    """Flagged days only, one row per building, meter, day and counter.
+
+    ``usual_kwh`` is the median use of the days with use in the same calendar
+    month, NULL if there are none. Repeated rows change nothing.
+    """
+    by_day = Window.partitionBy(*_SERIES).orderBy("day")
+    before = F.last("last", ignorenulls=True).over(by_day.rowsBetween(Window.unboundedPreceding, -1))
+    still = (F.col("readings") >= 2) & (F.col("largest_rise") == 0) & ~F.col("fell")
+    overnight = F.coalesce(rise(F.col("before.kwh"), F.col("first.kwh")), F.lit(0.0))
+    # A counter that catches up does so from one reading to the next; on a day of heavy use, every reading is higher.
+    at_once = F.greatest("largest_rise", "overnight")
+    jump = F.when(at_once > 0, F.when(at_once * 2 > F.col("overnight") + F.col("used_kwh"), at_once).otherwise(0.0))
+    next_jump = F.first("jump", ignorenulls=True).over(by_day.rowsBetween(1, Window.unboundedFollowing))
+    series = (
+        _with_usual_use(counter_days(meter_rows))
+        .withColumn("before", before)
+        .withColumn("overnight", overnight)
+        .withColumn("jump", jump)
+        .withColumn("next_jump", next_jump)
     )
 
-    def flag(c: Column) -> Column:
-        return F.coalesce(c, F.lit(False))
+    def flag(condition: Column) -> Column:
+        return F.coalesce(condition, F.lit(False))
 
-    out = j.select(
+    expected = (F.col("active_share") >= STEADY_SHARE) | (F.col("next_jump") > F.col("season_kwh"))
+    return series.select(
         "building_id",
+        "entity_id",
         "day",
         "counter",
-        "season",
-        "usage_kwh",
+        "used_kwh",
+        "usual_kwh",
         "readings",
-        "median_kwh",
-        "mad_kwh",
-        flag(reset).alias("reset"),
-        flag(reboot).alias("reboot"),
-        flag(stuck).alias("stuck"),
-        flag(outlier).alias("outlier"),
-    )
-    return out.where(F.col("reset") | F.col("reboot") | F.col("stuck") | F.col("outlier"))
+        flag(F.col("fell") | (F.col("first.kwh") < F.col("before.kwh"))).alias("reset"),
+        flag((F.col("zeros") > 0) & ((F.col("readings") > 0) | F.col("before").isNotNull())).alias("reboot"),
+        flag(still & expected).alias("stuck"),
+        flag(F.col("used_kwh") > times_usual * F.col("season_kwh")).alias("outlier"),
+    ).where("reset OR reboot OR stuck OR outlier")

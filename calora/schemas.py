@@ -77,6 +77,9 @@ BUILDING_PARAMS = T.StructType(
     ]
 )
 
+# Readings of meters that have since been replaced.
+METER_ARCHIVE = T.StructType([RAW_TELEMETRY[name] for name in ("building_id", "entity_id", "ts", "thermal_1", "thermal_2")])
+
 # Where each building stands, and its boilers' meter channels.
 BUILDING_SITES = T.StructType(
     [

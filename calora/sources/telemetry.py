@@ -77,3 +77,10 @@ def scan_telemetry(
 ) -> DataFrame:
     """Telemetry in the indicator schema, one row per landing row, repeats kept."""
     return to_indicator_schema(read_landing(spark, path, channels, with_received=False), channels)
+
+
+def scan_meter_archive(spark: SparkSession, path: str) -> DataFrame:
+    """Readings of meters that have since been replaced, in the columns of the indicator schema that they fill."""
+    rows = read_checked(spark, path, schemas.METER_ARCHIVE)
+    meters = (nan_to_null(F.col(channel)).alias(name) for name, channel in DEFAULT_CHANNELS.items())
+    return rows.select("building_id", "entity_id", "ts", *meters)

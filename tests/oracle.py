@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ("telemetry", "building_params", "building_kpi", "dwelling_kpi", "building_sites")
+TABLES = ("telemetry", "building_params", "building_kpi", "dwelling_kpi", "building_sites", "meter_archive")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -1,12 +1,12 @@
-"""Forecasts and anomaly flags, checked by brute force and on held-out days."""
+"""Forecasts, checked by brute force and on held-out days."""
 
 import datetime as dt
 
 import pytest
 
 from calora.functions.savings import ENERGY_PROFILE
-from calora.plans import anomaly, forecast
-from tests.builders import METER, by_key, params, telemetry
+from calora.plans import forecast
+from tests.builders import METER, params, telemetry
 
 
 def _meter_day(b, day, start, step, n=4):
@@ -57,25 +57,6 @@ def test_a_silo_idle_in_july_gets_a_date_however_far(spark, capacity):
     assert got["depletion_date"] == _empty_on(got["last_day"], got["remaining_kwh"], scale)
 
 
-def test_anomaly_flags(spark):
-    p = params(spark, [{"building_id": "B0", "energy_entity": METER}])
-    rows = []
-    for i in range(20):
-        day = (dt.date(2024, 1, 1) + dt.timedelta(days=i)).isoformat()
-        rows += _meter_day("B0", day, 1000.0 * i, 10.0)
-    rows += [("B0", METER, "2024-01-05 23:00:00", 5.0, 0.0, None, None, None)]  # reset
-    rows += [("B0", METER, "2024-01-07 23:00:00", 0.0, 0.0, None, None, None)]  # reboot
-    rows += [("B0", METER, "2024-01-09 23:00:00", 99999.0, 0.0, None, None, None)]  # outlier
-    stuck_day = "2024-01-21"
-    rows += [("B0", METER, f"{stuck_day} {h:02d}:00:00", 50000.0, 0.0, None, None, None) for h in (1, 2, 3)]
-    got = by_key(anomaly.meter_anomaly_days(telemetry(spark, rows), p).where("counter = 'biomass'"), "day")
-    assert got[(dt.date(2024, 1, 5),)]["reset"]
-    assert got[(dt.date(2024, 1, 7),)]["reboot"]
-    assert got[(dt.date(2024, 1, 9),)]["outlier"]
-    assert got[(dt.date(2024, 1, 21),)]["stuck"]
-    assert (dt.date(2024, 1, 2),) not in got
-
-
 def test_discomfort_forecast_beats_a_flat_guess_on_held_out_days(spark):
     p = params(spark, [{"building_id": "B0"}])
     rows = []

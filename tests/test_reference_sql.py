@@ -6,7 +6,7 @@ import pytest
 
 from calora import jobs
 from calora.operators import reference_sql as op_sql
-from calora.plans import comfort_sql, overview_sql, savings_sql, silo_sql, upkeep_sql
+from calora.plans import comfort_sql, measured_sql, overview_sql, savings_sql, silo_sql, upkeep_sql
 from calora.sources import reference_sql as src_sql
 from tests.conftest import data_dir
 from tests.oracle import assert_same_rows, duck
@@ -35,6 +35,7 @@ CASES = {
     "portfolio_monthly_saving": savings_sql.PORTFOLIO_MONTHLY_SAVING_SQL,
     "energy_saving_history": savings_sql.ENERGY_SAVING_HISTORY_SQL,
     "co2_saving_history": savings_sql.CO2_SAVING_HISTORY_SQL,
+    "measured_saving": measured_sql.MEASURED_SAVING_SQL,
     "monthly_comfort_summary": comfort_sql.MONTHLY_COMFORT_SUMMARY_SQL,
     "cumulative_usage": silo_sql.CUMULATIVE_USAGE_SQL,
     "silo_autonomy": silo_sql.SILO_AUTONOMY_SQL,
