@@ -87,16 +87,16 @@ def discomfort_forecast(
     daily = flags.groupBy("building_id", "dwelling_id", "day").agg(
         F.count(F.lit(1)).alias("obs"), F.sum("discomfort").alias("hours")
     )
-    w7 = Window.partitionBy("building_id", "dwelling_id").orderBy(F.unix_date("day")).rangeBetween(-6, 0)
-    basis = daily.select(
+    by_day = Window.partitionBy("building_id", "dwelling_id").orderBy(F.unix_date("day"))
+    week, tomorrow = by_day.rangeBetween(-6, 0), by_day.rangeBetween(1, 1)
+    out = daily.select(
         "building_id",
         "dwelling_id",
         F.date_add("day", 1).alias("day"),
-        (F.lit(blend) * F.col("hours") + F.lit(1 - blend) * F.avg("hours").over(w7)).alias("predicted_hours"),
-        (F.lit(blend) * F.col("obs") + F.lit(1 - blend) * F.avg("obs").over(w7)).alias("expected_hours"),
+        (F.lit(blend) * F.col("hours") + F.lit(1 - blend) * F.avg("hours").over(week)).alias("predicted_hours"),
+        (F.lit(blend) * F.col("obs") + F.lit(1 - blend) * F.avg("obs").over(week)).alias("expected_hours"),
+        F.max("hours").over(tomorrow).cast("bigint").alias("actual_hours"),
     )
-    actual = daily.select("building_id", "dwelling_id", "day", F.col("hours").cast("bigint").alias("actual_hours"))
-    out = basis.join(actual, ["building_id", "dwelling_id", "day"], "left")
     pct = F.try_divide(F.col("predicted_hours"), F.col("expected_hours")) * F.lit(100.0)
     return out.select(
         "building_id",
