@@ -28,6 +28,16 @@ EVIDENCE = 60
 #: Pages' worth of trust in the wider level when a host's or suffix's prior is smoothed.
 SMOOTHING = 5.0
 UNKNOWN = "und"
+#: The two-letter codes of ISO 639-1.
+TWO_LETTER_CODES = """
+aa ab ae af ak am an ar as av ay az ba be bg bi bm bn bo br bs ca ce ch co cr cs cu cv cy da de dv dz ee el en eo es et
+eu fa ff fi fj fo fr fy ga gd gl gn gu gv ha he hi ho hr ht hu hy hz ia id ie ig ii ik io is it iu ja jv ka kg ki kj kk
+kl km kn ko kr ks ku kv kw ky la lb lg li ln lo lt lu lv mg mh mi mk ml mn mr ms mt my na nb nd ne ng nl nn no nr nv ny
+oc oj om or os pa pi pl ps pt qu rm rn ro ru rw sa sc sd se sg si sk sl sm sn so sq sr ss st su sv sw ta te tg th ti tk
+tl tn to tr ts tt tw ty ug uk ur uz ve vi vo wa wo xh yi yo za zh zu
+""".split()
+#: ISO 639-3 codes of written languages without a two-letter code.
+THREE_LETTER_CODES = "arz ast bho ceb chr ckb fil gsw haw hsb ilo lij mai nds nso pap sat scn tpi war yue".split()
 _CHUNK = 1 << 20
 
 
@@ -173,6 +183,16 @@ def page_text(html: Column) -> Column:
     return F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", " ")
 
 
+def language_code(tag: Column) -> Column:
+    """Lower-case language code of a tag such as ``en-GB``; empty if it names no listed language.
+
+    A model grows with the number of declared codes, and corpora hold thousands
+    of mistyped and made-up ones; pages with those count as undeclared.
+    """
+    code = F.lower(F.regexp_extract(tag, r"^\s*([A-Za-z]{2,3})(?![A-Za-z0-9])", 1))
+    return F.when(code.isin(TWO_LETTER_CODES + THREE_LETTER_CODES), code).otherwise("")
+
+
 def declared_language(html: Column) -> Column:
-    """Primary language of the root element's ``lang`` attribute; empty without one."""
-    return F.lower(F.regexp_extract(html, r"(?i)<html\b[^>]*?\blang\s*=\s*[\"']?([a-z]{2,3})\b", 1))
+    """Language code of the root element's ``lang`` attribute; empty without one."""
+    return language_code(F.regexp_extract(html, r"(?i)<html\b[^>]*?\blang\s*=\s*[\"']?([a-z]{2,3})\b", 1))

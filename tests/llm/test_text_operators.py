@@ -290,6 +290,16 @@ def test_rarely_declared_languages_are_learned(spark):
     assert {r["id"]: r["language"] for r in got} == {r[0]: r[3] for r in rows}
 
 
+def test_made_up_language_codes_count_as_undeclared(spark):
+    # Made-up tags: real ones among thousands of others.
+    tags = ["en-GB", " DE ", "zh_Hant", "ast", None, "", "english", "e", *(f"x{k}" for k in range(5000))]
+    rows = spark.createDataFrame([(k, tag, f"some text {k}") for k, tag in enumerate(tags)], "id long, tag string, text string")
+    pages = rows.select("id", "text", F.lit("a.example.com").alias("host"), language_id.language_code(F.col("tag")).alias("declared"))
+    model = language_id.train_languages(pages)
+    assert model.languages == ("ast", "de", "en", "zh")
+    assert language_id.identify_languages(pages, model).count() == len(tags)
+
+
 def test_queries_give_the_tables_own_digests(spark, sf0001):
     read = queries.token_file_index(spark, sf0001).orderBy("doc_id").limit(1).first()
     from tokenizers import Tokenizer
