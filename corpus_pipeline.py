@@ -14,7 +14,8 @@ from calora.llm import decontaminate, language_id, minhash_dedup, queries, segme
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose text is in no readable language."""
-    pages = docs.select(F.struct(*docs.columns).alias("id"), "text", F.col("source").alias("host"), F.lower("lang").alias("declared"))
+    declared = language_id.language_code(F.col("lang")).alias("declared")
+    pages = docs.select(F.struct(*docs.columns).alias("id"), "text", F.col("source").alias("host"), declared)
     found = language_id.identify_languages(pages, language_id.train_languages(pages))
     return found.where(F.col("language") != language_id.UNKNOWN).select("id.*")
 
