@@ -445,7 +445,7 @@ def hourly_temperature_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 def active_sensors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct room sensors and exact readings per building and day."""
     telemetry, params = _inputs(spark, data_dir)
-    return sketches.active_sensors(selection.sensor_rows(telemetry, params))
+    return sketches.active_sensors(telemetry, params)
 
 
 def building_overview(

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from calora.functions import periods
+from calora.operators.selection import of_room_sensors
 
 # Rank accuracy of the quantile sketch: the rank error is at most n / ACCURACY.
 QUANTILE_ACCURACY = 10_000
-# Relative standard deviation of the distinct-count sketch (HyperLogLog++).
-DISTINCT_RSD = 0.01
+# Base-2 logarithm of the distinct-count sketch's size (HyperLogLog): a relative standard deviation of 0.8 %.
+DISTINCT_LOG_SIZE = 14
 
 
 def temperature_quantiles(hourly: DataFrame, probabilities=(0.1, 0.5, 0.9)) -> DataFrame:
@@ -31,9 +32,19 @@ def temperature_quantiles(hourly: DataFrame, probabilities=(0.1, 0.5, 0.9)) -> D
     return agg.select("building_id", "month", "n", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
 
 
-def active_sensors(sensor_rows: DataFrame) -> DataFrame:
-    """Approximate distinct room sensors and exact readings per building and UTC day."""
-    return sensor_rows.groupBy("building_id", F.to_date("ts").alias("day")).agg(
-        F.approx_count_distinct("entity_id", DISTINCT_RSD).alias("sensors"),
-        F.count(F.lit(1)).alias("readings"),
+def active_sensors(readings: DataFrame, params: DataFrame | None = None) -> DataFrame:
+    """Approximate distinct room sensors and exact readings per building and UTC day.
+
+    With ``params``, only entities that match their building's pattern count.
+    Readings are first counted per entity and day, so only these counts are
+    shuffled and matched. The sketch takes a few bytes per sensor while a
+    building has few of them, so many buildings and days fit into a task.
+    """
+    days = readings.groupBy("building_id", "entity_id", F.to_date("ts").alias("day")).agg(F.count(F.lit(1)).alias("readings"))
+    if params is not None:
+        days = of_room_sensors(days, params)
+    entity = F.concat("entity_id", F.lit("."))  # the sketch would pass over an empty id
+    return days.groupBy("building_id", "day").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg(entity, DISTINCT_LOG_SIZE)).alias("sensors"),
+        F.sum("readings").alias("readings"),
     )

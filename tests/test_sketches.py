@@ -55,3 +55,11 @@ def test_active_sensor_counts_are_close_to_exact(spark):
         exact = 40 + 30 * day
         assert abs(r["sensors"] - exact) <= 0.05 * exact
         assert r["readings"] == 3 * exact
+
+
+def test_distinct_counts_take_little_memory_per_building_and_day(spark):
+    rows = [(f"{b:06d}", e, dt.datetime(2024, 2, 1, 5)) for b in range(20) for e in ("", "a", "b", "b")]
+    counts = active_sensors(spark.createDataFrame(rows, "building_id string, entity_id string, ts timestamp"))
+    assert {(r["sensors"], r["readings"]) for r in counts.collect()} == {(3, 4)}
+    # Registers of a fixed size would take kilobytes for every building and day.
+    assert "approx_count_distinct" not in counts._jdf.queryExecution().toString()
