@@ -20,3 +20,14 @@ def hourly_means(readings: DataFrame) -> DataFrame:
     return readings.groupBy(
         "building_id", "entity_id", periods.hour_start(F.col("ts")).alias("hour_start")
     ).agg(*[F.avg(g).alias(g) for g in GAUGES])
+
+
+def hourly_sums(readings: DataFrame) -> DataFrame:
+    """Sum and number of each gauge's values per building, entity and UTC hour, to be added up later."""
+    sums = [c for g in GAUGES for c in (F.sum(g).alias(f"{g}_sum"), F.count(g).alias(f"{g}_count"))]
+    return readings.groupBy("building_id", "entity_id", periods.hour_start(F.col("ts")).alias("hour_start")).agg(*sums)
+
+
+def means_of_sums(parts: DataFrame, *keys: str) -> DataFrame:
+    """Means per ``keys`` over rows of :func:`hourly_sums` that count different readings."""
+    return parts.groupBy(*keys).agg(*[F.try_divide(F.sum(f"{g}_sum"), F.sum(f"{g}_count")).alias(g) for g in GAUGES])

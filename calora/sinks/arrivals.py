@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from calora.functions import periods
-from calora.operators.climate import GAUGES
+from calora.operators.climate import GAUGES, hourly_sums
 
 SPANS = "since timestamp, until timestamp, version long, run string"
 METER_DAYS = (
@@ -58,8 +58,7 @@ def _meter_days(readings: DataFrame) -> DataFrame:
 
 def _sensor_hours(readings: DataFrame) -> DataFrame:
     sensors = readings.where(F.coalesce(*GAUGES).isNotNull() | F.coalesce("biomass_meter", "gas_meter").isNull())
-    sums = [c for g in GAUGES for c in (F.sum(g).alias(f"{g}_sum"), F.count(g).alias(f"{g}_count"))]
-    return sensors.groupBy("building_id", "entity_id", periods.hour_start(F.col("ts")).alias("hour_start")).agg(*sums)
+    return hourly_sums(sensors)
 
 
 def keep_span(readings: DataFrame, path: str, since, until) -> None:

@@ -1,12 +1,13 @@
 """Streaming telemetry jobs.
 
 Landing files are read as a stream with the declared landing schema. Late
-readings are never dropped: the aggregations keep no watermark, so their state
-holds one entry per result row (an hour per sensor, a day per building), which
-is the size of the result itself rather than of the readings; on a cluster use
-the RocksDB state store provider so that state lives on local disk rather than
-the JVM heap. Each job keeps its progress and state in ``checkpoint_path``;
-stopping and restarting resumes from there without loss or double counting.
+readings are never dropped. The hourly and comfort jobs keep no state: each
+micro-batch logs its own sums and counts per sensor and hour, which add up when
+the log is read. The daily meter jobs keep one state entry per building and
+day, without a watermark; on a cluster use the RocksDB state store provider so
+that it lives on local disk rather than the JVM heap. Each job keeps its
+progress and state in ``checkpoint_path``; stopping and restarting resumes from
+there without loss or double counting.
 Results go to change logs (see :mod:`calora.streaming.tables`); the
 ``current_*`` readers give the up-to-date tables.
 """
@@ -20,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from calora import schemas, settings
 from calora.operators.broadcast import bounded_broadcast, checked_dimension
+from calora.operators.climate import GAUGES, hourly_sums, means_of_sums
 from calora.operators.running import cumulative_usage
 from calora.operators.selection import energy_meter_rows, meter_readings, of_room_sensors
 from calora.plans import comfort, silo
@@ -32,13 +34,13 @@ HOURLY_SCHEMA = T.StructType(
         T.StructField("entity_id", T.StringType()),
         T.StructField("dwelling_id", T.StringType()),
         T.StructField("hour_start", T.TimestampType()),
-        T.StructField("temperature", T.DoubleType()),
-        T.StructField("humidity", T.DoubleType()),
-        T.StructField("co2", T.DoubleType()),
+        *[T.StructField(f"{g}_sum", T.DoubleType()) for g in GAUGES],
+        *[T.StructField(f"{g}_count", T.LongType()) for g in GAUGES],
+        T.StructField(tables.ATTEMPT_COLUMN, T.LongType()),
         T.StructField("day", T.DateType()),
     ]
 )
-HOURLY_KEYS = ("building_id", "entity_id", "hour_start")
+HOURLY_KEYS = ("building_id", "entity_id", "dwelling_id", "hour_start")
 
 DAILY_USAGE_SCHEMA = T.StructType(
     [
@@ -112,13 +114,24 @@ def start_ingest(
     return _trigger(writer, available_now).start()
 
 
-def _hourly_updates(landing: DataFrame, params: DataFrame) -> DataFrame:
-    rows = of_room_sensors(to_indicator_schema(landing), params)
-    return (
-        rows.groupBy("building_id", "entity_id", "dwelling_id", F.date_trunc("hour", "ts").alias("hour_start"))
-        .agg(F.avg("temperature").alias("temperature"), F.avg("humidity").alias("humidity"), F.avg("co2").alias("co2"))
-        .withColumn("day", F.to_date("hour_start"))
-    )
+def _hourly_parts(batch: DataFrame, params: DataFrame) -> DataFrame:
+    """What one micro-batch adds to the sums and counts of each room sensor's hours."""
+    return of_room_sensors(hourly_sums(batch), params).withColumn("day", F.to_date("hour_start"))
+
+
+def _hourly_means(log: DataFrame) -> DataFrame:
+    """Hourly means over all micro-batches in a log of their sums and counts.
+
+    Few rows of a log share an hour, so they are dealt out before they are added
+    up, to a fixed number of tasks, each of which holds a small part of the hours.
+    """
+    tasks = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return means_of_sums(tables.once_per_batch(log).repartition(tasks, *HOURLY_KEYS), *HOURLY_KEYS)
+
+
+def _start_stateless_stream(rows: DataFrame, checkpoint_path: str, handler, available_now: bool) -> StreamingQuery:
+    writer = rows.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(handler)
+    return _trigger(writer, available_now).start()
 
 
 def _start_update_stream(updates: DataFrame, checkpoint_path: str, handler, available_now: bool) -> StreamingQuery:
@@ -144,9 +157,9 @@ def start_hourly_climate(
     tables.ensure_table(spark, target_path, tables.log_schema(HOURLY_SCHEMA), ["day"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        tables.append_versions(batch, batch_id, target_path, HOURLY_SCHEMA, ["day"])
+        tables.append_parts(_hourly_parts(batch, params), batch_id, target_path, HOURLY_SCHEMA, ["day"])
 
-    return _start_update_stream(_hourly_updates(landing, params), checkpoint_path, handle, available_now)
+    return _start_stateless_stream(to_indicator_schema(landing), checkpoint_path, handle, available_now)
 
 
 def start_daily_meter_usage(
@@ -184,7 +197,7 @@ def start_daily_discomfort(
 ) -> StreamingQuery:
     """Keep daily discomfort hours per dwelling current.
 
-    Hourly means are maintained first; every dwelling-day a micro-batch touches
+    Hourly sums are logged first; every dwelling-day a micro-batch touches
     is then recomputed from the hourly change log, so a late reading can flip an
     hour's flag either way and the day follows.
     """
@@ -194,24 +207,23 @@ def start_daily_discomfort(
     tables.ensure_table(spark, daily_path, tables.log_schema(DAILY_DISCOMFORT_SCHEMA), ["day"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        tables.append_versions(batch, batch_id, hourly_path, HOURLY_SCHEMA, ["day"])
-        touched = batch.select("building_id", "dwelling_id", "day").distinct()
+        parts = _hourly_parts(batch, params).persist()
+        tables.append_parts(parts, batch_id, hourly_path, HOURLY_SCHEMA, ["day"])
+        touched = parts.select("building_id", "dwelling_id", "day").distinct()
         # The days a micro-batch touches are calendar-bounded (a few hundred at
         # most), so they become a literal partition filter on the log; the
         # touched dwellings then narrow the rows that are recomputed.
-        days = tables.touched_values(batch, "day")
+        days = tables.touched_values(parts, "day")
         log = (
             tables.read_table(spark, hourly_path, tables.log_schema(HOURLY_SCHEMA))
             .where(F.col("day").isin(days))
             .join(bounded_broadcast(touched), ["building_id", "dwelling_id", "day"], "left_semi")
         )
-        hourly = tables.latest(log, HOURLY_SCHEMA, HOURLY_KEYS)
-        daily = comfort.daily_hours(comfort.flag_hours(hourly.drop("day"), params))
+        daily = comfort.daily_hours(comfort.flag_hours(_hourly_means(log), params))
         tables.append_versions(daily, batch_id, daily_path, DAILY_DISCOMFORT_SCHEMA, ["day"])
-        batch.unpersist()
+        parts.unpersist()
 
-    return _start_update_stream(_hourly_updates(landing, params), checkpoint_path, handle, available_now)
+    return _start_stateless_stream(to_indicator_schema(landing), checkpoint_path, handle, available_now)
 
 
 def start_silo_autonomy(
@@ -251,7 +263,7 @@ DAILY_DISCOMFORT_KEYS = ("building_id", "dwelling_id", "day")
 
 def current_hourly_climate(spark: SparkSession, path: str) -> DataFrame:
     """Current hourly means from the change log written by :func:`start_hourly_climate`."""
-    return tables.current(spark, path, HOURLY_SCHEMA, HOURLY_KEYS).drop("day")
+    return _hourly_means(tables.read_table(spark, path, tables.log_schema(HOURLY_SCHEMA)))
 
 
 def current_daily_meter_usage(spark: SparkSession, path: str) -> DataFrame:

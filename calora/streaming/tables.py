@@ -1,17 +1,20 @@
 """Change-log tables for ``foreachBatch`` sinks.
 
 A streaming aggregation in update mode emits, per micro-batch, the complete
-current value of every key it changed. Each micro-batch appends those rows,
+current value of every key it changed; a stream without state emits what the
+micro-batch adds to each key. Each micro-batch appends those rows,
 tagged with its ``batch_id``, to a log partitioned by a coarse column (the
 day). Writing is proportional to the micro-batch, never to the table, which is
 what keeps a late reading cheap at scale. The current table is the latest
-version of each key; a micro-batch replayed after a failure appends the very
+version of each key, or the total of its parts; a micro-batch replayed after a failure appends the very
 same rows again under the same ``batch_id``, so the current view does not
-change. :func:`compact` rewrites partitions down to their latest versions.
+change, and of repeated parts only the last count. :func:`compact` rewrites partitions of complete values down to their
+latest versions.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +24,8 @@ from pyspark.sql import types as T
 from calora import settings
 
 BATCH_COLUMN = "batch_id"
+#: When a micro-batch was written, in logs of parts.
+ATTEMPT_COLUMN = "attempt"
 
 
 def log_schema(schema: T.StructType) -> T.StructType:
@@ -67,6 +72,19 @@ def latest(log: DataFrame, schema: T.StructType, keys: Sequence[str]) -> DataFra
     )
 
 
+def append_parts(
+    parts: DataFrame, batch_id: int, path: str, schema: T.StructType, partition_by: Sequence[str]
+) -> None:
+    """Append what one micro-batch adds to each key. ``schema`` has the column ``attempt``, which is filled here."""
+    append_versions(parts.withColumn(ATTEMPT_COLUMN, F.lit(time.time_ns())), batch_id, path, schema, partition_by)
+
+
+def once_per_batch(log: DataFrame) -> DataFrame:
+    """A log of parts without the rows of attempts that were made again later."""
+    last = log.groupBy(BATCH_COLUMN).agg(F.max(ATTEMPT_COLUMN).alias(ATTEMPT_COLUMN))
+    return log.join(F.broadcast(last), [BATCH_COLUMN, ATTEMPT_COLUMN], "left_semi")
+
+
 def compact(
     spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str], partition_by: Sequence[str]
 ) -> None:
