@@ -100,10 +100,11 @@ def start_ingest(
 
     The file sink commits each micro-batch in its metadata log, so a restart
     never duplicates or loses files; read the table back with Spark to see
-    exactly the committed rows.
+    exactly the committed rows. A micro-batch's rows are brought together by
+    day and split by size, so a day gets few files.
     """
     settings.use_utc(spark)
-    rows = to_indicator_schema(landing, keep_received=True).withColumn("day", F.to_date("ts"))
+    rows = to_indicator_schema(landing, keep_received=True).withColumn("day", F.to_date("ts")).hint("rebalance", "day")
     writer = (
         rows.writeStream.format("parquet")
         .option("path", target_path)

@@ -5,6 +5,7 @@ import tempfile
 
 from calora import schemas
 from calora.streaming import jobs as streaming
+from calora.streaming import tables
 from tests.builders import params
 
 
@@ -37,3 +38,33 @@ def test_restart_resumes_and_late_rows_update_their_hour(spark):
     query.stop()
     got = {r["hour_start"].hour: r["temperature"] for r in streaming.current_hourly_climate(spark, f"{run}/hourly").collect()}
     assert got == {10: 23.0, 11: 25.0, 12: 19.0}
+
+
+def test_hourly_stream_keeps_no_state_and_replays_count_once(spark):
+    run = tempfile.mkdtemp(prefix="calora-stream-")
+    p = params(spark, [{"building_id": "B0"}])
+    first = dt.datetime(2024, 3, 1, 12)
+    _land(spark, f"{run}/landing/a", [_row(10, 5, 20.0, first), _row(10, 35, 22.0, first), _row(10, 50, None, first)])
+    query = streaming.start_hourly_climate(
+        spark, streaming.read_landing_stream(spark, f"{run}/landing/*"), p, f"{run}/hourly", f"{run}/ckpt"
+    )
+    query.awaitTermination()
+    assert not query.lastProgress["stateOperators"]
+    # A replayed micro-batch appends its rows again.
+    log = tables.read_table(spark, f"{run}/hourly", tables.log_schema(streaming.HOURLY_SCHEMA))
+    again = spark.createDataFrame(log.collect(), log.schema)
+    tables.append_parts(again, 0, f"{run}/hourly", streaming.HOURLY_SCHEMA, ["day"])
+    (row,) = streaming.current_hourly_climate(spark, f"{run}/hourly").collect()
+    assert (row["temperature"], row["humidity"], row["co2"]) == (21.0, 40.0, 600.0)
+
+
+def test_ingest_stream_writes_one_file_for_a_small_day(spark):
+    run = tempfile.mkdtemp(prefix="calora-stream-")
+    received = dt.datetime(2024, 3, 1, 12)
+    for hour in range(4):
+        _land(spark, f"{run}/landing/{hour}", [_row(hour, 0, 20.0, received), _row(hour, 30, 21.0, received)])
+    landing = streaming.read_landing_stream(spark, f"{run}/landing/*")
+    streaming.start_ingest(spark, landing, f"{run}/telemetry", f"{run}/ckpt").awaitTermination()
+    table = spark.read.parquet(f"{run}/telemetry")
+    assert table.count() == 8
+    assert len(table.inputFiles()) == 1
