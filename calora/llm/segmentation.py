@@ -19,19 +19,24 @@ import heapq
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from struct import Struct
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from calora.llm.tables import batch
-from calora.llm.word_encoder import ROWS, Remembered, distinct_words, gathered
+from calora.llm.word_encoder import Remembered, distinct_words, gathered
 
+#: Texts segmented at once; their words and ids take memory beside the remembered words.
+ROWS = 500
 SPACE = "▁"
 #: Stands for the character U+2581 of a text itself; no valid text holds this one.
 LITERAL = "\ud800"
 _TAIL = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 _NEVER = float("-inf")
+#: Score and loss, before the ids of a remembered word.
+_SCORES = Struct("dd")
 
 
 class PieceModel:
@@ -145,9 +150,9 @@ class PieceModel:
         one = self.known.get(unit)
         if one is None:
             score, loss, ids = self.best(unit)
-            one = score, loss, array("I", ids).tobytes()
-            self.known.keep(unit, one, len(one[2]))
-        return one
+            one = _SCORES.pack(score, loss) + array("I", ids).tobytes()
+            self.known.keep(unit, one, len(one))
+        return *_SCORES.unpack_from(one), one[_SCORES.size :]
 
     def options(self, word: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
         """:meth:`n_best` of a word, remembered."""

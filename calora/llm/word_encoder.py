@@ -16,12 +16,12 @@ import pyarrow.compute as pc
 #: Rows encoded at once.
 ROWS = 2000
 #: Bytes that a Python worker spends on remembered words, and the longest word (in characters) that it remembers.
-REMEMBERED_BYTES = 128 << 20
+REMEMBERED_BYTES = 64 << 20
 #: Seconds without use after which remembered words are forgotten, so that a worker leaves the memory to its next stage.
 IDLE_SECONDS = 2
 LONGEST = 48
-#: What a remembered word takes beside its text and its ids: Python's objects and the dictionary's place.
-_ENTRY = 350
+#: What a remembered word takes beside its text and its result: Python's objects and the dictionary's place.
+_ENTRY = 170
 #: Punctuation that never joins a letter or digit before it; ``|`` and ``>`` could end a special token.
 _MARKS = r"([\p{L}\p{N}])([!-&(-/:;<=?@\[-`{}~])"
 
@@ -73,6 +73,7 @@ class Remembered:
 
     When half of that is full, the words met since the last time become the
     old half, and what was in it before is forgotten. So common words stay.
+    One that comes back from the old half counts with the average size there.
     """
 
     def __init__(self):
@@ -82,7 +83,7 @@ class Remembered:
         _start_watch()
 
     def forget(self) -> None:
-        self.new, self.old, self.used = {}, {}, 0
+        self.new, self.old, self.used, self.old_size = {}, {}, 0, 0
 
     def get(self, word: str):
         self.in_use = True
@@ -90,16 +91,17 @@ class Remembered:
         if found is None and self.old:
             found = self.old.get(word)
             if found is not None:
-                self.keep(word, found[0], found[1])
-        return None if found is None else found[0]
+                self.keep(word, found, self.old_size)
+        return found
 
     def keep(self, word: str, result, size: int) -> None:
         """Remember ``result``, which takes ``size`` bytes, unless the word is very long."""
         if len(word) > LONGEST:
             return
         if self.used > REMEMBERED_BYTES // 2:
+            self.old_size = self.used // max(len(self.new), 1) - _ENTRY
             self.new, self.old, self.used = {}, self.new, 0
-        self.new[word] = result, size
+        self.new[word] = result
         self.used += len(word) + size + _ENTRY
 
 

@@ -4,6 +4,7 @@ import hashlib
 import os
 import tempfile
 import time
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -336,6 +337,30 @@ def test_short_items_are_found_as_sequences(spark):
     assert decontaminate.contained_items(docs(spark, texts).limit(0), items).count() == 0
 
 
+def test_segmenting_a_large_batch_takes_little_memory():
+    segment = segmentation._segment(queries.tokenizer_file(queries.PIECE_MODEL), 1)
+    texts = pa.record_batch({"doc_id": range(2_000), "text": [words(1, 500)] * 2_000})
+    next(segment(iter([texts.slice(0, 1)])))  # loads the model
+    tracemalloc.start()
+    try:
+        assert sum(map(len, segment(iter([texts])))) == 2_000
+        assert tracemalloc.get_traced_memory()[1] < 45e6
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_remembered_word_takes_few_bytes():
+    model = segmentation.PieceModel(queries.tokenizer_file(queries.PIECE_MODEL))
+    some = [f"{segmentation.SPACE}{k:x}" for k in range(20_000)]
+    tracemalloc.start()
+    try:
+        for word in some:
+            model.solved(word)
+        assert tracemalloc.get_traced_memory()[0] < 150 * len(some)
+    finally:
+        tracemalloc.stop()
+
+
 def test_remembered_words_stay_within_their_bytes(monkeypatch):
     monkeypatch.setattr(word_encoder, "REMEMBERED_BYTES", 100_000)
     memory = word_encoder.Remembered()
