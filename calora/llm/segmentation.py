@@ -7,7 +7,7 @@ they are exact, it expands only what belongs to the next best segmentation.
 
 A piece may hold a run of spaces, but none runs from a word into the space
 after it, so a text's lattice falls into one small lattice per word with the
-spaces before it. Each distinct one is solved once per batch. The second-best
+spaces before it. The distinct ones of a batch are solved together. The second-best
 score of every word shows which places a text's next best segmentations can
 change, and only those are searched further. With a model whose pieces do run
 over word ends, a whole text is one lattice.
@@ -16,27 +16,27 @@ over word ends, a whole text is one lattice.
 from __future__ import annotations
 
 import heapq
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from struct import Struct
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from calora.llm.piece_trie import PieceTrie, utf8_lengths
 from calora.llm.tables import batch
 from calora.llm.word_encoder import Remembered, distinct_words, gathered
 
-#: Texts segmented at once; their words and ids take memory beside the remembered words.
-ROWS = 500
+#: Texts segmented at once, and words solved at once.
+ROWS = 200
+WORDS = 8000
+#: Longest word (in characters) that is solved together with others.
+LONGEST = 48
 SPACE = "▁"
 #: Stands for the character U+2581 of a text itself; no valid text holds this one.
 LITERAL = "\ud800"
 _TAIL = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 _NEVER = float("-inf")
-#: Score and loss, before the ids of a remembered word.
-_SCORES = Struct("dd")
 
 
 class PieceModel:
@@ -65,7 +65,8 @@ class PieceModel:
         for name in list(self.pieces):
             for end in range(1, len(name)):
                 self.pieces.setdefault(name[:end], None)
-        self.known, self.others = Remembered(), Remembered()
+        self.trie = PieceTrie(self.pieces, self.byte_score)
+        self.others = Remembered()
 
     def _edges(self, word: str) -> tuple[list[list[tuple]], list[float]]:
         """Lattice edges by end, and the best score of every prefix."""
@@ -145,15 +146,6 @@ class PieceModel:
             ids.extend(reversed(piece))
         return best[-1], best[-1] - second[-1], tuple(reversed(ids))
 
-    def _unit(self, unit: str) -> tuple[float, float, bytes]:
-        """:meth:`best` of a unit, remembered, with its ids as unsigned 32-bit integers."""
-        one = self.known.get(unit)
-        if one is None:
-            score, loss, ids = self.best(unit)
-            one = _SCORES.pack(score, loss) + array("I", ids).tobytes()
-            self.known.keep(unit, one, len(one))
-        return *_SCORES.unpack_from(one), one[_SCORES.size :]
-
     def options(self, word: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
         """:meth:`n_best` of a word, remembered."""
         key = f"{n} {word}"
@@ -163,17 +155,45 @@ class PieceModel:
             self.others.keep(key, found, 200 * n)
         return found
 
-    def solved(self, word: str) -> tuple[float, float, bytes]:
-        """Best score, loss and ids of a word with the spaces before it.
-
-        Common punctuation at its end is solved apart where no piece could join the two.
-        """
+    def _core(self, word: str) -> str:
+        """A word without common punctuation at its end, which is solved apart where no piece could join the two."""
         core = word.rstrip(_TAIL)
         if self.crosses or core == word or not core or core[-1] + word[len(core)] in self.joined:
-            return self._unit(word)
-        first, last = self._unit(core), self._unit(word[len(core) :])
+            return word
+        return core
+
+    def solved(self, word: str) -> tuple[float, float, tuple[int, ...]]:
+        """Best score, loss and ids of a word with the spaces before it."""
+        core = self._core(word)
+        first, last = self.best(core), self.best(word[len(core) :])
         return first[0] + last[0], min(first[1], last[1]), first[2] + last[2]
 
+    def all_solved(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """:meth:`solved` of all words: scores, losses, the ids one after another, and how many each word has."""
+        long = [k for k, word in enumerate(words) if len(word) > LONGEST]
+        parts = []
+        for word in words:
+            if len(word) > LONGEST:
+                word = ""
+            core = self._core(word)
+            parts += core, word[len(core) :]
+        scores, losses, ids, counts = self.trie.best(parts)
+        scores, losses, counts = scores.reshape(-1, 2).sum(1), losses.reshape(-1, 2).min(1), counts.reshape(-1, 2).sum(1)
+        if len(spelled := np.flatnonzero(ids < 0)):
+            characters = -1 - ids[spelled]
+            sizes, repeats = utf8_lengths(characters), np.ones(len(ids), np.int64)
+            counts += np.bincount(np.searchsorted(np.cumsum(counts), spelled, "right"), sizes - 1, len(counts)).astype(np.int64)
+            repeats[spelled] = sizes
+            ids = np.repeat(ids, repeats)
+            spelling = "".join(map(chr, characters.tolist())).replace(LITERAL, SPACE).encode()
+            ids[ids < 0] = np.array(self.bytes)[np.frombuffer(spelling, np.uint8)]
+        if long:
+            places = (np.cumsum(counts) - counts)[long]
+            scores[long], losses[long], others = zip(*(self.solved(words[k]) for k in long))
+            counts[long] = [len(x) for x in others]
+            ids = np.insert(ids, np.repeat(places, counts[long]), np.concatenate(others))
+        return scores, losses, ids, counts
+
     def decode(self, ids: np.ndarray) -> bytes:
         """UTF-8 text of a text's ids, without the space put before its first word."""
         return b"".join(map(self.output.__getitem__, ids.tolist()))[1:]
@@ -256,10 +276,8 @@ def _segment(definition: bytes, n: int):
                 part = rows.slice(first, ROWS)
                 texts = part.column(1).fill_null("")
                 words, places, offsets = spaced_words(texts, model.crosses)
-                solved = [model.solved(w) for w in words]
-                scores, losses = (np.array([s[k] for s in solved]) for k in (0, 1))
-                parts = [s[2] for s in solved]
-                values, lengths = np.frombuffer(b"".join(parts), np.uint32), np.fromiter(map(len, parts), np.int64, len(parts)) // 4
+                solved = [model.all_solved(words[k : k + WORDS]) for k in range(0, len(words), WORDS)]
+                scores, losses, values, lengths = map(np.concatenate, zip(*solved))
                 ids, sizes = gathered(values, lengths, places), lengths[places]
                 ends = np.concatenate(([0], np.cumsum(sizes)))
                 bounds, totals, others, exact = [0], [], [], []

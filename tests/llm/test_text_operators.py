@@ -349,6 +349,28 @@ def test_segmenting_a_large_batch_takes_little_memory():
         tracemalloc.stop()
 
 
+def test_segmenting_many_different_words_takes_little_memory():
+    segment = segmentation._segment(queries.tokenizer_file(queries.PIECE_MODEL), 1)
+    texts = [" ".join(f"{k:x}" for k in range(first, first + 200)) for first in range(0, 300_000, 200)]
+    texts = pa.record_batch({"doc_id": range(len(texts)), "text": texts})
+    next(segment(iter([texts.slice(0, 1)])))  # loads the model
+    tracemalloc.start()
+    try:
+        assert sum(map(len, segment(iter([texts])))) == len(texts)
+        assert tracemalloc.get_traced_memory()[1] < 30e6
+    finally:
+        tracemalloc.stop()
+
+
+def test_words_solved_together_are_solved_as_alone():
+    model = segmentation.PieceModel(queries.tokenizer_file(queries.PIECE_MODEL))
+    some = ["", "a", "▁▁▁the...", "▁x.\ny", "\n", "▁字é😀\0z!", "\ud800▁", "▁" + "q\n" * 60 + "?", "▁" + "字" * 49, "▁end"]
+    some += [f"▁{w}" for w in words(5, 300).split()]
+    scores, losses, ids, counts = model.all_solved(some)
+    parts = np.split(ids, np.cumsum(counts)[:-1])
+    assert [(s, x, tuple(p.tolist())) for s, x, p in zip(scores, losses, parts, strict=True)] == [model.solved(w) for w in some]
+
+
 def test_a_remembered_word_takes_few_bytes():
     model = segmentation.PieceModel(queries.tokenizer_file(queries.PIECE_MODEL))
     some = [f"{segmentation.SPACE}{k:x}" for k in range(20_000)]
