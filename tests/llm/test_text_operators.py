@@ -371,6 +371,20 @@ def test_words_solved_together_are_solved_as_alone():
     assert [(s, x, tuple(p.tolist())) for s, x, p in zip(scores, losses, parts, strict=True)] == [model.solved(w) for w in some]
 
 
+def test_many_new_words_are_solved_faster_than_one_by_one():
+    model = segmentation.PieceModel(queries.tokenizer_file(queries.PIECE_MODEL))
+    some = [f"▁{w}{v}" for w in words(6, 100).split() for v in words(7, 80).split()]
+    segment = segmentation._segment(queries.tokenizer_file(queries.PIECE_MODEL), 1)
+    next(segment(iter([pa.record_batch({"doc_id": [0], "text": ["a"]})])))  # loads the model
+    texts = pa.record_batch({"doc_id": [0], "text": [" ".join(some).replace("▁", "")]})
+    start = time.process_time()
+    next(segment(iter([texts])))
+    together = time.process_time() - start
+    for word in some:
+        model.best(word)
+    assert 2 * together < time.process_time() - start - together
+
+
 def test_a_remembered_word_takes_few_bytes():
     model = segmentation.PieceModel(queries.tokenizer_file(queries.PIECE_MODEL))
     some = [f"{segmentation.SPACE}{k:x}" for k in range(20_000)]
