@@ -22,6 +22,10 @@ IDLE_SECONDS = 2
 LONGEST = 48
 #: What a remembered word takes beside its text and its result: Python's objects and the dictionary's place.
 _ENTRY = 170
+#: Words encoded at once.
+_WORDS = 10_000
+#: Words of small letters without a combining mark.
+_LETTERS = "^[a-zß-öø-ÿ]+$"
 #: Punctuation that never joins a letter or digit before it; ``|`` and ``>`` could end a special token.
 _MARKS = r"([\p{L}\p{N}])([!-&(-/:;<=?@\[-`{}~])"
 
@@ -50,6 +54,25 @@ def _tokenizer(definition: bytes):
     return Tokenizer.from_buffer(definition)
 
 
+@lru_cache(maxsize=2)
+def _letter_tokenizer(definition: bytes):
+    """The tokenizer for words of small letters, which need no normalizing, and which of its ids end a word.
+
+    None if the tokenizer doesn't mark the ends of words.
+    """
+    from tokenizers import Tokenizer
+
+    whole = _tokenizer(definition)
+    suffix = getattr(whole.model, "end_of_word_suffix", None)
+    if not suffix:
+        return None
+    tokenizer = Tokenizer(whole.model)
+    tokenizer.pre_tokenizer = whole.pre_tokenizer
+    ends = np.zeros(whole.get_vocab_size(), bool)
+    ends[[i for token, i in whole.get_vocab().items() if token.endswith(suffix)]] = True
+    return tokenizer, ends
+
+
 _memories: WeakSet[Remembered] = WeakSet()
 
 
@@ -115,9 +138,8 @@ class WordEncoder:
     """Encodes texts with a tokenizer that drops white space and never joins words.
 
     Such a tokenizer gives a text the ids of its words one after another, so
-    only distinct words are encoded, and each once while it is remembered. To it,
-    case doesn't matter, and a word also ends where punctuation follows a letter
-    or digit.
+    only distinct words are encoded. To it, case doesn't matter, a word also ends
+    where punctuation follows a letter or digit, and small letters are one word.
     """
 
     def __init__(self, definition: bytes):
@@ -130,15 +152,36 @@ class WordEncoder:
         if not pc.any(pc.match_substring(spaced, "<|")).as_py():  # else a special token might appear
             spaced = pc.ascii_lower(spaced)
         words, places, offsets = distinct_words(spaced)
-        words, known = words.to_pylist(), _remembered(self.definition)
+        plain = np.zeros(len(words), bool)
+        if letters := _letter_tokenizer(self.definition):
+            plain = pc.match_substring_regex(words, _LETTERS).to_numpy(zero_copy_only=False)
+        order = np.argsort(~plain, kind="stable")
+        places = np.argsort(order)[places]
+        found = [_encode_letters(*letters, words.filter(pa.array(plain)))] if plain.any() else []
+        found.append(self._encode_others(words.filter(pa.array(~plain)).to_pylist()))
+        values, lengths = map(np.concatenate, zip(*found))
+        ends = np.concatenate(([0], np.cumsum(lengths[places])))
+        return gathered(values, lengths, places), np.diff(ends[offsets])
+
+    def _encode_others(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words one after another, and how many each has; words are remembered."""
+        known = _remembered(self.definition)
         parts = [known.get(w) for w in words]
         new = [k for k, ids in enumerate(parts) if ids is None]
-        for start in range(0, len(new), 10_000):
-            some = new[start : start + 10_000]
+        for start in range(0, len(new), _WORDS):
+            some = new[start : start + _WORDS]
             encoded = _tokenizer(self.definition).encode_batch_fast([words[k] for k in some], add_special_tokens=False)
             for k, found in zip(some, encoded):
                 parts[k] = array("I", found.ids).tobytes()
                 known.keep(words[k], parts[k], len(parts[k]))
-        values, lengths = np.frombuffer(b"".join(parts), np.uint32), np.fromiter(map(len, parts), np.int64, len(parts)) // 4
-        ends = np.concatenate(([0], np.cumsum(lengths[places])))
-        return gathered(values, lengths, places), np.diff(ends[offsets])
+        return np.frombuffer(b"".join(parts), np.uint32), np.fromiter(map(len, parts), np.int64, len(parts)) // 4
+
+
+def _encode_letters(tokenizer, ends: np.ndarray, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all words one after another, and how many each has, encoding the words as running text."""
+    parts = []
+    for start in range(0, len(words), _WORDS):
+        text = " ".join(words.slice(start, _WORDS).to_pylist())
+        parts.append(np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32))
+    ids = np.concatenate(parts)
+    return ids, np.diff(np.flatnonzero(ends[ids]), prepend=-1)

@@ -422,3 +422,14 @@ def test_words_are_encoded_as_in_their_texts(tokenizer):
         ids, lengths = word_encoder.WordEncoder(tokenizer).encode(pa.array(some))
         plain = [e.ids for e in Tokenizer.from_str(tokenizer.decode()).encode_batch(some, add_special_tokens=False)]
         assert [x.tolist() for x in np.split(ids, np.cumsum(lengths)[:-1])] == plain
+
+
+def test_new_words_are_encoded_faster_than_one_by_one(tokenizer):
+    some = [f"{w}{v}" for w in words(8, 200).split() for v in words(9, 100).split()]
+    encoder, plain = word_encoder.WordEncoder(tokenizer), Tokenizer.from_str(tokenizer.decode())
+    encoder.encode(pa.array(["a b 1"]))  # loads the tokenizer
+    start = time.process_time()
+    ids, _ = encoder.encode(pa.array([" ".join(some)]))
+    together = time.process_time() - start
+    alone = [i for e in plain.encode_batch_fast(some, add_special_tokens=False) for i in e.ids]
+    assert ids.tolist() == alone and 1.3 * together < time.process_time() - start - together
