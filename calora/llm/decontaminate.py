@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from calora.llm.shingles import SHINGLE_WORDS, shingle_sets
-from calora.llm.tables import batch, numbered, written
+from calora.llm.tables import batch, written
 from calora.operators.broadcast import bounded_broadcast
 
 CONTAINED_PCT = 75
@@ -112,7 +112,13 @@ def contained_items(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def without_items(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents that contain no item, with all their columns. Each row is judged by itself, whatever its doc_id."""
-    rows = numbered(docs)
-    leaked = contained_items(rows.select(F.col("row").alias("doc_id"), "given.text"), items).select(F.col("doc_id").alias("row"))
-    return rows.join(leaked.distinct(), "row", "left_anti").select("given.*")
+    """The documents that contain no item, with all their columns.
+
+    Rows are known by a digest of their text, whatever their doc_id, so only
+    the digests of leaked texts are written and the documents stay where they
+    are. ``docs`` is read three times.
+    """
+    digest = F.unhex(F.sha2(docs["text"], 256))
+    found = contained_items(docs.select(digest.alias("doc_id"), "text"), items)
+    leaked = written(found.select(F.col("doc_id").alias("digest")).distinct(), "leaked")
+    return docs.join(bounded_broadcast(leaked), digest == leaked["digest"], "left_anti")

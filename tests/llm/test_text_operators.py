@@ -6,6 +6,8 @@ import tempfile
 import time
 import tracemalloc
 import zlib
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from calora import settings
 from calora.llm import chat_format, decontaminate, language_id, minhash_dedup, queries, segmentation, token_files
 from calora.llm import token_lengths, toxicity, word_encoder
 
@@ -217,6 +220,17 @@ def test_leaks_are_found_in_long_documents(spark):
     assert [r["doc_id"] for r in decontaminate.without_items(docs(spark, texts), items).orderBy("doc_id").collect()] == [1, 2, 4, 6]
 
 
+def test_removing_leaks_writes_no_copy_of_the_documents(spark):
+    item = words(14, 40)
+    texts = [words(50 + k, 2000) for k in range(40)] + [f"{words(15, 100)} {item}"] * 2
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    root = Path(urlparse(settings.checkpoint_root(spark)).path)
+    before = set(root.rglob("*.parquet"))
+    left = decontaminate.without_items(docs(spark, texts), items)
+    assert sorted(r["doc_id"] for r in left.collect()) == list(range(1, 41))
+    assert sum(file.stat().st_size for file in set(root.rglob("*.parquet")) - before if file.is_file()) < sum(map(len, texts)) / 10
+
+
 def test_toxic_words_are_learned_and_clean_text_is_left_alone(spark):
     bad = ["grumblock", "snarvish", "fozzled"]
     texts = [words(k, 60) + (f" {bad[k % 3]} " if k % 4 == 0 else " ") + words(1000 + k, 20) for k in range(240)]
