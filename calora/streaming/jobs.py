@@ -14,6 +14,8 @@ Results go to change logs (see :mod:`calora.streaming.tables`); the
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,6 +43,8 @@ HOURLY_SCHEMA = T.StructType(
     ]
 )
 HOURLY_KEYS = ("building_id", "entity_id", "dwelling_id", "hour_start")
+#: Rows of the hourly log that one task adds up, on average.
+ROWS_PER_TASK = 250_000
 
 DAILY_USAGE_SCHEMA = T.StructType(
     [
@@ -124,9 +128,10 @@ def _hourly_means(log: DataFrame) -> DataFrame:
     """Hourly means over all micro-batches in a log of their sums and counts.
 
     Few rows of a log share an hour, so they are dealt out before they are added
-    up, to a fixed number of tasks, each of which holds a small part of the hours.
+    up, to more tasks the more rows there are, so that none holds more than a
+    small part of the hours.
     """
-    tasks = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(int(log.sparkSession.conf.get("spark.sql.shuffle.partitions")), ceil(log.count() / ROWS_PER_TASK))
     return means_of_sums(tables.once_per_batch(log).repartition(tasks, *HOURLY_KEYS), *HOURLY_KEYS)
 
 

@@ -58,6 +58,19 @@ def test_hourly_stream_keeps_no_state_and_replays_count_once(spark):
     assert (row["temperature"], row["humidity"], row["co2"]) == (21.0, 40.0, 600.0)
 
 
+def test_more_logged_hours_are_added_up_by_more_tasks(spark, monkeypatch):
+    path = tempfile.mkdtemp(prefix="calora-stream-") + "/hourly"
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    start, day = dt.datetime(2024, 3, 1), dt.date(2024, 3, 1)
+    values = (20.0, 40.0, 600.0, 1, 1, 1)
+    log = [("B0", f"s{k}", "D0001", start, *values, 0, day) for k in range(3 * tasks)]
+    tables.append_parts(spark.createDataFrame(log, streaming.HOURLY_SCHEMA), 0, path, streaming.HOURLY_SCHEMA, ["day"])
+    monkeypatch.setattr(streaming, "ROWS_PER_TASK", 1)
+    means = streaming.current_hourly_climate(spark, path)
+    assert means.rdd.getNumPartitions() == 3 * tasks
+    assert means.distinct().count() == 3 * tasks
+
+
 def test_ingest_stream_writes_one_file_for_a_small_day(spark):
     run = tempfile.mkdtemp(prefix="calora-stream-")
     received = dt.datetime(2024, 3, 1, 12)
